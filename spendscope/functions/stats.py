@@ -6,14 +6,15 @@ without holding the data, or even its distinct values, in one task:
 
 1. a histogram of distinct values with their multiplicities (``groupBy``, map-side combined,
    so a value held by a third of all rows costs one row per partition);
-2. coarse buckets over the distinct values, bounded by an approximate sketch that is
-   evaluated once as a scalar subquery;
+2. an order-preserving coarse bucket per distinct value (a fixed log-scale grid, so no pass
+   is needed to find bucket bounds);
 3. running counts inside each bucket (a window partitioned by bucket) plus the counts of
-   the buckets before it (a window over at most ``buckets + 1`` rows);
+   the buckets before it (a window over the buckets alone);
 4. one conditional ``min`` per probability: the smallest value whose running count reaches
    the rank.
 
-The sketch only balances the buckets; the answer is exact whatever it returns.
+Descriptive summaries and the concentration report aggregate the same ranked histogram, so
+each makes one pass over its input.
 """
 
 from __future__ import annotations
@@ -28,9 +29,6 @@ SUMMARY_STATS = ["count", "mean", "stddev", "min", "25%", "50%", "75%", "max"]
 EXTENDED_STATS = ["count", "mean", "stddev", "min", "max", "1%", "10%", "25%", "50%", "75%", "90%", "99%"]
 EXTENDED_STATS_999 = EXTENDED_STATS + ["99.9%"]
 
-DEFAULT_BUCKETS = 512
-
-
 def rank_of(probability: float | str | Decimal, m: Column) -> Column:
     """``ceil(p * m)`` computed in decimal arithmetic, so 0.93 * 100 is exactly 93."""
     p = Decimal(str(probability))
@@ -43,19 +41,33 @@ def _percent_label(stat: str) -> Decimal | None:
     return None
 
 
-def exact_percentiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float | str | Decimal],
-    value_type: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Exact rank percentiles of several columns in one distributed plan.
+def order_bucket(x: Column, per_octave: int = 64) -> Column:
+    """An order-preserving coarse bucket of a number: ``sign(x) * floor(log2(1 + |x|) * k)``.
 
-    Returns one row per column: ``column`` (name), ``m`` (non-null values) and ``values``,
-    an array aligned with ``probabilities`` (nulls when ``m`` is 0).  Values are converted
-    to ``value_type`` (default: the type of the first column); any monotone conversion
-    keeps ranks, so a double result equals the double of the exact value.
+    Non-decreasing in ``x`` and data-independent, so buckets need no pass to find their
+    bounds; over the whole double range there are at most about 130,000 of them, and a
+    bucket spans about 1/k of an octave, which bounds how many money values it can hold.
+    """
+    xd = x.cast("double")
+    magnitude = F.floor(F.log2(F.lit(1.0) + F.abs(xd)) * per_octave)
+    return F.when(F.isnan(xd), F.lit(1 << 20)).otherwise(F.signum(xd).cast("long") * magnitude)
+
+
+def ranked_values(df: DataFrame, columns: Sequence[str], value_type: str | None = None) -> DataFrame:
+    """The distinct values of several columns with their multiplicities and running counts.
+
+    One row per column and distinct value: ``column``, ``v``, ``n`` (rows holding it),
+    ``cum`` (non-null rows with a value <= v), ``m`` (non-null rows of the column) and
+    ``mean``.  A column's nulls form one row with ``v``, ``cum`` and ``m`` null, so ``n`` sums
+    to the row count.  Ranks answer every rank-based question in one aggregate: the value at
+    rank r is the smallest ``v`` with ``cum >= r``; a value lies below it when ``cum < r`` and
+    above it when ``cum - n >= r``.
+
+    Plan: one shuffle builds the histogram (map-side combined, so a value held by a third of
+    the rows is one row per partition); a window partitioned by an order-preserving bucket
+    gives running counts inside buckets; the bucket totals, which reuse that partitioning,
+    feed a window over buckets alone for the offsets; a broadcast of those offsets (bounded
+    by the bucket grid, not by the data) completes the running counts.
     """
     columns = list(columns)
     if value_type is None:
@@ -64,89 +76,90 @@ def exact_percentiles(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast(value_type).alias("v")) for c in columns])
         ).alias("cell")
-    ).select("cell.column", "cell.v").where(F.col("v").isNotNull())
-
-    # 1. distinct values and their multiplicities
-    hist = long_form.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
-
-    # 2. bucket bounds per column from a sketch over the distinct values
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = hist.groupBy("column").agg(
-        F.array_distinct(F.percentile_approx("v", cuts, 10 * buckets)).alias("bounds")
+    ).select("cell.column", "cell.v")
+    hist = long_form.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "bucket", order_bucket(F.col("v"))
     )
-    bucketed = hist.join(F.broadcast(bounds), "column").select(
-        "column", "v", "n", F.size(F.filter("bounds", lambda b: b < F.col("v"))).alias("bucket")
-    )
-
-    # 3. running counts: inside the bucket, then offsets of the buckets before it
     in_bucket = Window.partitionBy("column", "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    with_running = bucketed.withColumn("running", F.sum("n").over(in_bucket))
-    bucket_totals = bucketed.groupBy("column", "bucket").agg(F.sum("n").alias("bucket_n"))
+    running = hist.withColumn("running", F.sum("n").over(in_bucket))
+    bucket_totals = running.where(F.col("v").isNotNull()).groupBy("column", "bucket").agg(
+        F.sum("n").alias("bucket_n"), F.sum(F.col("v").cast("double") * F.col("n")).alias("bucket_s")
+    )
     before = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("column")
     offsets = bucket_totals.select(
-        "column", "bucket", F.coalesce(F.sum("bucket_n").over(before), F.lit(0)).alias("offset")
+        "column", "bucket",
+        F.coalesce(F.sum("bucket_n").over(before), F.lit(0)).alias("offset"),
+        F.sum("bucket_n").over(whole).alias("m"),
+        (F.sum("bucket_s").over(whole) / F.sum("bucket_n").over(whole)).alias("mean"),
     )
-    cumulative = with_running.join(F.broadcast(offsets), ["column", "bucket"]).select(
-        "column", "v", (F.col("offset") + F.col("running")).alias("cum")
+    return running.join(F.broadcast(offsets), ["column", "bucket"], "left").select(
+        "column", "v", "n", (F.col("offset") + F.col("running")).alias("cum"), "m", "mean"
     )
 
-    # 4. the smallest value whose running count reaches each rank
-    totals = hist.groupBy("column").agg(F.sum("n").alias("m"))
-    ranked = cumulative.join(F.broadcast(totals), "column")
-    picks = [F.min(F.when(F.col("cum") >= rank_of(p, F.col("m")), F.col("v"))) for p in probabilities]
-    return ranked.groupBy("column").agg(F.first("m").alias("m"), F.array(*picks).alias("values"))
+
+def value_at(probability, v: Column | None = None) -> Column:
+    """Aggregate over ``ranked_values`` rows: the exact value at rank ``ceil(p * m)``."""
+    v = F.col("v") if v is None else v
+    return F.min(F.when(F.col("cum") >= rank_of(probability, F.col("m")), v))
+
+
+def exact_percentiles(
+    df: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float | str | Decimal],
+    value_type: str | None = None,
+) -> DataFrame:
+    """Exact rank percentiles of several columns in one distributed plan.
+
+    Returns one row per column with non-null values: ``column``, ``m`` and ``values``, an
+    array aligned with ``probabilities``.  Values are converted to ``value_type`` (default:
+    the type of the first column); a monotone conversion keeps ranks, so a double result
+    equals the double of the exact value.
+    """
+    ranked = ranked_values(df, columns, value_type).where(F.col("v").isNotNull())
+    return ranked.groupBy("column").agg(
+        F.first("m").alias("m"), F.array(*[value_at(p) for p in probabilities]).alias("values")
+    )
 
 
 def summary(
     df: DataFrame,
     columns: Sequence[str],
     stats: Sequence[str] = SUMMARY_STATS,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Descriptive statistics as rows: ``summary`` then one double column per input column.
 
-    Every statistic skips nulls: ``count`` (as a double), ``mean``, ``stddev`` (sample; null
-    below two values), ``min``, ``max`` and ``p%`` (exact rank percentile).  Moments come
-    from one aggregate; percentiles from ``exact_percentiles``; the two one-row results meet
-    through scalar subqueries, not a join.
+    Every statistic skips nulls: ``count`` (as a double), ``mean``, ``stddev`` (sample,
+    two-pass about the exact mean; null below two values), ``min``, ``max`` and ``p%`` (exact
+    rank percentile).  All come from one aggregate over ``ranked_values``.
     """
     columns = list(columns)
     stats = list(stats)
-    moment_exprs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        moment_exprs += [
-            F.count(c).cast("double").alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__stddev"),
-            F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    moments = df.agg(*moment_exprs)
-
-    probabilities = [p for p in (_percent_label(s) for s in stats) if p is not None]
-    pct_cols: dict[str, Column] = {}
-    if probabilities:
-        pct = exact_percentiles(df, columns, probabilities, value_type="double", buckets=buckets)
-        one_row = pct.agg(
-            *[F.max(F.when(F.col("column") == c, F.col("values"))).alias(c) for c in columns]
-        )
-        packed = one_row.select(F.struct(*columns).alias("p")).scalar()
-        for c in columns:
-            pct_cols[c] = packed.getField(c)
-
+    ranked = ranked_values(df, columns, "double").where(F.col("v").isNotNull())
+    dev = F.col("v") - F.col("mean")
+    per_column = ranked.groupBy("column").agg(
+        F.sum("n").cast("double").alias("count"),
+        F.first("mean").alias("mean"),
+        F.sqrt(F.try_divide(F.sum(dev * dev * F.col("n")), F.sum("n") - 1)).alias("stddev"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+        *[value_at(_percent_label(s)).alias(s) for s in stats if _percent_label(s) is not None],
+    )
+    one_row = per_column.agg(*[
+        F.max(F.when(F.col("column") == c, F.struct(*[F.col(f"`{s}`") for s in stats]))).alias(f"c{i}")
+        for i, c in enumerate(columns)
+    ])
     rows = []
     for stat in stats:
-        p = _percent_label(stat)
         cells = []
-        for c in columns:
-            if p is None:
-                cells.append(F.col(f"{c}__{stat}").alias(c))
-            else:
-                index = probabilities.index(p)
-                cells.append(F.get(pct_cols[c], index).alias(c))
+        for i, c in enumerate(columns):
+            cell = F.col(f"c{i}").getField(stat)
+            if stat == "count":
+                cell = F.coalesce(cell, F.lit(0.0))
+            cells.append(cell.alias(c))
         rows.append(F.struct(F.lit(stat).alias("summary"), *cells))
-    return moments.select(F.inline(F.array(*rows)))
+    return one_row.select(F.inline(F.array(*rows)))
 
 
 def pearson(x: Column, y: Column) -> Column:
