@@ -180,3 +180,11 @@ p AS (SELECT x.groupid AS groupid_a, y.groupid AS groupid_b, count(*)::BIGINT AS
 r AS (SELECT *, row_number() OVER (ORDER BY shared_members DESC, groupid_a, groupid_b) AS rank FROM p)
 SELECT rank::INTEGER AS rank, groupid_a, groupid_b, shared_members FROM r WHERE rank <= 30
 """
+
+GROUP_LEADERBOARDS_SQL = "WITH gs AS (" + GROUP_STATISTICS_SQL + """),
+b AS (SELECT 'NumberOfMembers' AS metric, groupid, NumberOfMembers::DOUBLE AS value FROM gs
+      UNION ALL SELECT 'AverageMemberNetWorth', groupid, AverageMemberNetWorth::DOUBLE FROM gs
+      UNION ALL SELECT 'NetWorthOfGroup', groupid, NetWorthOfGroup::DOUBLE FROM gs),
+r AS (SELECT *, row_number() OVER (PARTITION BY metric ORDER BY value DESC NULLS LAST, groupid) AS rank FROM b)
+SELECT metric, rank::INTEGER AS rank, groupid, value FROM r WHERE rank <= 30
+"""

@@ -207,3 +207,48 @@ f AS (SELECT covar_samp(x, y) / nullif(var_samp(x), 0) AS slope, avg(x) AS mx, a
 SELECT g.g::BIGINT AS NumberOfGroups, (my - slope * mx) + slope * g.g AS prediction
 FROM f, (VALUES (1), (5), (10), (20), (50), (100), (200), (500), (1000), (2000), (5000)) g(g)
 """
+
+_ACCOUNT_CTE = """
+t AS (
+  SELECT o.steamid, count(*) AS games, sum(a.price) AS networth, sum(o.playtime_forever) AS playtime
+  FROM owned_games o JOIN apps a ON o.appid = a.appid GROUP BY o.steamid),
+p AS (SELECT steamid, CAST(min(timecreated) AS DATE) AS timecreated FROM player_summaries GROUP BY steamid),
+acc AS (SELECT t.games::DOUBLE AS NumberOfGamesOwned, t.networth::DOUBLE AS NetWorth,
+               t.playtime::DOUBLE AS TotalPlayTime FROM t JOIN p ON p.steamid = t.steamid)
+"""
+
+
+def _pearson_sql(x: str, y: str, source: str, where: str = "TRUE") -> str:
+    return (
+        f"SELECT '{x}' AS x, '{y}' AS y, covar_samp({x}, {y}) / nullif(stddev_samp({x}) * stddev_samp({y}), 0) "
+        f"AS correlation, count(*)::BIGINT AS n FROM {source} WHERE {where}"
+    )
+
+
+ACCOUNT_CORRELATIONS_SQL = "WITH " + _ACCOUNT_CTE + "\n" + "\nUNION ALL ".join(
+    _pearson_sql("TotalPlayTime", y, "acc", f"TotalPlayTime IS NOT NULL AND {y} IS NOT NULL")
+    for y in ("NumberOfGamesOwned", "NetWorth")
+)
+
+ACCOUNT_CORRELATIONS_ZERO_FILLED_SQL = "WITH " + _ACCOUNT_CTE + """,
+z AS (SELECT coalesce(NumberOfGamesOwned, 0) AS NumberOfGamesOwned, coalesce(NetWorth, 0) AS NetWorth,
+             coalesce(TotalPlayTime, 0) AS TotalPlayTime FROM acc)
+""" + "\nUNION ALL ".join(_pearson_sql("TotalPlayTime", y, "z") for y in ("NumberOfGamesOwned", "NetWorth"))
+
+GROUP_CORRELATIONS_SQL = """
+WITH t AS (
+  SELECT o.steamid, count(*) AS games, sum(a.price) AS networth, sum(o.playtime_forever) AS playtime
+  FROM owned_games o JOIN apps a ON o.appid = a.appid GROUP BY o.steamid),
+acc AS (SELECT t.* FROM t WHERE t.steamid IN (SELECT steamid FROM player_summaries)),
+gs AS (SELECT m.groupid, count(*)::DOUBLE AS NumberOfMembers,
+              sum(acc.networth)::DOUBLE / count(acc.networth) AS AverageMemberNetWorth,
+              sum(acc.networth) AS NetWorthOfGroup, avg(acc.games) AS AverageNumberOfGames,
+              sum(acc.games) AS TotalNumberOfGames, avg(acc.playtime) AS AverageTotalPlayTime,
+              sum(acc.playtime) AS TotalPlayTime
+       FROM group_members m JOIN acc ON acc.steamid = m.steamid GROUP BY m.groupid),
+c AS (SELECT * FROM gs WHERE AverageMemberNetWorth IS NOT NULL AND NetWorthOfGroup IS NOT NULL
+      AND AverageNumberOfGames IS NOT NULL AND TotalNumberOfGames IS NOT NULL
+      AND AverageTotalPlayTime IS NOT NULL AND TotalPlayTime IS NOT NULL)
+""" + "\nUNION ALL ".join(
+    _pearson_sql("NumberOfMembers", y, "c") for y in ("AverageMemberNetWorth", "AverageNumberOfGames", "AverageTotalPlayTime")
+)

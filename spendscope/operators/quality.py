@@ -188,3 +188,20 @@ l AS (SELECT *, lag(personaname) OVER w AS old_name, lag(dateretrieved) OVER w A
 SELECT steamid, dateretrieved AS changed_at, old_name, personaname AS new_name
 FROM l WHERE prev IS NOT NULL AND old_name IS DISTINCT FROM personaname
 """
+
+
+def _null_profile_sql(tables: list[str]) -> str:
+    from spendscope.schemas import RAW_TABLES
+
+    parts = [
+        f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*)::BIGINT AS rows, "
+        f"count(*) FILTER (WHERE {f.name} IS NULL)::BIGINT AS nulls FROM {t}"
+        for t in tables
+        for f in RAW_TABLES[t].fields
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+TABLE_NULL_PROFILE_SQL = _null_profile_sql(
+    ["owned_games", "apps", "player_summaries", "app_genres", "group_members", "friends"]
+)
