@@ -98,27 +98,37 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every component is a star around its smallest id.
+
+    Edges are stored with ``a < b``; the forest is made of such stars exactly when no node is
+    both a centre (``a``) and a leaf (``b``) and no leaf has two centres.  One aggregation
+    keyed by node, no join.
+    """
+    roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("centre"), F.lit(0).alias("leaf")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("centre"), F.lit(1).alias("leaf"))
+    )
+    bad = roles.groupBy("node").agg(F.max("centre").alias("c"), F.sum("leaf").alias("l")).where(
+        ((F.col("c") > 0) & (F.col("l") > 0)) | (F.col("l") > 1)
+    )
+    return bad.limit(1).count() == 0
+
+
 def friend_components(friends: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Per player in some friendship: the smallest id of its community and the community size.
 
-    Rounds repeat until a large-star plus small-star pass leaves the edge set unchanged; the
-    edges then form stars around each component's smallest id.
+    Rounds of large-star then small-star repeat until the edges form stars around each
+    component's smallest id; every edge then joins a member to its label.
     """
     spark = friends.sparkSession
     ensure_checkpoint_dir(spark)
     edges = friendships(friends).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).checkpoint()
-        changed = (
-            nxt.join(edges, ["a", "b"], "left_anti").limit(1).count()
-            + edges.join(nxt, ["a", "b"], "left_anti").limit(1).count()
-        )
-        edges = nxt
-        if changed == 0:
+        if _is_star_forest(edges):
             break
+        edges = _small_star(_large_star(edges)).checkpoint()
     else:
         raise RuntimeError(f"friend components did not converge in {max_rounds} rounds")
-    # converged: every edge joins a node b to its component's smallest id a
     labels = edges.select(F.col("b").alias("steamid"), F.col("a").alias("component")).unionByName(
         edges.select(F.col("a").alias("steamid"), F.col("a").alias("component")).distinct()
     )
@@ -151,14 +161,3 @@ SELECT d.steamid, count(*)::BIGINT AS friends_with_account,
        sum(acc.networth)::DOUBLE / count(acc.networth) AS mean_friend_networth
 FROM d JOIN acc ON acc.steamid = d.friend GROUP BY d.steamid
 """
-
-FRIEND_COMPONENTS_SQL = "WITH RECURSIVE " + _FRIENDSHIPS_SQL.replace("f AS", "f AS", 1) + """,
-walk(steamid, component) USING KEY (steamid) AS (
-  SELECT steamid, least(steamid, min(friend)) FROM d GROUP BY steamid
-  UNION
-  SELECT w.steamid, least(w.component, min(n.component))
-  FROM walk w JOIN d ON d.steamid = w.steamid JOIN recurring.walk n ON n.steamid = d.friend
-  GROUP BY w.steamid, w.component
-  HAVING least(w.component, min(n.component)) < w.component)
-SELECT steamid, component, (count(*) OVER (PARTITION BY component))::BIGINT AS size FROM walk
-"""
