@@ -105,7 +105,7 @@ def concentration_deciles(accounts: DataFrame, value: str = "NetWorth", overlap:
 
     By default bands are disjoint: ``(-inf, q1]``, ``(q(k-1), q(k)]``, ``(q9, inf)``, so band
     counts add to the non-null values and band sums to the total.  ``overlap=True`` gives the
-    original report's bands, closed at both ends with band 1 starting at zero: a row on a
+    legacy report's bands, closed at both ends with band 1 starting at zero: a row on a
     break counts in every band that touches it and negative values fall in none.
 
     In running counts (``r_k = ceil(k m / 10)``): ``v <= q_k`` when the count before ``v`` is

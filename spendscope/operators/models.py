@@ -44,7 +44,7 @@ def account_correlations(accounts: DataFrame, zero_filled: bool = False) -> Data
     """Play time against games owned and against value.
 
     Pairwise by default (rows where both values are present); ``zero_filled=True`` reads
-    missing values as zero over all rows, as the original report did.
+    missing values as zero over all rows, as the legacy report did.
     """
     pairs = [("TotalPlayTime", "NumberOfGamesOwned"), ("TotalPlayTime", "NetWorth")]
     df = accounts

@@ -46,7 +46,7 @@ def account_table(
 ) -> DataFrame:
     """Per player with a profile: creation date, games owned, library value, play time.
 
-    ``genre_weighted=True`` gives the figures the original job produced: each counted row is
+    ``genre_weighted=True`` gives the legacy genre-weighted figures: each counted row is
     repeated once per genre row of its app (repeats and null genres included), and apps with
     no genre row drop out.
     """
@@ -103,7 +103,7 @@ def genre_profile(
     sorted, repeats kept), its size and one zero-filled count column per genre, named with
     spaces removed.  By default a game counts once, players whose games carry no genre keep a
     row of zeros, and an app counts once per genre however often the pair is listed.  With
-    ``genre_weighted=True`` the original job's fan-out is reproduced: each counted row is
+    ``genre_weighted=True`` the legacy genre fan-out is reproduced: each counted row is
     repeated per genre row of its app and apps without genres drop out.
 
     ``genres`` fixes the pivot columns; by default they are discovered from the catalog.

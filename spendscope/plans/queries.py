@@ -338,7 +338,7 @@ def spend_curve_whatif(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.spend_curve_whatif(_user_groups(Tables(spark, tables_dir)))
 
 
-# -- reference SQL (DuckDB, over views named after the raw tables) -----------------------
+# -- statements of the results in SQL (DuckDB, over views named after the raw tables) ------
 
 def _summary_sql(source: str, columns: list[str], stat_names: list[str]) -> str:
     """Rank-based summary in SQL: p% is the value at row ``ceil(p * m)`` of the sorted values."""

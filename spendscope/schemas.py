@@ -71,13 +71,3 @@ USER_GROUPS = _schema(
     ("steamid", LONG), ("NumberOfGroups", LONG), ("NumberOfGamesOwned", LONG),
     ("TotalPlayTime", LONG), ("NetWorth", T.DecimalType(22, 2)),
 )
-
-# The genre names the store uses, as they appear in the catalog.  Offered as the default
-# pivot list so the genre profile needs no discovery pass; any other list can be passed.
-STORE_GENRES = [
-    "Accounting", "Action", "Adventure", "Animation & Modeling", "Audio Production", "Casual",
-    "Design & Illustration", "Early Access", "Education", "Free to Play", "Indie",
-    "Massively Multiplayer", "Photo Editing", "RPG", "Racing", "Simulation",
-    "Software Training", "Sports", "Strategy", "Utilities", "Video Production",
-    "Web Publishing",
-]
