@@ -93,6 +93,15 @@ def fit_spend_model(user_groups: DataFrame, seed: int = 42, train_percent: int =
     return estimator.fit(_assemble(train))
 
 
+def save_spend_model(model: LinearRegressionModel, path: str) -> None:
+    """Keep a fitted spend model for later scoring (MLlib's own format, replacing earlier)."""
+    model.write().overwrite().save(path)
+
+
+def load_spend_model(path: str) -> LinearRegressionModel:
+    return LinearRegressionModel.load(path)
+
+
 def model_terms(model: LinearRegressionModel, spark) -> DataFrame:
     """Intercept and coefficients as (term, estimate) rows."""
     rows = [("intercept", float(model.intercept))] + [

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -103,6 +103,16 @@ def duplicate_ownership_report(owned_games: DataFrame) -> DataFrame:
     )
 
 
+def nulls_low(c: str) -> Column:
+    """An ordering key for ``c`` in which null sorts below every value."""
+    return F.struct(F.col(c).isNotNull(), F.col(c))
+
+
+def owned_order() -> Column:
+    """Latest crawl first, then most play time, then most recent play time; nulls lowest."""
+    return F.struct(nulls_low("dateretrieved"), nulls_low("playtime_forever"), nulls_low("playtime_2weeks"))
+
+
 def owned_games_current(owned_games: DataFrame) -> DataFrame:
     """One current row per (player, app): latest crawl, then most play time (nulls lowest).
 
@@ -110,12 +120,8 @@ def owned_games_current(owned_games: DataFrame) -> DataFrame:
     order on (dateretrieved, playtime_forever, playtime_2weeks), and rows tied on all three
     are equal in every column.
     """
-    def nulls_low(c: str):
-        return F.struct(F.col(c).isNotNull(), F.col(c))
-
-    key = F.struct(nulls_low("dateretrieved"), nulls_low("playtime_forever"), nulls_low("playtime_2weeks"))
     row = F.struct(*[F.col(c) for c in owned_games.columns])
-    latest = owned_games.groupBy("steamid", "appid").agg(F.max_by(row, key).alias("r"))
+    latest = owned_games.groupBy("steamid", "appid").agg(F.max_by(row, owned_order()).alias("r"))
     return latest.select("r.*")
 
 

@@ -20,12 +20,14 @@ Derived tables and formats:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope import schemas
 from spendscope.functions import stats
 from spendscope.operators import groups, valuation
+from spendscope.operators.quality import nulls_low, owned_order
 from spendscope.session import fresh_dir
 from spendscope.sources import dump
 from spendscope.sources.files import read_csv, write_clustered, write_csv, write_parquet
@@ -130,6 +132,21 @@ def convert_dump(spark: SparkSession, lines: DataFrame, out_dir: str, files: int
     return written
 
 
+def merge_latest(current: DataFrame, new_rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
+    """Keep, per key, the row with the greatest ``order`` among current and new rows.
+
+    ``order`` is a struct column both sides can evaluate; rows of one key tied on it must be
+    equal, so the merge does not depend on which side or which arrival comes first, and
+    merging the same rows again changes nothing.  One aggregation keyed by ``keys``.
+    """
+    columns = current.columns
+    both = current.select(*columns, order.alias("_order")).unionByName(
+        new_rows.select(*columns, order.alias("_order"))
+    )
+    latest = both.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("_order")).alias("r"))
+    return latest.select(*[F.col(f"r.{c}").alias(c) for c in columns])
+
+
 def upsert_catalog(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merge new catalog rows into the catalog by ``appid``.
 
@@ -138,26 +155,44 @@ def upsert_catalog(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     Merging the same rows again gives the same catalog.
     """
     columns = [f.name for f in schemas.RAW_TABLES["apps"].fields]
-    order = F.struct("file", "line_no", "tuple_no")
-    latest = (
-        new_rows.where(F.col("appid").isNotNull())
-        .groupBy("appid")
-        .agg(F.max_by(F.struct(*columns), order).alias("r"))
-        .select("r.*")
-    )
-    kept = current.select(*columns).join(latest.select("appid"), "appid", "left_anti")
-    return kept.unionByName(latest)
+    marked_current = current.select(*columns, F.lit(0).alias("_new"), F.lit(None).cast("string").alias("file"),
+                                    F.lit(None).cast("long").alias("line_no"), F.lit(None).cast("int").alias("tuple_no"))
+    marked_new = new_rows.where(F.col("appid").isNotNull()).select(*columns, F.lit(1).alias("_new"), "file", "line_no", "tuple_no")
+    order = F.struct("_new", "file", "line_no", "tuple_no")
+    merged = merge_latest(marked_current, marked_new, ["appid"], order)
+    return merged.select(*columns)
+
+
+def versions(spark: SparkSession, table_dir: str) -> int | None:
+    """The latest version number of a table kept as ``v=<n>`` partitions (None if none yet)."""
+    try:
+        return spark.read.parquet(table_dir).agg(F.max("v")).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_version(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
+    """The rows of one version (the latest by default)."""
+    version = versions(spark, table_dir) if version is None else version
+    return spark.read.parquet(table_dir).where(F.col("v") == version).drop("v")
+
+
+def write_version(df: DataFrame, table_dir: str, version: int, key: str) -> None:
+    """Write one version, clustered by ``key``; earlier versions stay readable."""
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    write_clustered(df, f"{table_dir}/v={version}", key, parts)
 
 
 def catalog_version(spark: SparkSession, catalog_dir: str) -> int:
     """The latest version number of a catalog kept as ``v=<n>`` partitions."""
-    return spark.read.parquet(catalog_dir).agg(F.max("v")).first()[0]
+    return versions(spark, catalog_dir)
 
 
 def read_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The current catalog: the rows of its latest version."""
-    version = catalog_version(spark, catalog_dir)
-    return spark.read.parquet(catalog_dir).where(F.col("v") == version).drop("v")
+    return read_version(spark, catalog_dir)
 
 
 def apply_catalog_upsert(spark: SparkSession, catalog_dir: str, lines: DataFrame) -> int:
@@ -168,18 +203,48 @@ def apply_catalog_upsert(spark: SparkSession, catalog_dir: str, lines: DataFrame
     current version intact.  Returns the new version number.
     """
     version = catalog_version(spark, catalog_dir)
-    current = spark.read.parquet(catalog_dir).where(F.col("v") == version).drop("v")
     new_rows = dump.typed_table(dump.dump_tuples(lines), "App_ID_Info")
-    target = f"{catalog_dir}/v={version + 1}"
-    write_clustered(upsert_catalog(current, new_rows), target, "appid", max(1, spark.sparkContext.defaultParallelism))
+    write_version(upsert_catalog(read_version(spark, catalog_dir, version), new_rows), catalog_dir, version + 1, "appid")
     return version + 1
 
 
-def start_catalog(apps: DataFrame, catalog_dir: str) -> str:
+def upsert_owned_current(spark: SparkSession, current_dir: str, crawl: DataFrame) -> int:
+    """Merge one crawl of ``owned_games`` rows into the current-library table.
+
+    Per (steamid, appid) the row with the latest crawl time wins, then the most play time;
+    an older row never replaces a newer one and re-merging a crawl changes nothing.  The
+    first merge starts the table.  Returns the new version number.
+    """
+    columns = [f.name for f in schemas.RAW_TABLES["owned_games"].fields]
+    version = versions(spark, current_dir)
+    crawl = crawl.select(*columns)
+    if version is None:
+        current = crawl.limit(0)
+        version = -1
+    else:
+        current = read_version(spark, current_dir, version)
+    write_version(merge_latest(current, crawl, ["steamid", "appid"], owned_order()), current_dir, version + 1, "steamid")
+    return version + 1
+
+
+def upsert_profile_current(spark: SparkSession, current_dir: str, snapshots: DataFrame) -> int:
+    """Merge profile snapshots into the current-profile table: latest crawl time per player."""
+    columns = [f.name for f in schemas.RAW_TABLES["player_summaries"].fields]
+    version = versions(spark, current_dir)
+    snapshots = snapshots.select(*columns)
+    if version is None:
+        current = snapshots.limit(0)
+        version = -1
+    else:
+        current = read_version(spark, current_dir, version)
+    write_version(merge_latest(current, snapshots, ["steamid"], F.struct(nulls_low("dateretrieved"))), current_dir, version + 1, "steamid")
+    return version + 1
+
+
+def start_catalog(apps: DataFrame, catalog_dir: str) -> None:
     """Write the initial catalog version ``v=0`` from an apps table."""
-    target = f"{catalog_dir}/v=0"
-    write_clustered(apps, target, "appid", max(1, apps.sparkSession.sparkContext.defaultParallelism))
-    return target
+    columns = [f.name for f in schemas.RAW_TABLES["apps"].fields]
+    write_version(apps.select(*columns), catalog_dir, 0, "appid")
 
 
 def catalog_upsert_report(spark: SparkSession, tables_dir: str) -> DataFrame:

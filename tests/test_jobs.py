@@ -108,3 +108,35 @@ def test_catalog_upsert_replaces_and_is_idempotent(spark, out_dir):
     for appid, row in merged.items():
         source = latest.get(appid) or old[appid]
         assert [row[c] for c in cols] == [source[c] for c in cols]
+
+
+def test_current_tables_keep_the_newest_row(spark, out_dir, duck):
+    from spendscope.operators import quality
+
+    t = Tables(spark, data_dir("odd"))
+    owned = t.owned_games
+    # crawls arrive in two parts, the later-retrieved half first, then everything again
+    late = owned.where("dateretrieved >= '2019-07-01'")
+    early = owned.where("dateretrieved < '2019-07-01'")
+    current_dir = os.path.join(out_dir, "owned_current")
+    for part in (late, early, owned):
+        jobs.upsert_owned_current(spark, current_dir, part)
+    got = rows_of(jobs.read_version(spark, current_dir))
+    assert same_rows(got, rows_of(quality.owned_games_current(owned)))
+    profile_dir = os.path.join(out_dir, "profile_current")
+    for part in (t.player_summaries.where("dateretrieved >= '2019-07-01'"), t.player_summaries):
+        jobs.upsert_profile_current(spark, profile_dir, part)
+    assert same_rows(rows_of(jobs.read_version(spark, profile_dir)), rows_of(quality.player_profile_current(t.player_summaries)))
+
+
+def test_spend_model_round_trip(spark, out_dir):
+    from spendscope.operators import models
+
+    ug = q.users_number_of_groups(spark, data_dir("sf0.01"))
+    model = models.fit_spend_model(ug)
+    path = os.path.join(out_dir, "model")
+    models.save_spend_model(model, path)
+    loaded = models.load_spend_model(path)
+    a = rows_of(models.spend_model_holdout(ug, model))
+    b = rows_of(models.spend_model_holdout(ug, loaded))
+    assert same_rows(a, b)
