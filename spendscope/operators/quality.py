@@ -38,6 +38,12 @@ def load_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in key order (all columns by default): a top-k, not a full sort."""
+    keys = order_by or df.columns
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(n)
+
+
 def table_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows and nulls, one scan per table.
 

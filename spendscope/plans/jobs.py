@@ -110,22 +110,33 @@ def full_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CLUSTER_KEYS = {"Games": "steamid", "Groups": "steamid", "Friends": "steamid_a", "App_ID_Info": "appid"}
 
+# Files per exported table, sized by relative table volume: Friends 36, Games 5, Groups 4,
+# App_ID_Info 1.
+EXPORT_FILES = {"Friends": 36, "Games": 5, "Groups": 4, "App_ID_Info": 1}
 
-def convert_dump(spark: SparkSession, lines: DataFrame, out_dir: str, files: int | None = None) -> dict[str, str]:
+
+def convert_dump(
+    spark: SparkSession, lines: DataFrame, out_dir: str, files: int | dict[str, int] | None = None,
+    fmt: str = "parquet",
+) -> dict[str, str]:
     """Convert dump lines into the four typed tables plus the quarantine.
 
     Decoded tuples are written once and every typed table reads them back, so the text is
-    parsed a single time.  Each typed table is clustered by its key (rows of one key in one
-    file, sorted by the key as a number).  Returns the written paths by table.
+    parsed a single time.  Each typed table is clustered by its key: rows of one key in one
+    file, files in key order, rows sorted by the key as a number.  ``files`` is one count for
+    every table or a count per dump table name (``EXPORT_FILES`` when writing CSV);
+    ``fmt="csv"`` writes CSV with a header.  Returns the written paths by table.
     """
-    parts = files or spark.sparkContext.defaultParallelism
+    if files is None:
+        files = EXPORT_FILES if fmt == "csv" else spark.sparkContext.defaultParallelism
     tuples_path = f"{out_dir}/_tuples"
     write_parquet(dump.dump_tuples(lines), tuples_path)
     tuples = spark.read.parquet(tuples_path)
     written = {"tuples": tuples_path}
     for name, key in CLUSTER_KEYS.items():
         path = f"{out_dir}/{schemas.DUMP_TABLES[name]}"
-        write_clustered(dump.typed_table(tuples, name), path, key, parts)
+        count = files.get(name, 1) if isinstance(files, dict) else files
+        write_clustered(dump.typed_table(tuples, name), path, key, count, fmt)
         written[name] = path
     write_parquet(dump.dump_rejects(lines), f"{out_dir}/_rejects")
     written["rejects"] = f"{out_dir}/_rejects"

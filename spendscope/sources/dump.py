@@ -24,7 +24,7 @@ engine into deep backtracking.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,24 @@ ESCAPES = {
 }
 
 
+def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``.sql`` dump files as ``(file, line_no, line)`` rows.
+
+    Line numbers need each file's lines in order, so every file is read whole
+    (``wholetext``) and split into numbered lines; a file must therefore fit in one task,
+    which holds for dumps written in chunks (one chunk per file).  ``file`` is the base name.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file"), "value"
+    )
+    # a trailing newline ends the last line rather than starting an empty one
+    text = F.regexp_replace(F.col("value"), r"\n\z", "")
+    lines = files.select("file", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+    return lines.select(
+        "file", (F.col("pos") + 1).cast("long").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")
+    )
+
+
 def _decode_token(t: Column) -> Column:
     expr = None
     for code, char in ESCAPES.items():

@@ -26,6 +26,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
+def read_legacy_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV whose rows are SQL tuples copied verbatim: single quotes, backslash escapes
+    and bare ``NULL`` for null, with a header line.
+
+    The CSV reader cannot tell quoted ``'NULL'`` from bare ``NULL``, so both read as null;
+    convert from the dump text (``sources.dump``) when that difference matters.
+    """
+    return (
+        spark.read.option("header", True).option("quote", "'").option("escape", "\\")
+        .option("nullValue", "NULL").option("mode", "PERMISSIVE").schema(schema).csv(path)
+    )
+
+
 def write_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write a table as Parquet, replacing earlier output."""
     _capped(df, files).write.mode("overwrite").parquet(path)

@@ -180,3 +180,31 @@ def test_parsing_needs_no_python(spark, capsys):
     plan = capsys.readouterr().out
     assert "WholeStageCodegen" in plan or "*(" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_dump_files_read_back_as_lines(spark, tmp_path):
+    lines_df = read_table(spark, data_dir("odd"), "dump_lines")
+    rows = sorted(rows_of(lines_df), key=lambda r: (r[0], r[1]))
+    by_file = {}
+    for file, line_no, line in rows:
+        by_file.setdefault(file, []).append(line)
+    for file, texts in by_file.items():
+        (tmp_path / file).write_text("\n".join(texts) + "\n", encoding="utf-8")
+    back = dump.read_dump_files(spark, str(tmp_path))
+    assert same_rows(rows_of(back), rows)
+
+
+def test_legacy_csv_reads_sql_literals(spark, tmp_path):
+    from spendscope.schemas import RAW_TABLES
+    from spendscope.sources.files import read_legacy_csv
+
+    # made-up export rows in the legacy layout: SQL tuples copied verbatim under a header
+    text = (
+        "appid,title,type,price,release_date,rating,required_age,is_multiplayer\n"
+        "10,'Bob\\'s, Day','game',9.99,'2019-01-02 03:04:05',1,0,0\n"
+        "20,NULL,'dlc',NULL,NULL,-1,0,1\n"
+    )
+    (tmp_path / "apps.csv").write_text(text, encoding="utf-8")
+    got = {r.appid: r for r in read_legacy_csv(spark, str(tmp_path), RAW_TABLES["apps"]).collect()}
+    assert got[10].title == "Bob's, Day" and str(got[10].price) == "9.99" and got[10].rating == 1
+    assert got[20].title is None and got[20].price is None and got[20].is_multiplayer == 1

@@ -140,3 +140,22 @@ def test_spend_model_round_trip(spark, out_dir):
     a = rows_of(models.spend_model_holdout(ug, model))
     b = rows_of(models.spend_model_holdout(ug, loaded))
     assert same_rows(a, b)
+
+
+def test_dump_export_as_clustered_csv(spark, out_dir):
+    t = Tables(spark, data_dir("sf0.01"))
+    written = jobs.convert_dump(spark, t.dump_lines, out_dir, fmt="csv")
+    files = glob.glob(f"{written['Games']}/*.csv")
+    assert 1 <= len(files) <= jobs.EXPORT_FILES["Games"]
+    schema = "file string, line_no bigint, tuple_no int, steamid bigint, appid bigint, playtime_2weeks bigint, playtime_forever bigint, dateretrieved timestamp_ntz"
+    back = spark.read.option("header", True).schema(schema).csv(written["Games"])
+    assert same_rows(rows_of(back), rows_of(q.dump_games_to_table(spark, data_dir("sf0.01"))))
+
+
+def test_preview_is_a_deterministic_top_k(spark):
+    from spendscope.operators import quality
+
+    accounts = q.account_table(spark, data_dir("sf0.01"))
+    a = rows_of(quality.preview(accounts, 10, ["steamid"]))
+    b = rows_of(quality.preview(accounts.repartition(7), 10, ["steamid"]))
+    assert a == b == sorted(rows_of(accounts))[:10]
