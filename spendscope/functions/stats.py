@@ -77,6 +77,16 @@ def ranked_values(df: DataFrame, columns: Sequence[str], value_type: str | None
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast(value_type).alias("v")) for c in columns])
         ).alias("cell")
     ).select("cell.column", "cell.v")
+    return ranked_long(long_form)
+
+
+def ranked_groups(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``ranked_values`` for one value column within each group: ``column`` holds the group."""
+    return ranked_long(df.select(F.col(group).alias("column"), F.col(value).alias("v")))
+
+
+def ranked_long(long_form: DataFrame) -> DataFrame:
+    """The ranked histogram of a long ``(column, v)`` table; see ``ranked_values``."""
     hist = long_form.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "bucket", order_bucket(F.col("v"))
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscope.functions.stats import ranked_groups, value_at
 from spendscope.operators.valuation import counted_rows
 
 
@@ -122,6 +123,33 @@ def firm_owned_value(
     )
 
 
+def genre_price_quartiles(apps: DataFrame, app_genres: DataFrame) -> DataFrame:
+    """Per genre: apps, priced apps, and exact minimum, quartiles, maximum and mean price.
+
+    Quartiles are catalog prices at rank ``ceil(p * m)`` of the genre's ``m`` priced apps,
+    from one ranked histogram keyed by genre (see ``functions.stats``); an app counts once
+    per genre however often the pair is listed, and free apps count at 0.00.
+    """
+    pairs = app_genres.where(F.col("genre").isNotNull()).select("appid", "genre").distinct()
+    priced = pairs.join(apps.select("appid", "price"), "appid")
+    ranked = ranked_groups(priced, "genre", "price")
+    per_genre = ranked.groupBy(F.col("column").alias("genre")).agg(
+        F.sum("n").alias("apps"),
+        F.sum(F.when(F.col("v").isNotNull(), F.col("n")).otherwise(0)).alias("priced_apps"),
+        F.min("v").alias("min_price"),
+        value_at("0.25").alias("p25_price"),
+        value_at("0.5").alias("median_price"),
+        value_at("0.75").alias("p75_price"),
+        F.max("v").alias("max_price"),
+        F.first("mean", ignorenulls=True).alias("mean_price"),
+    )
+    return per_genre.select(
+        "genre", F.col("apps").cast("long"), F.col("priced_apps").cast("long"),
+        *[F.col(c).cast("decimal(12,2)").alias(c) for c in ("min_price", "p25_price", "median_price", "p75_price", "max_price")],
+        "mean_price",
+    )
+
+
 def achievement_summary_by_app(achievement_percentages: DataFrame) -> DataFrame:
     """Per app: distinct achievements, rows, and mean/min/max share of owners earning them.
 
@@ -180,3 +208,17 @@ SELECT appid, count(DISTINCT name)::BIGINT AS achievements, count(*)::BIGINT AS
        max(percentage) AS max_percentage
 FROM achievement_percentages GROUP BY appid
 """
+
+GENRE_PRICE_QUARTILES_SQL = """
+WITH p AS (SELECT DISTINCT g.appid, g.genre, a.price FROM app_genres g JOIN apps a ON a.appid = g.appid
+           WHERE g.genre IS NOT NULL),
+r AS (SELECT genre, price, row_number() OVER (PARTITION BY genre ORDER BY price) AS rk,
+             count(price) OVER (PARTITION BY genre) AS m FROM p WHERE price IS NOT NULL)
+SELECT p.genre, count(*)::BIGINT AS apps, count(p.price)::BIGINT AS priced_apps,
+       min(p.price)::DECIMAL(12,2) AS min_price,
+       (SELECT price FROM r WHERE r.genre = p.genre AND rk = ceil(0.25 * m))::DECIMAL(12,2) AS p25_price,
+       (SELECT price FROM r WHERE r.genre = p.genre AND rk = ceil(0.5 * m))::DECIMAL(12,2) AS median_price,
+       (SELECT price FROM r WHERE r.genre = p.genre AND rk = ceil(0.75 * m))::DECIMAL(12,2) AS p75_price,
+       max(p.price)::DECIMAL(12,2) AS max_price, avg(p.price::DOUBLE) AS mean_price
+FROM p GROUP BY p.genre
+"""

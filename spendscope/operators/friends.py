@@ -136,6 +136,19 @@ def friend_components(friends: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels.join(sizes, "component").select("steamid", "component", "size")
 
 
+def friend_community_value(friends: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per friendship community: members, members with an account row, their total and mean value."""
+    members = friend_components(friends).join(
+        accounts.select("steamid", "NetWorth", F.lit(True).alias("has_account")), "steamid", "left"
+    )
+    return members.groupBy("component").agg(
+        F.first("size").alias("size"),
+        F.count_if(F.col("has_account").isNotNull()).cast("long").alias("members_with_account"),
+        F.sum("NetWorth").cast("decimal(32,2)").alias("total_networth"),
+        F.try_divide(F.sum("NetWorth").cast("double"), F.count("NetWorth")).alias("mean_networth"),
+    )
+
+
 _FRIENDSHIPS_SQL = """
 f AS (SELECT DISTINCT least(steamid_a, steamid_b) AS a, greatest(steamid_a, steamid_b) AS b
       FROM friends WHERE relationship = 'friend' AND steamid_a <> steamid_b),

@@ -108,6 +108,12 @@ def achievement_summary_by_app(spark: SparkSession, tables_dir: str) -> DataFram
     return catalog.achievement_summary_by_app(t.achievement_percentages)
 
 
+def genre_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact catalog price quartiles per genre."""
+    t = Tables(spark, tables_dir)
+    return catalog.genre_price_quartiles(t.apps, t.app_genres)
+
+
 def approx_distinct_owners_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return catalog.approx_distinct_owners_per_app(t.owned_games)
@@ -139,6 +145,12 @@ def friend_value_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return friends.friend_value_mean(t.friends, _accounts(t))
 
 
+def friend_community_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account value gathered in each friendship community."""
+    t = Tables(spark, tables_dir)
+    return friends.friend_community_value(t.friends, _accounts(t))
+
+
 def one_sided_friendships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return friends.one_sided_friendships(Tables(spark, tables_dir).friends)
 

@@ -115,3 +115,25 @@ def test_overlap_with_a_group_held_by_everyone(spark):
     rows = [(p, 1) for p in range(300)] + [(p, 2 + p % 39) for p in range(300)] + [(p, 2 + (p * 7) % 39) for p in range(0, 300, 3)]
     df = spark.createDataFrame([(s, g, None) for s, g in rows], "steamid long, groupid long, dateretrieved timestamp_ntz")
     assert sorted(rows_of(groups.group_overlap_top_pairs(df, start_candidates=2))) == brute_force_overlaps(rows)
+
+
+def test_community_value_matches_python(spark):
+    folder = data_dir("odd")
+    raw = rows_of(read_table(spark, folder, "friends").select("steamid_a", "steamid_b", "relationship"))
+    comps = union_find_components(friendship_pairs(raw))
+    value = {r.steamid: r.NetWorth for r in q.account_table(spark, folder).collect()}
+    expected = defaultdict(lambda: [0, 0, None, 0])
+    for node, (label, size) in comps.items():
+        row = expected[label]
+        row[0] = size
+        if node in value:
+            row[1] += 1
+            if value[node] is not None:
+                row[2] = (row[2] or 0) + value[node]
+                row[3] += 1
+    got = {r.component: r for r in q.friend_community_value(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for label, (size, with_account, total, valued) in expected.items():
+        r = got[label]
+        assert (r.size, r.members_with_account, r.total_networth) == (size, with_account, total)
+        assert r.mean_networth == (pytest.approx(float(total) / valued) if valued else None)

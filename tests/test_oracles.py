@@ -57,6 +57,7 @@ CASES = {
     "spend_model_split": (q.spend_model_split, models.SPEND_MODEL_SPLIT_SQL),
     "spend_curve_terms": (q.spend_curve_terms, models.SPEND_CURVE_TERMS_SQL),
     "spend_curve_whatif": (q.spend_curve_whatif, models.SPEND_CURVE_WHATIF_SQL),
+    "genre_price_quartiles": (q.genre_price_quartiles, catalog.GENRE_PRICE_QUARTILES_SQL),
 }
 
 
