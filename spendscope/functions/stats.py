@@ -199,3 +199,22 @@ def correlation_rows(df: DataFrame, pairs: Sequence[tuple[str, str]], x_name: st
         for i, (a, b) in enumerate(pairs)
     ]
     return agg.select(F.inline(F.array(*rows)))
+
+
+def ranked_top(df: DataFrame, order: Sequence[Column], limit: int, rank_name: str = "rank") -> DataFrame:
+    """The first ``limit`` rows in ``order`` with a 1-based rank column.
+
+    A top-k (``TakeOrderedAndProject``), then the at most ``limit`` rows are sorted into one
+    array and numbered by position, so no window without a partition is needed.  ``order``
+    holds ascending sort keys (negate a measure, or flag its nulls, for descending order).
+    """
+    keys = [k.alias(f"_k{i}") for i, k in enumerate(order)]
+    top = df.select(*keys, F.struct(*df.columns).alias("_row")).orderBy(*[f"_k{i}" for i in range(len(keys))]).limit(limit)
+    ordered = top.agg(F.array_sort(F.collect_list(F.struct(*[f"_k{i}" for i in range(len(keys))], "_row"))).alias("_all"))
+    exploded = ordered.select(F.posexplode("_all").alias("_pos", "_item"))
+    return exploded.select((F.col("_pos") + 1).cast("int").alias(rank_name), "_item._row.*")
+
+
+def descending(c: Column) -> list[Column]:
+    """Sort keys putting ``c`` in descending order with nulls last."""
+    return [c.isNull(), -c]

@@ -7,10 +7,10 @@ sends its rows to one task un-combined; both levels are partially aggregated map
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.stats import ranked_groups, value_at
+from spendscope.functions.stats import descending, ranked_groups, ranked_top, value_at
 from spendscope.operators.valuation import counted_rows
 
 
@@ -44,10 +44,8 @@ def owners_per_app(owned_games: DataFrame) -> DataFrame:
 
 def top_apps_by_owners(owned_games: DataFrame, apps: DataFrame, limit: int = 30) -> DataFrame:
     """The apps owned by most distinct players, with catalog titles; a top-k, not a sort."""
-    top = owners_per_app(owned_games).orderBy(F.desc("owners"), F.asc("appid")).limit(limit)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("owners"), F.asc("appid"))).cast("int")
-    )
+    owners = owners_per_app(owned_games).select("appid", "owners")
+    ranked = ranked_top(owners, [*descending(F.col("owners")), F.col("appid")], limit)
     return ranked.join(apps.select("appid", "title"), "appid", "left").select(
         "rank", "appid", "title", "owners"
     )

@@ -9,10 +9,13 @@ memberships is combined before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.functions.stats import descending, ranked_top
+
 LEADERBOARD_METRICS = ["NumberOfMembers", "AverageMemberNetWorth", "NetWorthOfGroup"]
+BROADCAST_IDS = 1_000_000
 
 
 def membership_rows(accounts: DataFrame, group_members: DataFrame) -> DataFrame:
@@ -78,16 +81,9 @@ def group_leaderboards(group_stats: DataFrame, limit: int = 30) -> DataFrame:
     """
     boards = []
     for metric in LEADERBOARD_METRICS:
-        top = group_stats.select("groupid", F.col(metric).cast("double").alias("value")).orderBy(
-            F.col("value").desc_nulls_last(), F.col("groupid").asc()
-        ).limit(limit)
-        ranked = top.select(
-            F.lit(metric).alias("metric"),
-            F.row_number().over(Window.orderBy(F.col("value").desc_nulls_last(), F.col("groupid").asc())).cast("int").alias("rank"),
-            "groupid",
-            "value",
-        )
-        boards.append(ranked)
+        values = group_stats.select("groupid", F.col(metric).cast("double").alias("value"))
+        ranked = ranked_top(values, [*descending(F.col("value")), F.col("groupid")], limit)
+        boards.append(ranked.select(F.lit(metric).alias("metric"), "rank", "groupid", "value"))
     out = boards[0]
     for board in boards[1:]:
         out = out.unionByName(board)
@@ -116,7 +112,9 @@ def group_overlap_top_pairs(group_members: DataFrame, limit: int = 30, start_can
             kept = members
         else:
             chosen = sizes.orderBy(F.desc("size"), F.asc("groupid")).limit(candidates).select("groupid")
-            kept = members.join(F.broadcast(chosen), "groupid")
+            # the candidate list is bounded by ``candidates``; past a million ids it is joined
+            # by key instead of broadcast
+            kept = members.join(F.broadcast(chosen) if candidates <= BROADCAST_IDS else chosen, "groupid")
         # one row per distinct candidate set, weighted by the players holding it
         sets = (
             kept.groupBy("steamid")
@@ -131,16 +129,16 @@ def group_overlap_top_pairs(group_members: DataFrame, limit: int = 30, start_can
             .groupBy("a", "b")
             .agg(F.sum("players").alias("shared_members"))
         )
-        top = pairs.orderBy(F.desc("shared_members"), F.asc("a"), F.asc("b")).limit(limit)
+        top = ranked_top(pairs, [-F.col("shared_members"), F.col("a"), F.col("b")], limit)
         if everything:
             break
         bound = sizes.join(chosen, "groupid", "left_anti").agg(F.max("size")).first()[0] or 0
         found = [r[0] for r in top.select("shared_members").collect()]
-        if len(found) >= limit and found[-1] > bound:
+        if len(found) >= limit and min(found) > bound:
             break
         candidates *= 2
     return top.select(
-        F.row_number().over(Window.orderBy(F.desc("shared_members"), F.asc("a"), F.asc("b"))).cast("int").alias("rank"),
+        "rank",
         F.col("a").alias("groupid_a"),
         F.col("b").alias("groupid_b"),
         F.col("shared_members").cast("long").alias("shared_members"),
