@@ -20,6 +20,8 @@ Derived tables and formats:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,13 +64,26 @@ def write_genre_profile(spark: SparkSession, t: Tables, out_dir: str) -> None:
     write_parquet(valuation.genre_profile(t.owned_games, t.apps, t.app_genres), f"{out_dir}/PlayerGamesAndGenres", files=5)
 
 
-def write_group_tables(spark: SparkSession, t: Tables, out_dir: str) -> None:
-    """Group statistics, per-player group counts and both membership lists."""
+def write_group_tables(spark: SparkSession, t: Tables, out_dir: str, workers: int = 4) -> None:
+    """Group statistics, per-player group counts and both membership lists.
+
+    All four read the written account table and are independent, so they run as concurrent
+    Spark jobs.
+    """
     accounts = read_accounts(spark, out_dir)
-    write_csv(groups.group_statistics(accounts, t.group_members), f"{out_dir}/GroupNetWorth", files=10)
-    write_csv(groups.users_number_of_groups(accounts, t.group_members), f"{out_dir}/UsersNumberOfGroups", files=10)
-    write_parquet(groups.groups_players(accounts, t.group_members), f"{out_dir}/GroupsPlayers", files=10)
-    write_parquet(groups.players_groups(accounts, t.group_members), f"{out_dir}/PlayersGroups", files=10)
+    writes = [
+        lambda: write_csv(groups.group_statistics(accounts, t.group_members), f"{out_dir}/GroupNetWorth", files=10),
+        lambda: write_csv(groups.users_number_of_groups(accounts, t.group_members), f"{out_dir}/UsersNumberOfGroups", files=10),
+        lambda: write_parquet(groups.groups_players(accounts, t.group_members), f"{out_dir}/GroupsPlayers", files=10),
+        lambda: write_parquet(groups.players_groups(accounts, t.group_members), f"{out_dir}/PlayersGroups", files=10),
+    ]
+    run_concurrently(writes, workers)
+
+
+def run_concurrently(tasks: list, workers: int) -> list:
+    """Run independent Spark actions as concurrent jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
 
 
 def read_derived(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
@@ -86,18 +101,24 @@ def read_derived(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
-def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str, workers: int = 4) -> DataFrame:
     """Rebuild the eight derived tables in ``out_dir`` and return their row counts.
 
-    Stage order: valuation, account table, genre profile, then the group tables, which
-    read the written account table.  Row counts are read back from the written tables.
+    Stages: valuation, account table and genre profile (independent, run concurrently),
+    then the group tables, which read the written account table.  Row counts are read back
+    from the written tables.  Every sink replaces its output, so rerunning after a failure
+    rebuilds the same tables.
     """
     t = Tables(spark, tables_dir)
-    write_library_valuation(spark, t, out_dir)
-    write_account_table(spark, t, out_dir)
-    write_genre_profile(spark, t, out_dir)
-    write_group_tables(spark, t, out_dir)
-    counts = [(name, read_derived(spark, out_dir, name).count()) for name in DERIVED_TABLES]
+    run_concurrently([
+        lambda: write_library_valuation(spark, t, out_dir),
+        lambda: write_account_table(spark, t, out_dir),
+        lambda: write_genre_profile(spark, t, out_dir),
+    ], workers)
+    write_group_tables(spark, t, out_dir, workers)
+    counts = run_concurrently(
+        [lambda name=name: (name, read_derived(spark, out_dir, name).count()) for name in DERIVED_TABLES], workers
+    )
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
