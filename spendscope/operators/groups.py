@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from spendscope.functions.stats import descending, ranked_top
 
 LEADERBOARD_METRICS = ["NumberOfMembers", "AverageMemberNetWorth", "NetWorthOfGroup"]
-BROADCAST_IDS = 1_000_000
 
 
 def membership_rows(accounts: DataFrame, group_members: DataFrame) -> DataFrame:
@@ -90,53 +89,52 @@ def group_leaderboards(group_stats: DataFrame, limit: int = 30) -> DataFrame:
     return out
 
 
-def group_overlap_top_pairs(group_members: DataFrame, limit: int = 30, start_candidates: int = 64) -> DataFrame:
+def _pair_counts(members: DataFrame) -> DataFrame:
+    """Shared members per pair of groups, from distinct (player, group) rows.
+
+    Players holding the same set of groups are merged and counted once, and pairs are
+    formed per distinct set, weighted by its players; the pair count then aggregates with a
+    map-side partial step.
+    """
+    sets = (
+        members.groupBy("steamid")
+        .agg(F.sort_array(F.collect_list("groupid")).alias("gs"))
+        .where(F.size("gs") >= 2)
+        .groupBy("gs")
+        .agg(F.count(F.lit(1)).alias("players"))
+    )
+    return (
+        sets.select("players", "gs", F.posexplode("gs").alias("i", "a"))
+        .select("players", "a", F.explode(F.slice("gs", F.col("i") + 2, F.size("gs"))).alias("b"))
+        .groupBy("a", "b")
+        .agg(F.sum("players").alias("shared_members"))
+    )
+
+
+def group_overlap_top_pairs(group_members: DataFrame, limit: int = 30, seed_groups: int = 64) -> DataFrame:
     """The pairs of groups sharing the most distinct members.
 
-    Counting every pair of a player's groups grows with the square of group counts.  The
-    search instead starts from the ``start_candidates`` largest groups: memberships are cut
-    down to those groups, players with the same candidate set are merged and counted once,
-    and pairs are formed per distinct set, weighted by its players.  A pair involving a group
-    outside the candidates shares at most that group's size, so when the ``limit``-th best
-    candidate pair shares more than the largest excluded group, the answer is exact.
-    Otherwise the candidate count doubles; with every group a candidate the count is the
-    plain pair count.  Only the limit-sized answer and one scalar reach the driver per step.
+    A pair shares at most as many members as its smaller group, so small groups cannot
+    reach the top.  Two passes make that exact:
+
+    1. among the ``seed_groups`` largest groups, the ``limit``-th best overlap ``t`` is a
+       lower bound on the true ``limit``-th best, since those pairs are real pairs (``t`` is
+       1 when they give fewer than ``limit`` pairs);
+    2. every pair of the true top shares at least ``t`` members, so both its groups hold at
+       least ``t``: pairs are counted among the groups of size ``>= t`` only.
+
+    Pairs are never formed for a group that cannot make the top, and only the ``limit``
+    overlaps of step 1 reach the driver.
     """
     members = group_members.select("steamid", "groupid").distinct()
     sizes = members.groupBy("groupid").agg(F.count(F.lit(1)).alias("size"))
-    n_groups = sizes.count()
-    candidates = max(2, start_candidates)
-    while True:
-        everything = candidates >= n_groups
-        if everything:
-            kept = members
-        else:
-            chosen = sizes.orderBy(F.desc("size"), F.asc("groupid")).limit(candidates).select("groupid")
-            # the candidate list is bounded by ``candidates``; past a million ids it is joined
-            # by key instead of broadcast
-            kept = members.join(F.broadcast(chosen) if candidates <= BROADCAST_IDS else chosen, "groupid")
-        # one row per distinct candidate set, weighted by the players holding it
-        sets = (
-            kept.groupBy("steamid")
-            .agg(F.sort_array(F.collect_list("groupid")).alias("gs"))
-            .where(F.size("gs") >= 2)
-            .groupBy("gs")
-            .agg(F.count(F.lit(1)).alias("players"))
-        )
-        pairs = (
-            sets.select("players", "gs", F.posexplode("gs").alias("i", "a"))
-            .select("players", "a", F.explode(F.slice("gs", F.col("i") + 2, F.size("gs"))).alias("b"))
-            .groupBy("a", "b")
-            .agg(F.sum("players").alias("shared_members"))
-        )
-        top = ranked_top(pairs, [-F.col("shared_members"), F.col("a"), F.col("b")], limit)
-        if everything:
-            break
-        bound = sizes.join(chosen, "groupid", "left_anti").agg(F.max("size")).first()[0] or 0
-        found = [r[0] for r in top.select("shared_members").collect()]
-        if len(found) >= limit and min(found) > bound:
-            break
-        candidates *= 2
+    seeds = sizes.orderBy(F.desc("size"), F.asc("groupid")).limit(seed_groups).select("groupid")
+    seed_pairs = _pair_counts(members.join(F.broadcast(seeds), "groupid"))
+    found = [r[0] for r in seed_pairs.orderBy(F.desc("shared_members")).limit(limit).select("shared_members").collect()]
+    threshold = min(found) if len(found) >= limit else 1
+    candidates = sizes.where(F.col("size") >= threshold).select("groupid")
+    pairs = _pair_counts(members.join(candidates, "groupid"))
+    top = ranked_top(pairs, [-F.col("shared_members"), F.col("a"), F.col("b")], limit)
     return top.select(
         "rank",
         F.col("a").alias("groupid_a"),

@@ -102,11 +102,11 @@ def brute_force_overlaps(members, limit=30):
     return [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(top)]
 
 
-@pytest.mark.parametrize("start", [2, 4, 64])
-def test_overlap_search_is_exact_from_any_start(spark, start):
+@pytest.mark.parametrize("seeds", [2, 4, 64])
+def test_overlap_search_is_exact_from_any_seed_count(spark, seeds):
     members_df = read_table(spark, data_dir("odd"), "group_members")
     expected = brute_force_overlaps(rows_of(members_df.select("steamid", "groupid")))
-    got = sorted(rows_of(groups.group_overlap_top_pairs(members_df, start_candidates=start)))
+    got = sorted(rows_of(groups.group_overlap_top_pairs(members_df, seed_groups=seeds)))
     assert got == expected
 
 
@@ -114,7 +114,7 @@ def test_overlap_with_a_group_held_by_everyone(spark):
     # made-up memberships: group 1 holds every player, groups 2..40 hold small slices
     rows = [(p, 1) for p in range(300)] + [(p, 2 + p % 39) for p in range(300)] + [(p, 2 + (p * 7) % 39) for p in range(0, 300, 3)]
     df = spark.createDataFrame([(s, g, None) for s, g in rows], "steamid long, groupid long, dateretrieved timestamp_ntz")
-    assert sorted(rows_of(groups.group_overlap_top_pairs(df, start_candidates=2))) == brute_force_overlaps(rows)
+    assert sorted(rows_of(groups.group_overlap_top_pairs(df, seed_groups=2))) == brute_force_overlaps(rows)
 
 
 def test_community_value_matches_python(spark):
