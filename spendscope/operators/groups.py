@@ -9,7 +9,7 @@ memberships is combined before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.stats import descending, ranked_top
@@ -64,6 +64,37 @@ def groups_players(accounts: DataFrame, group_members: DataFrame) -> DataFrame:
     )
 
 
+def groups_players_chunked(
+    accounts: DataFrame, group_members: DataFrame, chunk_size: int = 100_000, partitions: int | None = None
+) -> DataFrame:
+    """Per group, its sorted member ids in chunks of at most ``chunk_size``.
+
+    The bounded-row form of ``groups_players`` for groups too large for one row.  Joined
+    rows are range-partitioned on (groupid, steamid), so a group holding a fifth of all
+    memberships spreads over many tasks.  Each task numbers its piece of a group in id order
+    and cuts it into chunks, and the chunk order follows the partition order.  Output:
+    ``groupid``, ``chunk_no`` (1-based, in id order), ``Members`` (ascending, repeats kept)
+    and ``NumberOfMembers`` of the whole group; concatenating a group's chunks in
+    ``chunk_no`` order gives its ``groups_players`` list.
+    """
+    joined = membership_rows(accounts, group_members).select("groupid", "steamid")
+    parts = partitions or joined.sparkSession.sparkContext.defaultParallelism
+    ranged = joined.repartitionByRange(parts, "groupid", "steamid").withColumn("part", F.spark_partition_id())
+    in_piece = Window.partitionBy("part", "groupid").orderBy("steamid")
+    numbered = ranged.withColumn("piece_chunk", F.floor((F.row_number().over(in_piece) - 1) / chunk_size))
+    chunks = numbered.groupBy("groupid", "part", "piece_chunk").agg(
+        F.sort_array(F.collect_list("steamid")).alias("Members"), F.count(F.lit(1)).alias("n")
+    )
+    per_group = Window.partitionBy("groupid")
+    ordered = Window.partitionBy("groupid").orderBy("part", "piece_chunk")
+    return chunks.select(
+        "groupid",
+        F.row_number().over(ordered).cast("int").alias("chunk_no"),
+        "Members",
+        F.sum("n").over(per_group).alias("NumberOfMembers"),
+    )
+
+
 def players_groups(accounts: DataFrame, group_members: DataFrame) -> DataFrame:
     """Per player: group ids ascending (repeats kept) and their number."""
     joined = membership_rows(accounts, group_members)

@@ -170,6 +170,12 @@ def groups_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.groups_players(_accounts(t), t.group_members)
 
 
+def groups_players_chunked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member lists per group in id-ordered chunks of at most 100,000 ids."""
+    t = Tables(spark, tables_dir)
+    return groups.groups_players_chunked(_accounts(t), t.group_members)
+
+
 def players_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return groups.players_groups(_accounts(t), t.group_members)

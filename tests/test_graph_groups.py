@@ -137,3 +137,20 @@ def test_community_value_matches_python(spark):
         r = got[label]
         assert (r.size, r.members_with_account, r.total_networth) == (size, with_account, total)
         assert r.mean_networth == (pytest.approx(float(total) / valued) if valued else None)
+
+
+def test_chunked_member_lists_concatenate_to_the_full_list(spark):
+    folder = data_dir("sf0.01")
+    accounts = q.account_table(spark, folder)
+    members = read_table(spark, folder, "group_members")
+    full = {r.groupid: (r.Members, r.NumberOfMembers) for r in groups.groups_players(accounts, members).collect()}
+    chunks = defaultdict(list)
+    for r in groups.groups_players_chunked(accounts, members, chunk_size=7, partitions=5).collect():
+        assert len(r.Members) <= 7
+        chunks[r.groupid].append((r.chunk_no, r.Members, r.NumberOfMembers))
+    assert set(chunks) == set(full)
+    for g, parts in chunks.items():
+        parts.sort()
+        assert [p[0] for p in parts] == list(range(1, len(parts) + 1))
+        assert [x for p in parts for x in p[1]] == full[g][0]
+        assert all(p[2] == full[g][1] for p in parts)
