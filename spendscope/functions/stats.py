@@ -6,8 +6,8 @@ without holding the data, or even its distinct values, in one task:
 
 1. a histogram of distinct values with their multiplicities (``groupBy``, map-side combined,
    so a value held by a third of all rows costs one row per partition);
-2. an order-preserving coarse bucket per distinct value (a fixed log-scale grid, so no pass
-   is needed to find bucket bounds);
+2. an order-preserving coarse bucket per distinct value: its position in the column's range
+   on a log-scale grid, which spreads heavy tails and narrow ranges alike;
 3. running counts inside each bucket (a window partitioned by bucket) plus the counts of
    the buckets before it (a window over the buckets alone);
 4. one conditional ``min`` per probability: the smallest value whose running count reaches
@@ -41,16 +41,18 @@ def _percent_label(stat: str) -> Decimal | None:
     return None
 
 
-def order_bucket(x: Column, per_octave: int = 64) -> Column:
-    """An order-preserving coarse bucket of a number: ``sign(x) * floor(log2(1 + |x|) * k)``.
+def order_bucket(x: Column, low: Column, high: Column, per_octave: int = 64) -> Column:
+    """An order-preserving coarse bucket of ``x`` within its column's range ``[low, high]``.
 
-    Non-decreasing in ``x`` and data-independent, so buckets need no pass to find their
-    bounds; over the whole double range there are at most about 130,000 of them, and a
-    bucket spans about 1/k of an octave, which bounds how many money values it can hold.
+    The value's position in the range, scaled to ``[0, 2^50]``, is bucketed on a log grid
+    of ``per_octave`` buckets per doubling.  The grid stays fine where a heavy tail thins out,
+    and values packed into a narrow range (ids, timestamps) still spread: no bucket holds
+    more than about 1/``per_octave`` of a uniform range.  Non-decreasing in ``x``, at most
+    ``51 * per_octave`` buckets per column.
     """
-    xd = x.cast("double")
-    magnitude = F.floor(F.log2(F.lit(1.0) + F.abs(xd)) * per_octave)
-    return F.when(F.isnan(xd), F.lit(1 << 20)).otherwise(F.signum(xd).cast("long") * magnitude)
+    span = (high.cast("double") - low.cast("double"))
+    position = F.when(span > 0, (x.cast("double") - low.cast("double")) / span).otherwise(F.lit(0.0))
+    return F.floor(F.log2(F.lit(1.0) + position * F.lit(float(2 ** 50))) * per_octave).cast("int")
 
 
 def ranked_values(df: DataFrame, columns: Sequence[str], value_type: str | None = None) -> DataFrame:
@@ -77,18 +79,29 @@ def ranked_values(df: DataFrame, columns: Sequence[str], value_type: str | None
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast(value_type).alias("v")) for c in columns])
         ).alias("cell")
     ).select("cell.column", "cell.v")
-    return ranked_long(long_form)
+    return ranked_long(long_form, broadcast_offsets=True)
 
 
 def ranked_groups(df: DataFrame, group: str, value: str) -> DataFrame:
-    """``ranked_values`` for one value column within each group: ``column`` holds the group."""
-    return ranked_long(df.select(F.col(group).alias("column"), F.col(value).alias("v")))
+    """``ranked_values`` for one value column within each group: ``column`` holds the group.
+
+    Rows with a null group are ignored.  The number of groups is not bounded, so the bucket
+    offsets meet the histogram through a keyed join rather than a broadcast.
+    """
+    keyed = df.where(F.col(group).isNotNull()).select(F.col(group).alias("column"), F.col(value).alias("v"))
+    return ranked_long(keyed, broadcast_offsets=False)
 
 
-def ranked_long(long_form: DataFrame) -> DataFrame:
-    """The ranked histogram of a long ``(column, v)`` table; see ``ranked_values``."""
-    hist = long_form.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "bucket", order_bucket(F.col("v"))
+def ranked_long(long_form: DataFrame, broadcast_offsets: bool = False) -> DataFrame:
+    """The ranked histogram of a long ``(column, v)`` table; see ``ranked_values``.
+
+    ``broadcast_offsets`` may be set when the number of columns is a fixed handful: the
+    offsets table then has at most ``51 * 64`` rows per column.
+    """
+    counted = long_form.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranges = counted.groupBy("column").agg(F.min("v").alias("low"), F.max("v").alias("high"))
+    hist = counted.join(ranges, "column").select(
+        "column", "v", "n", order_bucket(F.col("v"), F.col("low"), F.col("high")).alias("bucket")
     )
     in_bucket = Window.partitionBy("column", "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     running = hist.withColumn("running", F.sum("n").over(in_bucket))
@@ -103,7 +116,8 @@ def ranked_long(long_form: DataFrame) -> DataFrame:
         F.sum("bucket_n").over(whole).alias("m"),
         (F.sum("bucket_s").over(whole) / F.sum("bucket_n").over(whole)).alias("mean"),
     )
-    return running.join(F.broadcast(offsets), ["column", "bucket"], "left").select(
+    offsets = F.broadcast(offsets) if broadcast_offsets else offsets
+    return running.join(offsets, ["column", "bucket"], "left").select(
         "column", "v", "n", (F.col("offset") + F.col("running")).alias("cum"), "m", "mean"
     )
 
