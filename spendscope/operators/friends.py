@@ -8,8 +8,8 @@ Connected components use the alternating large-star / small-star algorithm (Kive
 al., "Connected Components in MapReduce and Beyond", SoCC 2014), which converges in a
 logarithmic number of rounds.  Each round is two joins and two aggregations keyed by node;
 the players known to many are handled by the partial aggregation of ``min`` and by adaptive
-skew-join splitting, not by collecting neighbour lists.  Lineage is cut with
-``DataFrame.checkpoint`` into the session's shared checkpoint folder every round, so a lost
+skew-join splitting, not by collecting neighbour lists.  Every round is written as a table
+in the session's shared working folder (``spark.checkpoint.dir``) and read back, so a lost
 executor recomputes one round, not the whole history.
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.session import ensure_checkpoint_dir
+from spendscope.session import fresh_dir
 
 
 def friendships(friends: DataFrame) -> DataFrame:
@@ -74,13 +74,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     smallest = both.groupBy("u").agg(F.min("v").alias("m")).select(
         "u", F.least("u", "m").alias("m")
     )
+    # duplicates are left for small-star, whose minimum ignores them and which deduplicates
     return (
         both.where(F.col("v") > F.col("u"))
         .join(smallest, "u")
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .where(F.col("a") != F.col("b"))
-        .distinct()
     )
 
 
@@ -118,15 +118,22 @@ def friend_components(friends: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Per player in some friendship: the smallest id of its community and the community size.
 
     Rounds of large-star then small-star repeat until the edges form stars around each
-    component's smallest id; every edge then joins a member to its label.
+    component's smallest id; every edge then joins a member to its label.  Each round's
+    edges are written as a table under the session's shared working folder and read back,
+    which computes the round once and cuts the lineage there.
     """
     spark = friends.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = friendships(friends).checkpoint()
-    for _ in range(max_rounds):
+    folder = fresh_dir(spark, "friend-components")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    edges = materialise(friendships(friends), "round-0")
+    for round_no in range(1, max_rounds + 1):
         if _is_star_forest(edges):
             break
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = materialise(_small_star(_large_star(edges)), f"round-{round_no}")
     else:
         raise RuntimeError(f"friend components did not converge in {max_rounds} rounds")
     labels = edges.select(F.col("b").alias("steamid"), F.col("a").alias("component")).unionByName(
