@@ -101,7 +101,9 @@ def read_derived(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
-def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str, workers: int = 4) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, tables_dir: str, out_dir: str, workers: int = 4, paths: dict[str, str] | None = None
+) -> DataFrame:
     """Rebuild the eight derived tables in ``out_dir`` and return their row counts.
 
     Stages: valuation, account table and genre profile (independent, run concurrently),
@@ -109,7 +111,7 @@ def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str, workers: in
     from the written tables.  Every sink replaces its output, so rerunning after a failure
     rebuilds the same tables.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, paths)
     run_concurrently([
         lambda: write_library_valuation(spark, t, out_dir),
         lambda: write_account_table(spark, t, out_dir),
@@ -122,6 +124,18 @@ def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str, workers: in
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def refresh_from_dump(spark: SparkSession, lines: DataFrame, tables_dir: str, out_dir: str) -> DataFrame:
+    """From dump text to the eight derived tables in one run.
+
+    The dump's Games, Groups, Friends and App_ID_Info tuples are converted into typed tables
+    under ``<out_dir>/converted``; profiles and genres, which the dumps do not carry, come
+    from ``tables_dir``.  Returns the row counts of ``full_refresh``.
+    """
+    written = convert_dump(spark, lines, f"{out_dir}/converted")
+    paths = {schemas.DUMP_TABLES[name]: written[name] for name in CLUSTER_KEYS}
+    return full_refresh(spark, tables_dir, f"{out_dir}/derived", paths=paths)
+
+
 def full_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``full_refresh`` into a new folder below the session's shared working folder."""
     return full_refresh(spark, tables_dir, fresh_dir(spark, "derived"))

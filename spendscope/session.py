@@ -74,13 +74,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable; see ``work_dir``."""
-    folder = work_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local folders can be listed with ``os``."""
     if path.startswith("file:"):

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from spendscope.schemas import RAW_TABLES
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with its declared columns and types."""
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, path: str | None = None) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet`` (or ``path``) with its declared columns and types."""
+    df = spark.read.parquet(path or f"{tables_dir.rstrip('/')}/{name}.parquet")
     schema = RAW_TABLES.get(name)
     if schema is None:
         return df
@@ -35,14 +35,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the raw tables of one folder."""
+    """Lazy accessors for the raw tables of one folder.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``paths`` replaces the location of individual tables, e.g. with tables converted from
+    dump text, while the others still come from ``tables_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, paths: dict[str, str] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.paths = dict(paths or {})
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        return read_table(self.spark, self.tables_dir, name, self.paths.get(name))
 
     @cached_property
     def apps(self) -> DataFrame:

@@ -159,3 +159,15 @@ def test_preview_is_a_deterministic_top_k(spark):
     a = rows_of(quality.preview(accounts, 10, ["steamid"]))
     b = rows_of(quality.preview(accounts.repartition(7), 10, ["steamid"]))
     assert a == b == sorted(rows_of(accounts))[:10]
+
+
+def test_refresh_from_dump_uses_the_converted_tables(spark, out_dir):
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    counts = dict(rows_of(jobs.refresh_from_dump(spark, t.dump_lines, folder, out_dir)))
+    games = q.dump_games_to_table(spark, folder)
+    apps = q.dump_apps_to_table(spark, folder)
+    expected = valuation.library_value(games, apps).count()
+    assert counts["PlayerNetWorth"] == expected
+    back = spark.read.option("header", True).schema(schemas.LIBRARY_VALUE).csv(f"{out_dir}/derived/PlayerNetWorth")
+    assert same_rows(rows_of(back), rows_of(valuation.library_value(games, apps)))
