@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.functions.stats import ranked_top
+
 
 def counted_rows(owned_games: DataFrame, apps: DataFrame) -> DataFrame:
     """Ownership rows of catalogued apps, each with the app's price."""
@@ -65,6 +67,34 @@ def account_table(
     )
 
 
+def top_players_by_value(accounts: DataFrame, limit: int = 100) -> DataFrame:
+    """The accounts with the highest library value (known values only), ties by steamid."""
+    valued = accounts.where(F.col("NetWorth").isNotNull()).select(
+        "steamid", "NetWorth", "NumberOfGamesOwned", "TotalPlayTime"
+    )
+    return ranked_top(valued, [-F.col("NetWorth"), F.col("steamid")], limit)
+
+
+def unplayed_library_value(owned_games: DataFrame, apps: DataFrame) -> DataFrame:
+    """Per player: games never played (play time 0) and the share of library value they hold.
+
+    Counted rows as in ``library_value``; rows with unknown play time are not unplayed.
+    ``unplayed_share`` is null when the library value is null or zero.
+    """
+    unplayed = F.col("playtime_forever") == 0
+    per_player = counted_rows(owned_games, apps).groupBy("steamid").agg(
+        F.count(F.lit(1)).alias("NumberOfGames"),
+        F.count_if(unplayed).alias("unplayed_games"),
+        F.sum(F.when(unplayed, F.col("price"))).alias("unplayed_value"),
+        F.sum("price").alias("NetWorth"),
+    )
+    return per_player.select(
+        "steamid", "NumberOfGames", "unplayed_games", "unplayed_value", "NetWorth",
+        F.when(F.col("NetWorth") != 0, F.try_divide(F.col("unplayed_value").cast("double"), F.col("NetWorth").cast("double")))
+        .alias("unplayed_share"),
+    )
+
+
 def player_lookup(accounts: DataFrame, steamid: int) -> DataFrame:
     """The account rows of one player, compared as a 64-bit integer literal."""
     return accounts.where(F.col("steamid") == F.lit(int(steamid)).cast("long"))
@@ -196,3 +226,18 @@ c AS (SELECT o.steamid, g.genre, count(*) AS games
 r AS (SELECT *, row_number() OVER (PARTITION BY steamid ORDER BY games DESC, genre::BLOB) AS rn FROM c)
 SELECT steamid, genre AS top_genre, games::BIGINT AS games FROM r WHERE rn = 1
 """
+
+TOP_PLAYERS_BY_VALUE_SQL = "WITH acc AS (" + ACCOUNT_TABLE_SQL + """),
+r AS (SELECT *, row_number() OVER (ORDER BY NetWorth DESC, steamid) AS rank FROM acc WHERE NetWorth IS NOT NULL)
+SELECT rank::INTEGER AS rank, steamid, NetWorth, NumberOfGamesOwned, TotalPlayTime FROM r WHERE rank <= 100
+"""
+
+UNPLAYED_LIBRARY_VALUE_SQL = """
+SELECT o.steamid, count(*)::BIGINT AS NumberOfGames,
+       count(*) FILTER (WHERE o.playtime_forever = 0)::BIGINT AS unplayed_games,
+       sum(a.price) FILTER (WHERE o.playtime_forever = 0)::DECIMAL(22,2) AS unplayed_value,
+       sum(a.price)::DECIMAL(22,2) AS NetWorth,
+       CASE WHEN sum(a.price) <> 0 THEN (sum(a.price) FILTER (WHERE o.playtime_forever = 0))::DOUBLE
+            / sum(a.price)::DOUBLE END AS unplayed_share
+FROM owned_games o JOIN apps a ON o.appid = a.appid GROUP BY o.steamid
+"""

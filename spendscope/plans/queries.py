@@ -64,6 +64,17 @@ def player_lookup(spark: SparkSession, tables_dir: str, steamid: int) -> DataFra
     return valuation.player_lookup(_accounts(Tables(spark, tables_dir)), steamid)
 
 
+def top_players_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most valuable accounts."""
+    return valuation.top_players_by_value(_accounts(Tables(spark, tables_dir)))
+
+
+def unplayed_library_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player, never-played games and their share of library value."""
+    t = Tables(spark, tables_dir)
+    return valuation.unplayed_library_value(t.owned_games, t.apps)
+
+
 def genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player: library size, sorted library and games per genre."""
     t = Tables(spark, tables_dir)

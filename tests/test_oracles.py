@@ -58,6 +58,8 @@ CASES = {
     "spend_curve_terms": (q.spend_curve_terms, models.SPEND_CURVE_TERMS_SQL),
     "spend_curve_whatif": (q.spend_curve_whatif, models.SPEND_CURVE_WHATIF_SQL),
     "genre_price_quartiles": (q.genre_price_quartiles, catalog.GENRE_PRICE_QUARTILES_SQL),
+    "top_players_by_value": (q.top_players_by_value, valuation.TOP_PLAYERS_BY_VALUE_SQL),
+    "unplayed_library_value": (q.unplayed_library_value, valuation.UNPLAYED_LIBRARY_VALUE_SQL),
 }
 
 
