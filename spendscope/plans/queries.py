@@ -90,31 +90,37 @@ def player_top_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- catalog -----------------------------------------------------------------------------
 
 def app_ownership_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owned app: rows, distinct owners, total and unplayed play time, catalog presence."""
     t = Tables(spark, tables_dir)
     return catalog.app_ownership_stats(t.owned_games, t.apps)
 
 
 def top_apps_by_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 30 apps with the most distinct owners, with catalog titles."""
     t = Tables(spark, tables_dir)
     return catalog.top_apps_by_owners(t.owned_games, t.apps)
 
 
 def genre_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre: owned copies, owners, catalog value, total and recent play time."""
     t = Tables(spark, tables_dir)
     return catalog.genre_value_totals(t.owned_games, t.apps, t.app_genres)
 
 
 def developer_owned_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per developer (trimmed name): apps, owned copies, owners and their catalog value."""
     t = Tables(spark, tables_dir)
     return catalog.firm_owned_value(t.owned_games, t.apps, t.app_developers, "developer")
 
 
 def publisher_owned_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publisher (trimmed name): apps, owned copies, owners and their catalog value."""
     t = Tables(spark, tables_dir)
     return catalog.firm_owned_value(t.owned_games, t.apps, t.app_publishers, "publisher")
 
 
 def achievement_summary_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app: achievements, rows and mean, lowest and highest share of owners earning them."""
     t = Tables(spark, tables_dir)
     return catalog.achievement_summary_by_app(t.achievement_percentages)
 
@@ -126,6 +132,7 @@ def genre_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_owners_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app: an estimate of distinct owners (HyperLogLog, well within 5%) and exact rows."""
     t = Tables(spark, tables_dir)
     return catalog.approx_distinct_owners_per_app(t.owned_games)
 
@@ -133,25 +140,30 @@ def approx_distinct_owners_per_app(spark: SparkSession, tables_dir: str) -> Data
 # -- profiles ----------------------------------------------------------------------------
 
 def country_value_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country of the current profile: accounts, total and mean value, mean games."""
     t = Tables(spark, tables_dir)
     return profiles.country_value_summary(_accounts(t), t.player_summaries)
 
 
 def account_age_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account-creation year: accounts and their mean games, value and play time."""
     return profiles.account_age_cohorts(_accounts(Tables(spark, tables_dir)))
 
 
 # -- friends -----------------------------------------------------------------------------
 
 def friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player: distinct friends, merging both directions of the friend lists."""
     return friends.friend_counts(Tables(spark, tables_dir).friends)
 
 
 def friend_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player: the smallest id of its friendship community and the community size."""
     return friends.friend_components(Tables(spark, tables_dir).friends)
 
 
 def friend_value_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player: friends with an account row and their mean library value."""
     t = Tables(spark, tables_dir)
     return friends.friend_value_mean(t.friends, _accounts(t))
 
@@ -163,20 +175,24 @@ def friend_community_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_sided_friendships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend-list entries the other player's list does not confirm, with first listing time."""
     return friends.one_sided_friendships(Tables(spark, tables_dir).friends)
 
 
 # -- groups ------------------------------------------------------------------------------
 
 def group_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group: members with an account row and the mean and total of their value, games, play time."""
     return _group_stats(Tables(spark, tables_dir))
 
 
 def users_number_of_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player in a group: group count with the account's games, play time and value."""
     return _user_groups(Tables(spark, tables_dir))
 
 
 def groups_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group: member ids ascending (repeats kept) and their number."""
     t = Tables(spark, tables_dir)
     return groups.groups_players(_accounts(t), t.group_members)
 
@@ -188,31 +204,37 @@ def groups_players_chunked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def players_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player: group ids ascending (repeats kept) and their number."""
     t = Tables(spark, tables_dir)
     return groups.players_groups(_accounts(t), t.group_members)
 
 
 def group_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 30 groups by members, by average member value and by total value."""
     return groups.group_leaderboards(_group_stats(Tables(spark, tables_dir)))
 
 
 def group_metric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default summary of group size, average member value and group value."""
     cols = ["AverageMemberNetWorth", "NetWorthOfGroup", "NumberOfMembers"]
     return stats.summary(_group_stats(Tables(spark, tables_dir)), cols, stats.SUMMARY_STATS)
 
 
 def group_stats_extended_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extended summary of the group statistics over groups with no missing value."""
     complete = models.complete_rows(_group_stats(Tables(spark, tables_dir)))
     return stats.summary(complete, models.GROUP_METRICS, stats.EXTENDED_STATS)
 
 
 def group_overlap_top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 30 pairs of groups sharing the most distinct members."""
     return groups.group_overlap_top_pairs(Tables(spark, tables_dir).group_members)
 
 
 # -- dump conversion ---------------------------------------------------------------------
 
 def dump_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted INSERT tuple of the dump text, with decoded field texts."""
     return dump.dump_tuples(Tables(spark, tables_dir).dump_lines)
 
 
@@ -221,32 +243,39 @@ def _typed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def dump_games_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Games dump tuples as a typed ownership table."""
     return _typed(spark, tables_dir, "Games")
 
 
 def dump_groups_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Groups dump tuples as a typed membership table."""
     return _typed(spark, tables_dir, "Groups")
 
 
 def dump_friends_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Friends dump tuples as a typed friend-list table."""
     return _typed(spark, tables_dir, "Friends")
 
 
 def dump_apps_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The App_ID_Info dump tuples as a typed catalog table."""
     return _typed(spark, tables_dir, "App_ID_Info")
 
 
 def dump_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump tuples with the wrong field count and unterminated INSERT lines, with the reason."""
     return dump.dump_rejects(Tables(spark, tables_dir).dump_lines)
 
 
 def dump_conversion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dump file: lines, INSERT lines, accepted and rejected tuples, unterminated lines."""
     return dump.conversion_audit(Tables(spark, tables_dir).dump_lines)
 
 
 # -- quality and current state -----------------------------------------------------------
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the valuation inputs and profiles without a creation time."""
     t = Tables(spark, tables_dir)
     return quality.load_audit({
         "owned_games": t.owned_games, "apps": t.apps,
@@ -261,109 +290,133 @@ def table_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ownership_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owned apps missing from the catalog, with affected rows and players."""
     t = Tables(spark, tables_dir)
     return quality.ownership_orphans(t.owned_games, t.apps)
 
 
 def players_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players who own games but have no profile row."""
     t = Tables(spark, tables_dir)
     return quality.players_without_profile(t.owned_games, t.player_summaries)
 
 
 def duplicate_ownership_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player-app pairs listed more than once: rows, crawl times, exact copies."""
     return quality.duplicate_ownership_report(Tables(spark, tables_dir).owned_games)
 
 
 def owned_games_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per player and app across repeated crawls."""
     return quality.owned_games_current(Tables(spark, tables_dir).owned_games)
 
 
 def player_profile_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest profile snapshot of every player."""
     return quality.player_profile_current(Tables(spark, tables_dir).player_summaries)
 
 
 def persona_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change of display name between successive profile snapshots."""
     return quality.persona_name_changes(Tables(spark, tables_dir).player_summaries)
 
 
 # -- concentration -----------------------------------------------------------------------
 
 def population_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts and total library value, the concentration report's denominators."""
     return concentration.population_totals(_accounts(Tables(spark, tables_dir)))
 
 
 def account_value_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extended summary of accounts' games, value and play time, up to the 99.9th percentile."""
     cols = ["NumberOfGamesOwned", "NetWorth", "TotalPlayTime"]
     return stats.summary(_accounts(Tables(spark, tables_dir)), cols, stats.EXTENDED_STATS_999)
 
 
 def concentration_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users and value strictly below and above each tail percentile of library value."""
     return concentration.concentration_tails(_accounts(Tables(spark, tables_dir)))
 
 
 def concentration_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users and value in ten disjoint bands between the value deciles."""
     return concentration.concentration_deciles(_accounts(Tables(spark, tables_dir)))
 
 
 def concentration_deciles_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decile bands closed at both ends, rows on a break counting in both bands."""
     return concentration.concentration_deciles(_accounts(Tables(spark, tables_dir)), overlap=True)
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate value percentiles from one mergeable sketch."""
     return concentration.approx_value_quantiles(_accounts(Tables(spark, tables_dir)))
 
 
 # -- correlations and models -------------------------------------------------------------
 
 def group_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group size against average member value, games and play time, over complete groups."""
     return models.group_correlations(_group_stats(Tables(spark, tables_dir)))
 
 
 def account_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play time against games and value, over rows where both are present."""
     return models.account_correlations(_accounts(Tables(spark, tables_dir)))
 
 
 def account_correlations_zero_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play time against games and value, missing values read as zero."""
     return models.account_correlations(_accounts(Tables(spark, tables_dir)), zero_filled=True)
 
 
 def account_complete_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extended summary of accounts with no missing value."""
     complete = models.complete_rows(_accounts(Tables(spark, tables_dir)))
     return stats.summary(complete, ["NumberOfGamesOwned", "NetWorth", "TotalPlayTime"], stats.EXTENDED_STATS)
 
 
 def users_groups_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extended summary of group counts, games, play time and value of players in groups."""
     cols = ["NumberOfGroups", "NumberOfGamesOwned", "TotalPlayTime", "NetWorth"]
     return stats.summary(_user_groups(Tables(spark, tables_dir)), cols, stats.EXTENDED_STATS)
 
 
 def spend_feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Library value against group count, games and play time, over complete rows."""
     return models.spend_feature_correlations(_user_groups(Tables(spark, tables_dir)))
 
 
 def spend_model_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player in a group with its hash bucket and train/test part."""
     return models.spend_model_split(_user_groups(Tables(spark, tables_dir)))
 
 
 def spend_model_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intercept and coefficients of the least-squares spend model, fitted on the training part."""
     model = models.fit_spend_model(_user_groups(Tables(spark, tables_dir)))
     return models.model_terms(model, spark)
 
 
 def spend_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete test rows with actual and predicted library value."""
     user_groups = _user_groups(Tables(spark, tables_dir))
     return models.spend_model_holdout(user_groups, models.fit_spend_model(user_groups))
 
 
 def spend_model_holdout_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE, MAE and R squared of the spend model on the test part."""
     return models.holdout_error(spend_model_holdout(spark, tables_dir))
 
 
 def spend_curve_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intercept and slope of library value on group count."""
     return models.spend_curve_terms(_user_groups(Tables(spark, tables_dir)))
 
 
 def spend_curve_whatif(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted library value at fixed group counts from the one-feature curve."""
     return models.spend_curve_whatif(_user_groups(Tables(spark, tables_dir)))
 
 
