@@ -29,6 +29,7 @@ SUMMARY_STATS = ["count", "mean", "stddev", "min", "25%", "50%", "75%", "max"]
 EXTENDED_STATS = ["count", "mean", "stddev", "min", "max", "1%", "10%", "25%", "50%", "75%", "90%", "99%"]
 EXTENDED_STATS_999 = EXTENDED_STATS + ["99.9%"]
 
+
 def rank_of(probability: float | str | Decimal, m: Column) -> Column:
     """``ceil(p * m)`` computed in decimal arithmetic, so 0.93 * 100 is exactly 93."""
     p = Decimal(str(probability))
