@@ -199,8 +199,22 @@ def pearson(x: Column, y: Column) -> Column:
     return F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
 
 
-def correlation_rows(df: DataFrame, pairs: Sequence[tuple[str, str]], x_name: str = "x", y_name: str = "y") -> DataFrame:
-    """One row per (x, y) pair with ``correlation`` and the number ``n`` of pairs used."""
+def correlation_rows(
+    df: DataFrame, pairs: Sequence[tuple[str, str]], x_name: str = "x", y_name: str = "y", nulls: str = "pairwise"
+) -> DataFrame:
+    """One row per (x, y) pair with ``correlation`` and the number ``n`` of pairs used.
+
+    ``nulls`` chooses the rows: ``"pairwise"`` uses the rows where both values of a pair are
+    present, ``"drop"`` only rows complete in every column of every pair, and ``"zero"``
+    every row with missing values read as 0.
+    """
+    names = sorted({c for pair in pairs for c in pair})
+    if nulls == "drop":
+        df = df.dropna(how="any", subset=names)
+    elif nulls == "zero":
+        df = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
+    elif nulls != "pairwise":
+        raise ValueError(f"nulls must be 'pairwise', 'drop' or 'zero', not {nulls!r}")
     exprs = []
     for i, (a, b) in enumerate(pairs):
         exprs.append(pearson(F.col(a), F.col(b)).alias(f"r{i}"))

@@ -47,13 +47,7 @@ def account_correlations(accounts: DataFrame, zero_filled: bool = False) -> Data
     missing values as zero over all rows, as the legacy report did.
     """
     pairs = [("TotalPlayTime", "NumberOfGamesOwned"), ("TotalPlayTime", "NetWorth")]
-    df = accounts
-    if zero_filled:
-        df = accounts.select(*[
-            F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-            for c in ("TotalPlayTime", "NumberOfGamesOwned", "NetWorth")
-        ])
-    return correlation_rows(df, pairs)
+    return correlation_rows(accounts, pairs, nulls="zero" if zero_filled else "pairwise")
 
 
 def spend_feature_correlations(user_groups: DataFrame) -> DataFrame:

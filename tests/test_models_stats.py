@@ -137,7 +137,8 @@ def test_correlation_null_rules(spark):
     pairwise = stats.correlation_rows(df, [("x", "y"), ("x", "c")]).collect()
     assert pairwise[0].correlation == pytest.approx(0.993399, abs=1e-6) and pairwise[0].n == 3
     assert pairwise[1].correlation is None
-    filled = df.fillna(0.0)
-    assert stats.correlation_rows(filled, [("x", "y")]).first().correlation == pytest.approx(-0.129701, abs=1e-6)
+    assert stats.correlation_rows(df, [("x", "y")], nulls="zero").first().correlation == pytest.approx(-0.129701, abs=1e-6)
+    dropped = stats.correlation_rows(df, [("x", "y"), ("x", "c")], nulls="drop").collect()
+    assert dropped[0].n == 3 and dropped[0].correlation == pytest.approx(0.993399, abs=1e-6)
     curve = models.spend_curve(df.selectExpr("x AS NumberOfGroups", "y AS NetWorth")).first()
     assert curve.slope == pytest.approx(2.5) and curve.intercept == pytest.approx(-2 / 3)
