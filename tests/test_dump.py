@@ -208,3 +208,21 @@ def test_legacy_csv_reads_sql_literals(spark, tmp_path):
     got = {r.appid: r for r in read_legacy_csv(spark, str(tmp_path), RAW_TABLES["apps"]).collect()}
     assert got[10].title == "Bob's, Day" and str(got[10].price) == "9.99" and got[10].rating == 1
     assert got[20].title is None and got[20].price is None and got[20].is_multiplayer == 1
+
+
+def test_very_long_lines_parse_without_exhausting_the_regex_engine(spark):
+    # made-up lines: 8,000 tuples with quoted fields, and one title holding 20,000 escapes
+    tuples = ",".join(
+        f"(7656119796{i:07d},7656119797{i:07d},'friend','2011-01-20 13:09:42','2019-05-30 13:09:42',NULL)"
+        for i in range(8000)
+    )
+    title = "a\\'" * 20000
+    lines = spark.createDataFrame(
+        [("big.sql", 1, f"INSERT INTO `Friends` VALUES {tuples};"),
+         ("big.sql", 2, f"INSERT INTO `App_ID_Info` VALUES (1,'{title}','game',1.00,NULL,1,0,0);")],
+        "file string, line_no long, line string",
+    )
+    got = {(r.line_no, r.tuple_no): r.fields for r in dump.dump_tuples(lines).collect()}
+    assert len(got) == 8001
+    assert got[(2, 1)][1] == "a'" * 20000
+    assert dump.dump_rejects(lines).count() == 0
