@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import re
 
 import pytest
@@ -135,26 +136,48 @@ def test_audit_law(spark, folder):
 def _typed(raw, kind):
     if raw is None:
         return None
-    if kind == "int":
-        return int(raw) if re.fullmatch(r"[+-]?[0-9]+", raw) and -(2**63) <= int(raw) < 2**63 else None
+    if kind in ("long", "int"):
+        if not re.fullmatch(r"[+-]?[0-9]+", raw):
+            return None
+        value, bits = int(raw), 63 if kind == "long" else 31
+        return value if -(2**bits) <= value < 2**bits else None
     if kind == "ts":
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", raw):
+            return None
         try:
-            return datetime.datetime.strptime(raw, "%Y-%m-%d %H:%M:%S") if re.fullmatch(
-                r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", raw) else None
+            return datetime.datetime.strptime(raw, "%Y-%m-%d %H:%M:%S")
         except ValueError:
             return None
+    if kind == "money":
+        try:
+            value = decimal.Decimal(raw.strip())
+        except decimal.InvalidOperation:
+            return None
+        if not value.is_finite():
+            return None
+        value = value.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+        return value if abs(value) < decimal.Decimal(10) ** 10 else None
     return raw
 
 
-def test_games_table_types(spark):
-    lines_df = read_table(spark, data_dir("odd"), "dump_lines")
+KINDS = {
+    "Games": ["long", "long", "long", "long", "ts"],
+    "Groups": ["long", "long", "ts"],
+    "Friends": ["long", "long", "str", "ts", "ts", "str"],
+    "App_ID_Info": ["long", "str", "str", "money", "ts", "int", "int", "int"],
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("table", sorted(KINDS))
+def test_typed_tables(spark, folder, table):
+    lines_df = read_table(spark, data_dir(folder), "dump_lines")
     accepted, _ = brute_force(rows_of(lines_df))
-    kinds = ["int", "int", "int", "int", "ts"]
     expected = [
-        (f, n, k, *[_typed(v, kind) for v, kind in zip(fields, kinds)])
-        for f, n, k, name, fields in accepted if name == "Games"
+        (f, n, k, *[_typed(v, kind) for v, kind in zip(fields, KINDS[table])])
+        for f, n, k, name, fields in accepted if name == table
     ]
-    got = rows_of(dump.typed_table(dump.dump_tuples(lines_df), "Games"))
+    got = rows_of(dump.typed_table(dump.dump_tuples(lines_df), table))
     assert same_rows(got, expected)
 
 
