@@ -91,6 +91,34 @@ def genre_value_totals(owned_games: DataFrame, apps: DataFrame, app_genres: Data
     )
 
 
+def genre_playtime_share(owned_games: DataFrame, apps: DataFrame, app_genres: DataFrame) -> DataFrame:
+    """Per genre: play time, recent play time and catalog value, with each one's share of the
+    totals over all genres (a game with several genres counts in each).
+
+    Comparing a genre's share of play time with its share of value shows where spending and
+    engagement part ways.  Shares are null when the total is null or zero.
+    """
+    totals = genre_value_totals(owned_games, apps, app_genres)
+    sums = totals.agg(
+        F.struct(
+            F.sum("playtime").alias("playtime"),
+            F.sum("recent_playtime").alias("recent_playtime"),
+            F.sum("value").alias("value"),
+        ).alias("all")
+    ).scalar()
+
+    def share(part: str):
+        whole = sums.getField(part)
+        return F.when(whole != 0, F.try_divide(F.col(part).cast("double"), whole.cast("double")))
+
+    return totals.select(
+        "genre", "playtime", "recent_playtime", "value",
+        share("playtime").alias("playtime_share"),
+        share("recent_playtime").alias("recent_playtime_share"),
+        share("value").alias("value_share"),
+    )
+
+
 def firm_owned_value(
     owned_games: DataFrame, apps: DataFrame, app_firms: DataFrame, firm_column: str
 ) -> DataFrame:
@@ -220,3 +248,12 @@ SELECT p.genre, count(*)::BIGINT AS apps, count(p.price)::BIGINT AS priced_apps,
        max(p.price)::DECIMAL(12,2) AS max_price, avg(p.price::DOUBLE) AS mean_price
 FROM p GROUP BY p.genre
 """
+
+GENRE_PLAYTIME_SHARE_SQL = "WITH t AS (" + GENRE_VALUE_TOTALS_SQL + """),
+s AS (SELECT sum(playtime) AS p, sum(recent_playtime) AS r, sum(value) AS v FROM t)
+SELECT t.genre, t.playtime, t.recent_playtime, t.value,
+       CASE WHEN s.p <> 0 THEN t.playtime::DOUBLE / s.p::DOUBLE END AS playtime_share,
+       CASE WHEN s.r <> 0 THEN t.recent_playtime::DOUBLE / s.r::DOUBLE END AS recent_playtime_share,
+       CASE WHEN s.v <> 0 THEN t.value::DOUBLE / s.v::DOUBLE END AS value_share
+FROM t, s
+"""

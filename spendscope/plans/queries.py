@@ -125,6 +125,12 @@ def achievement_summary_by_app(spark: SparkSession, tables_dir: str) -> DataFram
     return catalog.achievement_summary_by_app(t.achievement_percentages)
 
 
+def genre_playtime_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre: play time, recent play time and value with their shares of all genres."""
+    t = Tables(spark, tables_dir)
+    return catalog.genre_playtime_share(t.owned_games, t.apps, t.app_genres)
+
+
 def genre_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact catalog price quartiles per genre."""
     t = Tables(spark, tables_dir)

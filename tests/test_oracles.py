@@ -60,6 +60,7 @@ CASES = {
     "genre_price_quartiles": (q.genre_price_quartiles, catalog.GENRE_PRICE_QUARTILES_SQL),
     "top_players_by_value": (q.top_players_by_value, valuation.TOP_PLAYERS_BY_VALUE_SQL),
     "unplayed_library_value": (q.unplayed_library_value, valuation.UNPLAYED_LIBRARY_VALUE_SQL),
+    "genre_playtime_share": (q.genre_playtime_share, catalog.GENRE_PLAYTIME_SHARE_SQL),
 }
 
 
