@@ -21,6 +21,7 @@ LAZY_QUERIES = [
     "player_profile_current", "persona_name_changes", "population_totals", "account_value_summary",
     "concentration_tails", "concentration_deciles", "approx_value_quantiles", "group_correlations",
     "account_correlations", "spend_feature_correlations", "spend_model_split", "spend_curve_whatif",
+    "top_players_by_value", "unplayed_library_value", "genre_playtime_share", "groups_players_chunked",
 ]
 
 
