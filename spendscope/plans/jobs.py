@@ -44,7 +44,7 @@ PLAYER_NET_WORTH_SUM = "summary string, NumberOfGames double, NetWorth double"
 
 def write_library_valuation(spark: SparkSession, t: Tables, out_dir: str) -> None:
     """``PlayerNetWorth`` and its summary, each as one CSV file."""
-    write_csv(valuation.library_value(t.owned_games, t.apps), f"{out_dir}/PlayerNetWorth", files=1)
+    write_csv(valuation.library_value(t.owned_games, t.apps), f"{out_dir}/PlayerNetWorth", files=1, key="steamid")
     written = read_csv(spark, f"{out_dir}/PlayerNetWorth", schemas.LIBRARY_VALUE)
     summary = stats.summary(written, ["NumberOfGames", "NetWorth"], stats.EXTENDED_STATS)
     write_csv(summary, f"{out_dir}/PlayerNetWorthSum", files=1)
@@ -61,7 +61,9 @@ def read_accounts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def write_genre_profile(spark: SparkSession, t: Tables, out_dir: str) -> None:
     """``PlayerGamesAndGenres`` as Parquet, at most 5 files."""
-    write_parquet(valuation.genre_profile(t.owned_games, t.apps, t.app_genres), f"{out_dir}/PlayerGamesAndGenres", files=5)
+    write_parquet(
+        valuation.genre_profile(t.owned_games, t.apps, t.app_genres), f"{out_dir}/PlayerGamesAndGenres", files=5, key="steamid"
+    )
 
 
 def write_group_tables(spark: SparkSession, t: Tables, out_dir: str, workers: int = 4) -> None:
@@ -72,10 +74,10 @@ def write_group_tables(spark: SparkSession, t: Tables, out_dir: str, workers: in
     """
     accounts = read_accounts(spark, out_dir)
     writes = [
-        lambda: write_csv(groups.group_statistics(accounts, t.group_members), f"{out_dir}/GroupNetWorth", files=10),
-        lambda: write_csv(groups.users_number_of_groups(accounts, t.group_members), f"{out_dir}/UsersNumberOfGroups", files=10),
-        lambda: write_parquet(groups.groups_players(accounts, t.group_members), f"{out_dir}/GroupsPlayers", files=10),
-        lambda: write_parquet(groups.players_groups(accounts, t.group_members), f"{out_dir}/PlayersGroups", files=10),
+        lambda: write_csv(groups.group_statistics(accounts, t.group_members), f"{out_dir}/GroupNetWorth", files=10, key="groupid"),
+        lambda: write_csv(groups.users_number_of_groups(accounts, t.group_members), f"{out_dir}/UsersNumberOfGroups", files=10, key="steamid"),
+        lambda: write_parquet(groups.groups_players(accounts, t.group_members), f"{out_dir}/GroupsPlayers", files=10, key="groupid"),
+        lambda: write_parquet(groups.players_groups(accounts, t.group_members), f"{out_dir}/PlayersGroups", files=10, key="steamid"),
     ]
     run_concurrently(writes, workers)
 

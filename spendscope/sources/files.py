@@ -2,8 +2,10 @@
 
 Flat tables go to CSV with a header (a format analysts open directly); tables holding
 arrays go to Parquet, since CSV cannot hold them.  Sinks replace earlier output with
-Spark's overwrite mode, and a file cap reduces the write to at most ``files`` tasks
-with ``coalesce``, which keeps the upstream stages parallel instead of repartitioning.
+Spark's overwrite mode.  A file cap is a shuffle into at most ``files`` partitions, by
+range of ``key`` when one is given (each file then holds a sorted key range that later
+scans can skip on).  A ``coalesce`` would add no shuffle, and so would cut the
+aggregation upstream down to ``files`` tasks.
 """
 
 from __future__ import annotations
@@ -12,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _capped(df: DataFrame, files: int | None) -> DataFrame:
-    return df.coalesce(files) if files else df
+def _capped(df: DataFrame, files: int | None, key: str | None) -> DataFrame:
+    if not files:
+        return df
+    if key:
+        return df.repartitionByRange(files, key).sortWithinPartitions(key)
+    return df.repartition(files)
 
 
-def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
+def write_csv(df: DataFrame, path: str, files: int | None = None, key: str | None = None) -> None:
     """Write a flat table as CSV with a header, replacing earlier output."""
-    _capped(df, files).write.mode("overwrite").option("header", True).csv(path)
+    _capped(df, files, key).write.mode("overwrite").option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -39,9 +45,9 @@ def read_legacy_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     )
 
 
-def write_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
+def write_parquet(df: DataFrame, path: str, files: int | None = None, key: str | None = None) -> None:
     """Write a table as Parquet, replacing earlier output."""
-    _capped(df, files).write.mode("overwrite").parquet(path)
+    _capped(df, files, key).write.mode("overwrite").parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, key: str, files: int, fmt: str = "parquet") -> None:
