@@ -146,36 +146,45 @@ def full_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- dump conversion ---------------------------------------------------------------------
 
 CLUSTER_KEYS = {"Games": "steamid", "Groups": "steamid", "Friends": "steamid_a", "App_ID_Info": "appid"}
+ALL_CLUSTER_KEYS = {
+    **CLUSTER_KEYS, "Player_Summaries": "steamid", "Games_Genres": "appid", "Games_Developers": "appid",
+    "Games_Publishers": "appid", "Achievement_Percentages": "appid",
+}
 
-# Files per exported table, sized by relative table volume: Friends 36, Games 5, Groups 4,
-# App_ID_Info 1.
-EXPORT_FILES = {"Friends": 36, "Games": 5, "Groups": 4, "App_ID_Info": 1}
+# Files per exported table, sized by relative table volume: Friends 36, Player_Summaries 10,
+# Games 5, Groups 4, every other table 1.
+EXPORT_FILES = {"Friends": 36, "Player_Summaries": 10, "Games": 5, "Groups": 4}
 
 
 def convert_dump(
     spark: SparkSession, lines: DataFrame, out_dir: str, files: int | dict[str, int] | None = None,
-    fmt: str = "parquet",
+    fmt: str = "parquet", tables: list[str] | None = None,
 ) -> dict[str, str]:
-    """Convert dump lines into the four typed tables plus the quarantine.
+    """Convert dump lines into typed tables plus the quarantine.
 
     Decoded tuples are written once and every typed table reads them back, so the text is
     parsed a single time.  Each typed table is clustered by its key: rows of one key in one
     file, files in key order, rows sorted by the key as a number.  ``files`` is one count for
     every table or a count per dump table name (``EXPORT_FILES`` when writing CSV);
-    ``fmt="csv"`` writes CSV with a header.  Returns the written paths by table.
+    ``fmt="csv"`` writes CSV with a header.  ``tables`` chooses the dump tables to convert
+    (by default Games, Groups, Friends and App_ID_Info; any of ``schemas.DUMP_TABLES``);
+    tuples of other tables go to the quarantine.  Returns the written paths by table.
     """
     if files is None:
         files = EXPORT_FILES if fmt == "csv" else spark.sparkContext.defaultParallelism
+    names = tables or list(schemas.CONVERTED_DUMP_TABLES)
+    counts = {name: schemas.ALL_DUMP_FIELD_COUNTS[name] for name in names}
     tuples_path = f"{out_dir}/_tuples"
-    write_parquet(dump.dump_tuples(lines), tuples_path)
+    write_parquet(dump.dump_tuples(lines, counts), tuples_path)
     tuples = spark.read.parquet(tuples_path)
     written = {"tuples": tuples_path}
-    for name, key in CLUSTER_KEYS.items():
+    for name in names:
+        key = ALL_CLUSTER_KEYS[name]
         path = f"{out_dir}/{schemas.DUMP_TABLES[name]}"
         count = files.get(name, 1) if isinstance(files, dict) else files
         write_clustered(dump.typed_table(tuples, name), path, key, count, fmt)
         written[name] = path
-    write_parquet(dump.dump_rejects(lines), f"{out_dir}/_rejects")
+    write_parquet(dump.dump_rejects(lines, counts), f"{out_dir}/_rejects")
     written["rejects"] = f"{out_dir}/_rejects"
     return written
 

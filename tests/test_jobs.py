@@ -171,3 +171,27 @@ def test_refresh_from_dump_uses_the_converted_tables(spark, out_dir):
     assert counts["PlayerNetWorth"] == expected
     back = spark.read.option("header", True).schema(schemas.LIBRARY_VALUE).csv(f"{out_dir}/derived/PlayerNetWorth")
     assert same_rows(rows_of(back), rows_of(valuation.library_value(games, apps)))
+
+
+def test_dump_conversion_of_every_crawler_table(spark, out_dir):
+    # made-up dump lines for the profile, genre and achievement tables
+    profile = ("76561190000000001,'Ann','https://example.invalid/1','a.jpg','am.jpg','af.jpg',1,3,1,"
+               "'2019-03-01 10:00:00',1,NULL,103582790000000001,'2010-01-02 03:04:05',NULL,NULL,NULL,NULL,"
+               "'DE',NULL,NULL,'2019-03-05 00:00:00'")
+    lines = spark.createDataFrame([
+        ("p.sql", 1, f"INSERT INTO `Player_Summaries` VALUES ({profile});"),
+        ("g.sql", 1, "INSERT INTO `Games_Genres` VALUES (10,'Action'),(10,'Free to Play'),(20,NULL);"),
+        ("a.sql", 1, "INSERT INTO `Achievement_Percentages` VALUES (10,'ACH_WIN_1',12.5),(10,'ACH_WIN_2',NULL);"),
+    ], "file string, line_no long, line string")
+    written = jobs.convert_dump(spark, lines, out_dir, tables=list(schemas.DUMP_TABLES))
+    people = spark.read.parquet(written["Player_Summaries"]).collect()
+    assert len(people) == 1 and people[0].steamid == 76561190000000001 and people[0].loccountrycode == "DE"
+    assert people[0].primaryclanid == 103582790000000001 and people[0].realname is None
+    genres = sorted(rows_of(spark.read.parquet(written["Games_Genres"]).select("appid", "genre")), key=str)
+    assert genres == sorted([(10, "Action"), (10, "Free to Play"), (20, None)], key=str)
+    ach = sorted(rows_of(spark.read.parquet(written["Achievement_Percentages"]).select("name", "percentage")))
+    assert ach == [("ACH_WIN_1", 12.5), ("ACH_WIN_2", None)]
+    assert spark.read.parquet(written["rejects"]).count() == 0
+    # by default only the four ownership, membership, friend and catalog tables convert
+    default = jobs.convert_dump(spark, lines, os.path.join(out_dir, "default"))
+    assert spark.read.parquet(default["rejects"]).count() == 6
