@@ -36,3 +36,13 @@ def test_convert_dump_command_reads_sql_files(spark, tmp_path, capsys):
     assert "Games" in capsys.readouterr().out
     games = spark.read.parquet(os.path.join(out, "owned_games"))
     assert same_rows(rows_of(games), rows_of(q.dump_games_to_table(spark, data_dir("odd"))))
+
+
+def test_sql_views(spark):
+    from spendscope.plans.views import register_views
+
+    names = register_views(spark, data_dir("sf0.01"), prefix="t_")
+    assert "t_accounts" in names and "t_owned_games" in names
+    top = spark.sql("SELECT steamid, NetWorth FROM t_accounts WHERE NetWorth IS NOT NULL ORDER BY NetWorth DESC, steamid LIMIT 5")
+    accounts = [(r.steamid, r.NetWorth) for r in q.account_table(spark, data_dir("sf0.01")).collect() if r.NetWorth is not None]
+    assert rows_of(top) == sorted(accounts, key=lambda r: (-r[1], r[0]))[:5]
