@@ -2,8 +2,8 @@
 
 Breaks are exact rank percentiles of the non-null values (``functions.stats``).  Each
 report is one aggregate over the ranked histogram of values: breaks, totals and every band
-come out of the same pass, whatever the number of bands, with no join, subquery or driver
-round trip.
+come out of the same pass, whatever the number of bands, with no second scan of the
+accounts, no subquery and no driver round trip.
 """
 
 from __future__ import annotations
