@@ -1,4 +1,5 @@
-"""Streaming jobs: running account totals, group sizes, daily crawl volume, dump ingest.
+"""Streaming jobs: account totals, group sizes, daily crawl volume, current libraries and
+profiles, and dump ingest.
 
 Every job takes a source folder, an output folder and a checkpoint folder, and returns the
 started ``StreamingQuery`` (or queries).  ``trigger`` defaults to ``availableNow``: process
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendscope.operators.quality import nulls_low, owned_order
 from spendscope.schemas import RAW_TABLES
 from spendscope.sources import dump
 from spendscope.streaming.upsert import read_current, upsert_writer
@@ -110,6 +112,48 @@ def read_daily_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     return pairs.groupBy("day").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("players"))
 
 
+# -- current libraries and profiles ------------------------------------------------------
+
+def start_owned_current(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+    trigger: dict | None = None, max_files: int | None = None,
+) -> StreamingQuery:
+    """The current row per (steamid, appid) as crawls arrive: latest crawl, then most play.
+
+    The state keeps one row per pair, the maximum under ``quality.owned_order``, so an older
+    or replayed crawl never replaces a newer row, whatever order files arrive in.
+    """
+    owned = _source(spark, "owned_games", source_dir, max_files)
+    columns = [f.name for f in RAW_TABLES["owned_games"].fields]
+    latest = owned.groupBy("steamid", "appid").agg(
+        F.max_by(F.struct(*columns), owned_order()).alias("r")
+    ).select(*[F.col(f"r.{c}").alias(c) for c in columns])
+    return _start(latest, "owned_current", checkpoint, upsert_writer(out_dir, ["steamid", "appid"]), trigger)
+
+
+def read_owned_current(spark: SparkSession, out_dir: str) -> DataFrame:
+    columns = [f.name for f in RAW_TABLES["owned_games"].fields]
+    return read_current(spark, out_dir, ["steamid", "appid"]).select(*columns)
+
+
+def start_profile_current(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+    trigger: dict | None = None, max_files: int | None = None,
+) -> StreamingQuery:
+    """The latest profile snapshot per player as snapshots arrive."""
+    profiles = _source(spark, "player_summaries", source_dir, max_files)
+    columns = [f.name for f in RAW_TABLES["player_summaries"].fields]
+    latest = profiles.groupBy("steamid").agg(
+        F.max_by(F.struct(*columns), F.struct(nulls_low("dateretrieved"))).alias("r")
+    ).select(*[F.col(f"r.{c}").alias(c) for c in columns])
+    return _start(latest, "profile_current", checkpoint, upsert_writer(out_dir, ["steamid"]), trigger)
+
+
+def read_profile_current(spark: SparkSession, out_dir: str) -> DataFrame:
+    columns = [f.name for f in RAW_TABLES["player_summaries"].fields]
+    return read_current(spark, out_dir, ["steamid"]).select(*columns)
+
+
 # -- dump ingest -------------------------------------------------------------------------
 
 def start_dump_ingest(

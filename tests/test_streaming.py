@@ -113,3 +113,33 @@ def test_upsert_log_compacts_to_latest_rows(spark, tmp_path):
     assert sorted(rows_of(read_current(spark, path, ["k"]))) == [(1, 11), (2, 20)]
     compact(spark, path, ["k"], target)
     assert sorted(rows_of(spark.read.parquet(target))) == [(1, 11), (2, 20)]
+
+
+def test_owned_current_never_lets_an_older_crawl_win(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # made-up crawls of one library: the newer crawl arrives first, the older one later
+    land(src, "new.parquet", "owned_games", [(1, 10, None, 90, day(9)), (1, 20, 5, 5, day(9))])
+    run(S.start_owned_current(spark, src, out, ckpt))
+    land(src, "old.parquet", "owned_games", [(1, 10, None, 50, day(2)), (1, 30, None, 1, day(2)), (1, 20, 7, 7, day(9))])
+    run(S.start_owned_current(spark, src, out, ckpt))
+    run(S.start_owned_current(spark, src, out, ckpt))
+    got = sorted(rows_of(S.read_owned_current(spark, out)))
+    assert got == [(1, 10, None, 90, day(9)), (1, 20, 7, 7, day(9)), (1, 30, None, 1, day(2))]
+
+
+def test_profile_current_keeps_the_latest_snapshot(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    width = len(RAW_TABLES["player_summaries"].fields)
+
+    def snapshot(steamid, name, when):
+        # made-up profile: id, display name and crawl time; every other column empty
+        row = [None] * width
+        row[0], row[1], row[-1] = steamid, name, when
+        return tuple(row)
+
+    land(src, "a.parquet", "player_summaries", [snapshot(1, "late", day(9)), snapshot(2, "only", day(3))])
+    run(S.start_profile_current(spark, src, out, ckpt))
+    land(src, "b.parquet", "player_summaries", [snapshot(1, "early", day(1))])
+    run(S.start_profile_current(spark, src, out, ckpt))
+    got = {r.steamid: r.personaname for r in S.read_profile_current(spark, out).collect()}
+    assert got == {1: "late", 2: "only"}
