@@ -24,7 +24,7 @@ engine into deep backtracking.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,20 +46,28 @@ ESCAPES = {
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``.sql`` dump files as ``(file, line_no, line)`` rows.
+    """Read ``.sql`` dump files as ``(file, line_no, line)`` rows, splitting large files.
 
-    Line numbers need each file's lines in order, so every file is read whole
-    (``wholetext``) and split into numbered lines; a file must therefore fit in one task,
-    which holds for dumps written in chunks (one chunk per file).  ``file`` is the base name.
+    Files are read as text in splits, in parallel.  A line's number is its position inside
+    its split (a window per split, bounded by the split size) plus the lines of the file's
+    earlier splits (a window over the file's splits, a handful per file).  The split start
+    comes from the file scan's ``_metadata`` column, and rows keep their read order inside a
+    split.  ``file`` is the base name.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file"), "value"
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
     )
-    # a trailing newline ends the last line rather than starting an empty one
-    text = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = files.select("file", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    return lines.select(
-        "file", (F.col("pos") + 1).cast("long").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")
+    in_block = Window.partitionBy("path", "block").orderBy("pos")
+    numbered = raw.withColumn("k", F.row_number().over(in_block))
+    block_sizes = numbered.groupBy("path", "block").agg(F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = block_sizes.select("path", "block", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return numbered.join(offsets, ["path", "block"]).select(
+        "file", (F.col("before") + F.col("k")).cast("long").alias("line_no"), "line"
     )
 
 

@@ -249,3 +249,19 @@ def test_very_long_lines_parse_without_exhausting_the_regex_engine(spark):
     assert len(got) == 8001
     assert got[(2, 1)][1] == "a'" * 20000
     assert dump.dump_rejects(lines).count() == 0
+
+
+def test_large_dump_files_are_read_in_numbered_splits(spark, tmp_path):
+    # made-up dump text: two files of 2,000 lines each, read in splits of about 4 KB
+    texts = {}
+    for name in ("a.sql", "b.sql"):
+        texts[name] = [f"INSERT INTO `Groups` VALUES ({i},{i * 7},NULL);" if i % 3 else f"-- line {i} {'x' * (i % 40)}" for i in range(1, 2001)]
+        (tmp_path / name).write_text("\n".join(texts[name]) + "\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = rows_of(dump.read_dump_files(spark, str(tmp_path)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = [(name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines)]
+    assert sorted(got) == sorted(expected)
