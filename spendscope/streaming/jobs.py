@@ -56,6 +56,7 @@ def start_account_totals(
 
 
 def read_account_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current per-player totals written by ``start_account_totals``."""
     return read_current(spark, out_dir, ["steamid"]).select(
         "steamid", "NumberOfGamesOwned", "NetWorth", "TotalPlayTime"
     )
@@ -81,6 +82,7 @@ def start_group_sizes(
 
 
 def read_group_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per group: membership rows, distinct members and latest crawl time, from the pair state."""
     pairs = read_current(spark, out_dir, ["groupid", "steamid"])
     return pairs.groupBy("groupid").agg(
         F.sum("rows").alias("member_rows"),
@@ -108,6 +110,7 @@ def start_daily_volume(
 
 
 def read_daily_volume(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per crawl day: ownership rows and distinct players, from the (day, player) state."""
     pairs = read_current(spark, out_dir, ["day", "steamid"])
     return pairs.groupBy("day").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("players"))
 
@@ -132,6 +135,7 @@ def start_owned_current(
 
 
 def read_owned_current(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current library rows written by ``start_owned_current``."""
     columns = [f.name for f in RAW_TABLES["owned_games"].fields]
     return read_current(spark, out_dir, ["steamid", "appid"]).select(*columns)
 
@@ -150,6 +154,7 @@ def start_profile_current(
 
 
 def read_profile_current(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current profiles written by ``start_profile_current``."""
     columns = [f.name for f in RAW_TABLES["player_summaries"].fields]
     return read_current(spark, out_dir, ["steamid"]).select(*columns)
 
