@@ -36,6 +36,7 @@ def query_names() -> list[str]:
 
 
 def parser() -> argparse.ArgumentParser:
+    """The argument parser with one sub-command per job."""
     p = argparse.ArgumentParser(prog="spendscope", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
 
@@ -63,6 +64,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command; a session can be passed in, otherwise one is created."""
     args = parser().parse_args(argv)
     spark = spark or build_session("spendscope")
     if args.command == "query":

@@ -17,4 +17,5 @@ def split_bucket(key: Column, seed: int = 42, buckets: int = 100) -> Column:
 
 
 def is_train(key: Column, seed: int = 42, train_percent: int = 70) -> Column:
+    """Whether the key falls in the training part (bucket below ``train_percent``)."""
     return split_bucket(key, seed) < train_percent

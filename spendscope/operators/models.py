@@ -93,6 +93,7 @@ def save_spend_model(model: LinearRegressionModel, path: str) -> None:
 
 
 def load_spend_model(path: str) -> LinearRegressionModel:
+    """A spend model kept by ``save_spend_model``."""
     return LinearRegressionModel.load(path)
 
 
@@ -143,6 +144,7 @@ def spend_curve(user_groups: DataFrame) -> DataFrame:
 
 
 def spend_curve_terms(user_groups: DataFrame) -> DataFrame:
+    """The one-feature curve as (term, estimate) rows: intercept and NumberOfGroups slope."""
     curve = spend_curve(user_groups)
     return curve.select(F.inline(F.array(
         F.struct(F.lit("intercept").alias("term"), F.col("intercept").alias("estimate")),

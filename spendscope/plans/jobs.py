@@ -56,6 +56,7 @@ def write_account_table(spark: SparkSession, t: Tables, out_dir: str) -> None:
 
 
 def read_accounts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The written ``PlayerAccountData`` table, read with its declared schema."""
     return read_csv(spark, f"{out_dir}/PlayerAccountData", schemas.ACCOUNT)
 
 

@@ -185,6 +185,7 @@ def dump_time(f: Column) -> Column:
 
 
 def typed_value(f: Column, dtype: T.DataType) -> Column:
+    """A decoded field text as the declared column type, null where the text does not fit."""
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         return whole_number(f, dtype)
     if isinstance(dtype, T.TimestampNTZType):
