@@ -7,6 +7,8 @@ import decimal
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spendscope.schemas import DUMP_FIELD_COUNTS
@@ -265,3 +267,37 @@ def test_large_dump_files_are_read_in_numbered_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     expected = [(name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines)]
     assert sorted(got) == sorted(expected)
+
+
+def render_field(value) -> str:
+    """SQL literal of a value as a dump writes it: NULL bare, text quoted and escaped."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, int):
+        return str(value)
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\t", "\\t")
+    return f"'{escaped}'"
+
+
+PIECES = list("ab ,'()\\\n\t;`") + ["),(", "VALUES (", "NULL", "é", "🎮", "''"]
+TEXT = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
+ROW = st.tuples(st.integers(-10**18, 10**18), st.one_of(st.none(), TEXT), st.one_of(st.none(), TEXT))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(ROW, min_size=1, max_size=6), min_size=1, max_size=4))
+def test_rows_to_dump_to_rows_is_the_identity(spark, statements):
+    # made-up rows rendered as INSERT lines of a three-column table
+    lines = [
+        ("p.sql", i + 1, "INSERT INTO `T` VALUES " + ",".join("(" + ",".join(render_field(v) for v in row) + ")" for row in rows) + ";")
+        for i, rows in enumerate(statements)
+    ]
+    df = spark.createDataFrame(lines, "file string, line_no long, line string")
+    got = {(r.line_no, r.tuple_no): r.fields for r in dump.dump_tuples(df, {"T": 3}).collect()}
+    expected = {
+        (i + 1, k + 1): [str(row[0]), row[1], row[2]]
+        for i, rows in enumerate(statements)
+        for k, row in enumerate(rows)
+    }
+    assert got == expected
+    assert dump.dump_rejects(df, {"T": 3}).count() == 0
