@@ -142,3 +142,13 @@ def test_correlation_null_rules(spark):
     assert dropped[0].n == 3 and dropped[0].correlation == pytest.approx(0.993399, abs=1e-6)
     curve = models.spend_curve(df.selectExpr("x AS NumberOfGroups", "y AS NetWorth")).first()
     assert curve.slope == pytest.approx(2.5) and curve.intercept == pytest.approx(-2 / 3)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_disjoint_deciles_add_up_to_the_totals(spark, folder):
+    accounts = q.account_table(spark, data_dir(folder))
+    values = [r.NetWorth for r in accounts.select("NetWorth").collect() if r.NetWorth is not None]
+    bands = q.concentration_deciles(spark, data_dir(folder)).collect()
+    assert sum(b.NumberOfUsers for b in bands) == len(values)
+    assert sum((b.TotalNetWorth or 0) for b in bands) == sum(values)
+    assert sum(b.PercentOfNetWorth or 0 for b in bands) == pytest.approx(1.0)
