@@ -57,3 +57,20 @@ def test_scans_are_pruned_and_filtered(spark, capsys):
     assert "EqualTo(steamid,76561197960265728)" in plan
     assert "ReadSchema: struct<steamid:bigint,appid:bigint,playtime_forever:bigint>" in plan
     assert "ReadSchema: struct<appid:bigint,price:decimal(12,2)>" in plan
+
+
+def test_account_join_reuses_the_aggregates_partitioning(spark, capsys):
+    # without broadcasts, as for player-sized tables at scale
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    previous = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        q.account_table(spark, data_dir("sf0.001")).explain()
+        plan = capsys.readouterr().out
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    # one exchange per steamid aggregate; the join between them adds none
+    assert plan.count("Exchange hashpartitioning(steamid") == 2
