@@ -65,10 +65,11 @@ def approx_distinct_owners_per_app(owned_games: DataFrame, relative_sd: float =
 
 
 def genre_value_totals(owned_games: DataFrame, apps: DataFrame, app_genres: DataFrame) -> DataFrame:
-    """Per genre: owned copies, owners, catalog value, total and recent play time.
+    """Per genre of some app: owned copies, owners, catalog value, total and recent play time.
 
     Rows are first summed per (genre, player), so the owners count is one more partial
-    aggregation instead of a distinct aggregate over raw rows.
+    aggregation instead of a distinct aggregate over raw rows.  A genre whose apps nobody
+    owns keeps a row with zero copies and null sums.
     """
     pairs = app_genres.where(F.col("genre").isNotNull()).select("appid", "genre").distinct()
     per_player = (
@@ -82,13 +83,20 @@ def genre_value_totals(owned_games: DataFrame, apps: DataFrame, app_genres: Data
             F.sum("playtime_2weeks").alias("recent_playtime"),
         )
     )
-    return per_player.groupBy("genre").agg(
+    owned = per_player.groupBy("genre").agg(
         F.sum("rows").alias("owned_rows"),
         F.count(F.lit(1)).alias("owners"),
         F.sum("value").cast("decimal(22,2)").alias("value"),
         F.sum("playtime").alias("playtime"),
         F.sum("recent_playtime").alias("recent_playtime"),
     )
+    genres = pairs.select("genre").distinct()
+    return genres.join(owned, "genre", "left").select(
+        "genre",
+        F.coalesce("owned_rows", F.lit(0)).cast("long").alias("owned_rows"),
+        F.coalesce("owners", F.lit(0)).cast("long").alias("owners"),
+        "value", "playtime", "recent_playtime",
+    )
 
 
 def genre_playtime_share(owned_games: DataFrame, apps: DataFrame, app_genres: DataFrame) -> DataFrame:
@@ -206,12 +214,15 @@ FROM r LEFT JOIN apps a ON a.appid = r.appid WHERE r.rank <= 30
 """
 
 GENRE_VALUE_TOTALS_SQL = """
-WITH g AS (SELECT DISTINCT appid, genre FROM app_genres WHERE genre IS NOT NULL)
-SELECT g.genre, count(*)::BIGINT AS owned_rows, count(DISTINCT o.steamid)::BIGINT AS owners,
-       sum(a.price)::DECIMAL(22,2) AS value, sum(o.playtime_forever)::BIGINT AS playtime,
-       sum(o.playtime_2weeks)::BIGINT AS recent_playtime
-FROM owned_games o JOIN apps a ON o.appid = a.appid JOIN g ON g.appid = o.appid
-GROUP BY g.genre
+WITH g AS (SELECT DISTINCT appid, genre FROM app_genres WHERE genre IS NOT NULL),
+o AS (SELECT g.genre, count(*)::BIGINT AS owned_rows, count(DISTINCT o.steamid)::BIGINT AS owners,
+             sum(a.price)::DECIMAL(22,2) AS value, sum(o.playtime_forever)::BIGINT AS playtime,
+             sum(o.playtime_2weeks)::BIGINT AS recent_playtime
+      FROM owned_games o JOIN apps a ON o.appid = a.appid JOIN g ON g.appid = o.appid
+      GROUP BY g.genre)
+SELECT n.genre, coalesce(o.owned_rows, 0)::BIGINT AS owned_rows, coalesce(o.owners, 0)::BIGINT AS owners,
+       o.value, o.playtime, o.recent_playtime
+FROM (SELECT DISTINCT genre FROM g) n LEFT JOIN o ON o.genre = n.genre
 """
 
 _FIRM_OWNED_VALUE_SQL = """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -195,3 +196,14 @@ def test_dump_conversion_of_every_crawler_table(spark, out_dir):
     # by default only the four ownership, membership, friend and catalog tables convert
     default = jobs.convert_dump(spark, lines, os.path.join(out_dir, "default"))
     assert spark.read.parquet(default["rejects"]).count() == 6
+
+
+def test_genres_without_owned_copies_keep_a_row(spark):
+    from spendscope.operators import catalog
+
+    # made-up catalog: genre Racing belongs only to app 30, which nobody owns
+    apps = spark.createDataFrame([(10, Decimal("5.00")), (30, Decimal("9.00"))], "appid long, price decimal(12,2)")
+    genres = spark.createDataFrame([(10, "Action"), (30, "Racing"), (30, None)], "appid long, genre string")
+    owned = spark.createDataFrame([(1, 10, 3, None)], "steamid long, appid long, playtime_forever long, playtime_2weeks long")
+    got = {r.genre: tuple(r)[1:] for r in catalog.genre_value_totals(owned, apps, genres).collect()}
+    assert got == {"Action": (1, 1, Decimal("5.00"), 3, None), "Racing": (0, 0, None, None, None)}
