@@ -64,6 +64,16 @@ def spend_model_split(user_groups: DataFrame, seed: int = 42, train_percent: int
     )
 
 
+def random_train_test(user_groups: DataFrame, seed: int = 42, train_fraction: float = 0.7) -> tuple[DataFrame, DataFrame]:
+    """Spark's seeded ``randomSplit`` into training and test parts.
+
+    Reproducible only for the same partitioning and row order; ``spend_model_split`` gives an
+    assignment that depends on the player id alone.
+    """
+    train, test = user_groups.randomSplit([train_fraction, 1 - train_fraction], seed)
+    return train, test
+
+
 def _model_frame(user_groups: DataFrame, seed: int, train_percent: int) -> DataFrame:
     complete = complete_rows(user_groups, [SPEND_LABEL, *SPEND_FEATURES])
     return complete.select(

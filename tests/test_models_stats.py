@@ -152,3 +152,11 @@ def test_disjoint_deciles_add_up_to_the_totals(spark, folder):
     assert sum(b.NumberOfUsers for b in bands) == len(values)
     assert sum((b.TotalNetWorth or 0) for b in bands) == sum(values)
     assert sum(b.PercentOfNetWorth or 0 for b in bands) == pytest.approx(1.0)
+
+
+def test_random_split_is_a_partition_of_the_rows(spark):
+    ug = q.users_number_of_groups(spark, data_dir("sf0.01"))
+    train, test = models.random_train_test(ug, seed=7)
+    a, b = {r.steamid for r in train.collect()}, {r.steamid for r in test.collect()}
+    assert not (a & b) and len(a) + len(b) == ug.count()
+    assert 0.6 < len(a) / (len(a) + len(b)) < 0.8
