@@ -105,7 +105,7 @@ def statement_lines(lines: DataFrame) -> DataFrame:
 
 
 def all_tuples(lines: DataFrame, field_counts: dict[str, int] = DUMP_FIELD_COUNTS) -> DataFrame:
-    """Every tuple of every terminated statement line, with raw fields and its verdict."""
+    """Every tuple of every terminated statement line, with its raw fields and whether it is accepted."""
     statements = statement_lines(lines).where(F.col("terminated"))
     tuples = statements.select(
         "file", "line_no", "table_name",
