@@ -108,12 +108,14 @@ def group_leaderboards(group_stats: DataFrame, limit: int = 30) -> DataFrame:
     """Top groups by member count, average member value and total value.
 
     Each board is a top-k (``TakeOrderedAndProject``), so no global sort of all groups.
+    Every board carries all three metrics, so the three read one identical aggregate and
+    Spark computes the group statistics once and reuses them.
     """
+    base = group_stats.select("groupid", *[F.col(m).cast("double").alias(m) for m in LEADERBOARD_METRICS])
     boards = []
     for metric in LEADERBOARD_METRICS:
-        values = group_stats.select("groupid", F.col(metric).cast("double").alias("value"))
-        ranked = ranked_top(values, [*descending(F.col("value")), F.col("groupid")], limit)
-        boards.append(ranked.select(F.lit(metric).alias("metric"), "rank", "groupid", "value"))
+        ranked = ranked_top(base, [*descending(F.col(metric)), F.col("groupid")], limit)
+        boards.append(ranked.select(F.lit(metric).alias("metric"), "rank", "groupid", F.col(metric).alias("value")))
     out = boards[0]
     for board in boards[1:]:
         out = out.unionByName(board)
