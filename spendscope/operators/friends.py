@@ -4,13 +4,8 @@ A *friendship* is an unordered pair of distinct players listed with relationship
 ``friend`` from at least one side; both directions, repeats and one-sided listings give one
 friendship.  It is stored once as ``(a, b)`` with ``a < b``.
 
-Connected components use the alternating large-star / small-star algorithm (Kiveris et
-al., "Connected Components in MapReduce and Beyond", SoCC 2014), which converges in a
-logarithmic number of rounds.  Each round is two joins and two aggregations keyed by node;
-the players known to many are handled by the partial aggregation of ``min`` and by adaptive
-skew-join splitting, not by collecting neighbour lists.  Every round is written as a table
-in the session's shared working folder (``spark.checkpoint.dir``) and read back, so a lost
-executor recomputes one round, not the whole history.
+A few players are friends of very many.  Joins keyed by player read their second side from a
+written table, so that adaptive execution can split such a player's partition.
 """
 
 from __future__ import annotations
@@ -18,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.session import fresh_dir
+from spendscope.operators.graph import both_directions, component_stars
+from spendscope.session import materialise
 
 
 def friendships(friends: DataFrame) -> DataFrame:
@@ -32,9 +28,7 @@ def friendships(friends: DataFrame) -> DataFrame:
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("a").alias("steamid"), F.col("b").alias("friend")).unionByName(
-        edges.select(F.col("b").alias("steamid"), F.col("a").alias("friend"))
-    )
+    return both_directions(edges).toDF("steamid", "friend")
 
 
 def friend_counts(friends: DataFrame) -> DataFrame:
@@ -59,87 +53,25 @@ def one_sided_friendships(friends: DataFrame) -> DataFrame:
 def friend_value_mean(friends: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per player: friends with an account row and the mean library value of those friends."""
     pairs = _both_directions(friendships(friends))
-    valued = pairs.join(
-        accounts.select(F.col("steamid").alias("friend"), "NetWorth"), "friend"
-    )
+    worth = materialise(accounts.select(F.col("steamid").alias("friend"), "NetWorth"), "friend-worth")
+    valued = pairs.join(worth, "friend")
     return valued.groupBy("steamid").agg(
         F.count(F.lit(1)).alias("friends_with_account"),
         F.try_divide(F.sum("NetWorth").cast("double"), F.count("NetWorth")).alias("mean_friend_networth"),
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
-    both = _both_directions(edges).select(F.col("steamid").alias("u"), F.col("friend").alias("v"))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select(
-        "u", F.least("u", "m").alias("m")
-    )
-    # duplicates are left for small-star, whose minimum ignores them and which deduplicates
-    return (
-        both.where(F.col("v") > F.col("u"))
-        .join(smallest, "u")
-        .select(F.col("v").alias("a"), F.col("m").alias("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .where(F.col("a") != F.col("b"))
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them."""
-    down = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))  # v < u
-    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(smallest, "u").select(
-        F.col("v").alias("a"), F.col("m").alias("b")
-    ).unionByName(smallest.select(F.col("u").alias("a"), F.col("m").alias("b")))
-    return (
-        linked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every component is a star around its smallest id.
-
-    Edges are stored with ``a < b``; the forest is made of such stars exactly when no node is
-    both a centre (``a``) and a leaf (``b``) and no leaf has two centres.  One aggregation
-    keyed by node, no join.
-    """
-    roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("centre"), F.lit(0).alias("leaf")).unionByName(
-        edges.select(F.col("b").alias("node"), F.lit(0).alias("centre"), F.lit(1).alias("leaf"))
-    )
-    bad = roles.groupBy("node").agg(F.max("centre").alias("c"), F.sum("leaf").alias("l")).where(
-        ((F.col("c") > 0) & (F.col("l") > 0)) | (F.col("l") > 1)
-    )
-    return bad.limit(1).count() == 0
-
-
-def friend_components(friends: DataFrame, max_rounds: int = 100) -> DataFrame:
+def friend_components(friends: DataFrame) -> DataFrame:
     """Per player in some friendship: the smallest id of its community and the community size.
 
-    Rounds of large-star then small-star repeat until the edges form stars around each
-    component's smallest id; every edge then joins a member to its label.  Each round's
-    edges are written as a table under the session's shared working folder and read back,
-    which computes the round once and cuts the lineage there.
+    The sizes are written as a table before they are joined to the members, so that the
+    largest community's partition can be split.
     """
-    spark = friends.sparkSession
-    folder = fresh_dir(spark, "friend-components")
-
-    def materialise(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    edges = materialise(friendships(friends), "round-0")
-    for round_no in range(1, max_rounds + 1):
-        if _is_star_forest(edges):
-            break
-        edges = materialise(_small_star(_large_star(edges)), f"round-{round_no}")
-    else:
-        raise RuntimeError(f"friend components did not converge in {max_rounds} rounds")
-    labels = edges.select(F.col("b").alias("steamid"), F.col("a").alias("component")).unionByName(
-        edges.select(F.col("a").alias("steamid"), F.col("a").alias("component")).distinct()
+    stars = component_stars(friendships(friends))
+    labels = stars.select(F.col("member").alias("steamid"), "component").unionByName(
+        stars.select(F.col("component").alias("steamid"), "component").distinct()
     )
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = materialise(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "community-sizes")
     return labels.join(sizes, "component").select("steamid", "component", "size")
 
 

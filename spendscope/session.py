@@ -16,7 +16,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators rely on.  Shuffle partitions are left to the caller: size them so
 # one partition fits an executor's memory at the target scale (AQE coalesces small ones).
@@ -77,6 +77,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame as a new table in the shared working folder and read it back.
+
+    This computes it once however often it is used, and cuts its lineage at files that
+    outlive any executor.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local folders can be listed with ``os``."""
     if path.startswith("file:"):
