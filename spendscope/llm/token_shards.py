@@ -49,7 +49,7 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, ranks = [], []
         for bit in reversed(range(8 * ids.dtype.itemsize)):
-            ones = (ids >> bit & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << bit)) != 0
             plane = np.packbits(ones)
             steps = np.arange(0, len(plane), RANK_BITS // 8)
             blocks = np.add.reduceat(np.bitwise_count(plane), steps, dtype="<u4") if len(plane) else steps

@@ -1,15 +1,16 @@
 """Fast, exact token ids from a byte-level BPE tokenizer file.
 
-Such tokenizers cut a text into pre-tokens before they merge anything, and a single space
-between two other characters always starts a new pre-token.  So the words between such
-spaces can be encoded on their own, each with the space before it.  Natural text repeats its
-words: each worker encodes a word once and then looks it up.
+Such tokenizers cut a text into pre-tokens before they merge anything, and a single space or
+line feed between two other characters always starts a new pre-token, as does a full stop or
+comma after a letter.  So words can be encoded on their own, each with the character before
+it.  Natural text repeats its words: each worker encodes a word once and then looks it up.
 """
 
 from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -41,42 +42,54 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.stops = {x: self._ids(x).tobytes() for x in ".,"}
         self.cache: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
-    def _learn(self, new: list[str]) -> None:
-        """Remember the ids of words with a space before them; None for words that touch white space."""
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of words, each with the space or line feed before it.
+
+        A word has no leading space but keeps a line feed.  What touches more white space is
+        remembered as None.
+        """
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
+        stops = {word for word in new if word[-1:] in self.stops and word[-2:-1].isalpha()}
         whole = []
-        for word in new:
-            if word and not word[0].isspace() and not word[-1].isspace():
+        for word in (new - stops) | {word[:-1] for word in stops}.difference(self.cache):
+            start = word[1:2] if word[:1] == "\n" else word[:1]
+            if start and not start.isspace() and not word[-1].isspace():
                 whole.append(word)
             else:
                 self.cache[word] = None
-        for start in range(0, len(whole), _CHUNK):
-            chunk = [" " + x for x in whole[start:start + _CHUNK]]
+        for at in range(0, len(whole), _CHUNK):
+            words = whole[at:at + _CHUNK]
+            chunk = [x if x[0] == "\n" else " " + x for x in words]
             ids = self._ids("".join(chunk))
             ends = np.cumsum([len(x.encode()) for x in chunk])
             cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
-            data, width, at = ids.tobytes(), self.dtype.itemsize, 0
-            for word, cut in zip(whole[start:start + _CHUNK], (cuts * width).tolist()):
-                self.cache[word] = data[at:cut]
-                at = cut
+            data, width, start = ids.tobytes(), self.dtype.itemsize, 0
+            for word, cut in zip(words, (cuts * width).tolist()):
+                self.cache[word] = data[start:cut]
+                start = cut
+        for word in stops:
+            stem = self.cache[word[:-1]]
+            self.cache[word] = None if stem is None else stem + self.stops[word[-1]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
-        split = [x.split(" ") if x else [] for x in texts]
-        self._learn(list({x for words in split for x in words[1:]}.difference(self.cache)))
+        split = [x.replace("\n", " \n").split(" ") if x else [""] for x in texts]
+        firsts = [words.pop(0) for words in split]
+        self._learn(set(chain.from_iterable(split)).difference(self.cache))
         out = []
-        for text, words in zip(texts, split):
-            found = list(map(self.cache.get, words[1:]))
-            if None in found or words and (not words[0] or words[0][-1].isspace()):
+        for text, first, words in zip(texts, firsts, split):
+            found = list(map(self.cache.get, words))
+            if None in found or text and (not first or first[-1].isspace()):
                 out.append(self._ids(text).tobytes())  # runs of white space belong together
             else:
-                out.append(b"".join([self._ids(words[0]).tobytes(), *found]) if words else b"")
+                out.append(b"".join([self._ids(first).tobytes(), *found]))
         return out
 
     def lengths(self, texts: list[str | None]) -> list[int]:
