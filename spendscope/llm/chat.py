@@ -33,7 +33,7 @@ SEGMENT_SCHEMA = """
     attachments array<struct<number:int, type:string, ref:string, n_tokens:long>>, attachment_tokens long
 """
 
-_MARK = re.compile(r"\\|(?<=<)\||\|(?=>)")
+_MARK = re.compile(r"\\|(?<=<)\||(?<=\|)>")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(r"<\|turn (.*?)\|>(.*?)<\|end\|>\n", re.DOTALL)
 

@@ -5,7 +5,8 @@ Dice coefficient of their sets of word pairs.  Two sets can only be alike if the
 so a template is skipped unless its size lies within the bounds that the threshold sets.
 
 Stretches are found by their words: successive lines in which at least half of the word pairs
-occur in some template.  A line is also compared on its own, for notices next to each other.
+occur in some template.  Copyright lines and lines of one word don't end a stretch.  A line is
+also compared on its own, for notices next to each other.
 """
 
 from __future__ import annotations
@@ -135,7 +136,7 @@ class Templates:
             pairs = word_pairs(line) if line is not None else []
             if pairs and 2 * sum(map(self.known.__contains__, pairs)) >= len(pairs):
                 stretch.append((number, line))
-            elif stretch and (line is None or _WORD.search(line) and not line.lower().lstrip().startswith("copyright")):
+            elif stretch and (line is None or pairs and not line.lower().lstrip().startswith("copyright")):
                 found += self._of_stretch(stretch)
                 stretch = []
         return found
