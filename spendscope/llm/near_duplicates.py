@@ -107,12 +107,13 @@ def _confirmed(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.Dat
 
 
 def _compare_blocks(group: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Similar pairs from different components within one block, or between two.
+    """Components that similar pairs within one block, or between two, join together.
 
-    Intersections of all sets at once are a matrix product over columns of shingles.
+    Intersections of all sets at once are a matrix product over columns of shingles.  Each
+    component is returned with the smallest one it is joined to, not with every partner.
     """
     group = group.drop_duplicates("doc_id")
-    ids, component = group["doc_id"].to_numpy(), group["component"].to_numpy()
+    component = group["component"].to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
     sizes = np.array([len(x) for x in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -128,8 +129,11 @@ def _compare_blocks(group: pd.DataFrame, percent: int) -> pd.DataFrame:
         held[owner[part], column[part] - start] = 1
         common += held @ held.T
     found = _similar(common.astype(np.int64), sizes[:, None], sizes[None, :], percent)
-    a, b = np.nonzero(np.triu(found & (component[:, None] != component[None, :])))
-    return pd.DataFrame({"a": ids[a], "b": ids[b]})
+    joined = found | (component[:, None] == component[None, :])
+    lowest = component
+    while not np.array_equal(lowest, lower := np.where(joined, lowest, 2**63 - 1).min(axis=1)):
+        lowest = lower
+    return pd.DataFrame({"a": lowest, "b": component})[lowest != component].drop_duplicates()
 
 
 def _labels(ids: DataFrame, stars: DataFrame) -> DataFrame:
