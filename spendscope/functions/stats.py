@@ -49,10 +49,10 @@ def order_bucket(x: Column, low: Column, high: Column, per_octave: int = 64) ->
     of ``per_octave`` buckets per doubling.  The grid stays fine where a heavy tail thins out,
     and values packed into a narrow range (ids, timestamps) still spread: no bucket holds
     more than about 1/``per_octave`` of a uniform range.  Non-decreasing in ``x``, at most
-    ``51 * per_octave`` buckets per column.
+    ``51 * per_octave`` buckets per column.  Nulls have no bucket.
     """
     span = (high.cast("double") - low.cast("double"))
-    position = F.when(span > 0, (x.cast("double") - low.cast("double")) / span).otherwise(F.lit(0.0))
+    position = F.when(span > 0, (x.cast("double") - low.cast("double")) / span).when(x.isNotNull(), F.lit(0.0))
     return F.floor(F.log2(F.lit(1.0) + position * F.lit(float(2 ** 50))) * per_octave).cast("int")
 
 

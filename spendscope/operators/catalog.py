@@ -135,7 +135,7 @@ def firm_owned_value(
     Names are trimmed of surrounding white space; case is kept.  Firms whose apps nobody
     owns still get a row with zero copies.
     """
-    pairs = app_firms.select("appid", F.trim(F.col(firm_column)).alias(firm_column)).distinct()
+    pairs = app_firms.select("appid", F.btrim(firm_column, F.lit(" \t\n\r\x0b\x0c")).alias(firm_column)).distinct()
     apps_per_firm = pairs.groupBy(firm_column).agg(F.count(F.lit(1)).alias("apps"))
     per_player = (
         counted_rows(owned_games, apps)

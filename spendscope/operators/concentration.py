@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.stats import rank_of, ranked_values, value_at
@@ -92,6 +92,59 @@ def concentration_tails(accounts: DataFrame, value: str = "NetWorth") -> DataFra
     return agg.select(F.inline(F.array(*rows)))
 
 
+def group_value_concentration(statistics: DataFrame, top_percents: tuple[int, ...] = (1, 10)) -> DataFrame:
+    """Share of all groups' value held by the groups strictly above each top percentile.
+
+    A player in several groups counts in each.  Groups without a value count as groups only.
+    """
+    ranked = ranked_values(statistics, ["NetWorthOfGroup"])
+    figures = []
+    for percent in top_percents:
+        rank = rank_of(Decimal(100 - percent) / 100, F.col("m"))
+        count, total = _band(F.col("cum") - F.col("n") >= rank)
+        figures.append(F.struct(
+            F.lit(percent).alias("top_percent"), F.min(F.when(F.col("cum") >= rank, F.col("v"))).cast("decimal(32,2)").alias("break_value"),
+            F.coalesce(count, F.lit(0)).alias("groups"), total.cast("decimal(38,2)").alias("TotalNetWorth"),
+        ))
+    everything = ranked.agg(
+        F.array(*figures).alias("tops"), F.sum("n").alias("n"), F.sum(F.col("v") * F.col("n")).alias("t")
+    )
+    return everything.select("n", "t", F.inline("tops")).select(
+        "top_percent", "break_value", F.col("groups").cast("long").alias("NumberOfGroups"), "TotalNetWorth",
+        F.try_divide(F.col("groups").cast("double"), F.col("n").cast("double")).alias("PercentOfGroups"),
+        F.try_divide(F.col("TotalNetWorth").cast("double"), F.col("t").cast("double")).alias("PercentOfNetWorth"),
+    )
+
+
+def value_inequality(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The Gini coefficient of library value over all accounts and within each country.
+
+    ``profiles`` holds one current row per player.  Accounts are first counted by value, so the
+    ordered window of a country holds its distinct values and not its players.
+    """
+    valued = accounts.where("NetWorth IS NOT NULL").select("steamid", "NetWorth")
+    everyone = ranked_values(valued, ["NetWorth"]).select(
+        F.lit("all").alias("scope"), F.lit(None).cast("string").alias("loccountrycode"), "v", "n", "cum", "m"
+    )
+    by_value = valued.join(profiles.select("steamid", "loccountrycode"), "steamid").groupBy(
+        "loccountrycode", F.col("NetWorth").alias("v")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    country = Window.partitionBy("loccountrycode")
+    within = by_value.select(
+        F.lit("country").alias("scope"), "loccountrycode", "v", "n",
+        F.sum("n").over(country.orderBy("v")).alias("cum"), F.sum("n").over(country).alias("m"),
+    )
+    n, cum, m = F.col("n"), F.col("cum"), F.col("m")
+    # the ranks i of n equal values add up to n (2i - m - 1) = n (2 cum - n - m)
+    weighted = F.sum(F.col("v") * (n * (2 * cum - n - m)).cast("decimal(20,0)")).cast("double")
+    figures = [
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("players"),
+        F.try_divide(weighted, (F.sum("n") * F.sum(F.col("v") * n)).cast("double")).alias("gini"),
+    ]
+    total = everyone.agg(*figures).select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("loccountrycode"), "players", "gini")
+    return total.unionByName(within.groupBy("scope", "loccountrycode").agg(*figures))
+
+
 def _decile_label(band: int) -> str:
     if band == 1:
         return "10%"
@@ -219,3 +272,28 @@ CONCENTRATION_DECILES_OVERLAP_SQL = _DECILES_SQL.format(cond="""(
       (bands.band = 1 AND acc.NetWorth >= 0 AND acc.NetWorth <= bands.hi)
    OR (bands.band = 10 AND acc.NetWorth > bands.lo)
    OR (bands.band BETWEEN 2 AND 9 AND acc.NetWorth >= bands.lo AND acc.NetWorth <= bands.hi))""")
+
+GROUP_VALUE_CONCENTRATION_SQL = "WITH " + """
+t AS (SELECT o.steamid, sum(a.price) AS networth FROM owned_games o JOIN apps a ON o.appid = a.appid GROUP BY o.steamid),
+acc AS (SELECT * FROM t WHERE steamid IN (SELECT steamid FROM player_summaries)),
+g AS (SELECT m.groupid, sum(acc.networth) AS v FROM group_members m JOIN acc ON acc.steamid = m.steamid GROUP BY m.groupid),
+s AS (SELECT count(*) AS n, count(v) AS m, sum(v) AS total FROM g),
+r AS (SELECT v, row_number() OVER (ORDER BY v) AS i FROM g WHERE v IS NOT NULL),
+b AS (SELECT p, (SELECT v FROM r WHERE i = ((100 - p) * m + 99) // 100) AS brk FROM s, (VALUES (1), (10)) x(p))
+SELECT p AS top_percent, brk AS break_value, (SELECT count(*) FROM g WHERE v > brk) AS NumberOfGroups,
+       (SELECT sum(v) FROM g WHERE v > brk) AS TotalNetWorth,
+       (SELECT count(*) FROM g WHERE v > brk) / n::DOUBLE AS PercentOfGroups,
+       (SELECT sum(v) FROM g WHERE v > brk)::DOUBLE / total::DOUBLE AS PercentOfNetWorth
+FROM b, s
+"""
+
+VALUE_INEQUALITY_SQL = """
+WITH t AS (SELECT o.steamid, sum(a.price) AS x FROM owned_games o JOIN apps a ON o.appid = a.appid GROUP BY o.steamid),
+p AS (SELECT steamid, arg_max(coalesce(loccountrycode, '-'), dateretrieved) AS c FROM player_summaries GROUP BY steamid),
+v AS (SELECT nullif(c, '-') AS c, x FROM t JOIN p USING (steamid) WHERE x IS NOT NULL),
+i AS (SELECT 'all' AS scope, NULL AS c, x, row_number() OVER (ORDER BY x) AS i, count(*) OVER () AS m FROM v
+      UNION ALL SELECT 'country', c, x, row_number() OVER (PARTITION BY c ORDER BY x), count(*) OVER (PARTITION BY c) FROM v)
+SELECT scope, c AS loccountrycode, count(*) AS players,
+       CASE WHEN sum(x) <> 0 THEN sum((2 * i - m - 1) * x)::DOUBLE / (count(*) * sum(x))::DOUBLE END AS gini
+FROM i GROUP BY scope, c
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.stats import descending, ranked_top
+from spendscope.session import materialise
 
 LEADERBOARD_METRICS = ["NumberOfMembers", "AverageMemberNetWorth", "NetWorthOfGroup"]
 
@@ -64,34 +65,34 @@ def groups_players(accounts: DataFrame, group_members: DataFrame) -> DataFrame:
     )
 
 
-def groups_players_chunked(
-    accounts: DataFrame, group_members: DataFrame, chunk_size: int = 100_000, partitions: int | None = None
-) -> DataFrame:
-    """Per group, its sorted member ids in chunks of at most ``chunk_size``.
+def groups_players_chunked(accounts: DataFrame, group_members: DataFrame, chunk_size: int = 100_000) -> DataFrame:
+    """Per group, its sorted member ids in chunks of ``chunk_size``, the last one shorter.
 
-    The bounded-row form of ``groups_players`` for groups too large for one row.  Joined
-    rows are range-partitioned on (groupid, steamid), so a group holding a fifth of all
-    memberships spreads over many tasks.  Each task numbers its piece of a group in id order
-    and cuts it into chunks, and the chunk order follows the partition order.  Output:
-    ``groupid``, ``chunk_no`` (1-based, in id order), ``Members`` (ascending, repeats kept)
-    and ``NumberOfMembers`` of the whole group; concatenating a group's chunks in
-    ``chunk_no`` order gives its ``groups_players`` list.
+    The bounded-row form of ``groups_players`` for groups too large for one row.  Memberships
+    are sorted by (groupid, steamid) over all tasks, so a large group spreads over many.  Each
+    task counts its piece of a group; the counts alone give every piece's first position, and
+    chunks are cut at fixed positions.  So the rows don't depend on the number of tasks.  Output:
+    ``groupid``, ``chunk_no`` (from 1, in id order), ``Members`` (ascending, repeats kept) and
+    ``NumberOfMembers`` of the whole group.
     """
     joined = membership_rows(accounts, group_members).select("groupid", "steamid")
-    parts = partitions or joined.sparkSession.sparkContext.defaultParallelism
-    ranged = joined.repartitionByRange(parts, "groupid", "steamid").withColumn("part", F.spark_partition_id())
-    in_piece = Window.partitionBy("part", "groupid").orderBy("steamid")
-    numbered = ranged.withColumn("piece_chunk", F.floor((F.row_number().over(in_piece) - 1) / chunk_size))
-    chunks = numbered.groupBy("groupid", "part", "piece_chunk").agg(
-        F.sort_array(F.collect_list("steamid")).alias("Members"), F.count(F.lit(1)).alias("n")
+    ranged = materialise(
+        joined.repartitionByRange("groupid", "steamid").withColumn("part", F.spark_partition_id()), "sorted-members"
     )
-    per_group = Window.partitionBy("groupid")
-    ordered = Window.partitionBy("groupid").orderBy("part", "piece_chunk")
-    return chunks.select(
-        "groupid",
-        F.row_number().over(ordered).cast("int").alias("chunk_no"),
-        "Members",
-        F.sum("n").over(per_group).alias("NumberOfMembers"),
+    pieces = ranged.groupBy("groupid", "part").agg(F.count(F.lit(1)).alias("n"))
+    of_group = Window.partitionBy("groupid")
+    earlier = of_group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = materialise(pieces.select(
+        "groupid", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.sum("n").over(of_group).alias("NumberOfMembers"),
+    ), "member-positions")
+    in_piece = Window.partitionBy("groupid", "part").orderBy("steamid")
+    position = F.col("before") + F.col("k") - 1
+    return (
+        ranged.withColumn("k", F.row_number().over(in_piece)).join(starts, ["groupid", "part"])
+        .groupBy("groupid", (F.floor(position / chunk_size) + 1).cast("int").alias("chunk_no"), "NumberOfMembers")
+        .agg(F.sort_array(F.collect_list("steamid")).alias("Members"))
+        .select("groupid", "chunk_no", "Members", "NumberOfMembers")
     )
 
 

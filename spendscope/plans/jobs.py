@@ -61,10 +61,23 @@ def read_accounts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def write_genre_profile(spark: SparkSession, t: Tables, out_dir: str) -> None:
-    """``PlayerGamesAndGenres`` as Parquet, at most 5 files."""
-    write_parquet(
-        valuation.genre_profile(t.owned_games, t.apps, t.app_genres), f"{out_dir}/PlayerGamesAndGenres", files=5, key="steamid"
-    )
+    """``PlayerGamesAndGenres`` as Parquet, sorted by player."""
+    write_clustered(valuation.genre_profile(t.owned_games, t.apps, t.app_genres), f"{out_dir}/PlayerGamesAndGenres", "steamid")
+
+
+#: Each group table's operator, sink and key.
+GROUP_TABLES = {
+    "GroupNetWorth": (groups.group_statistics, write_csv, "groupid"),
+    "UsersNumberOfGroups": (groups.users_number_of_groups, write_csv, "steamid"),
+    "GroupsPlayers": (groups.groups_players, write_parquet, "groupid"),
+    "PlayersGroups": (groups.players_groups, write_parquet, "steamid"),
+}
+
+
+def write_group_table(spark: SparkSession, t: Tables, out_dir: str, name: str) -> None:
+    """One group table, from the written account table, in at most 10 files."""
+    operator, write, key = GROUP_TABLES[name]
+    write(operator(read_accounts(spark, out_dir), t.group_members), f"{out_dir}/{name}", files=10, key=key)
 
 
 def write_group_tables(spark: SparkSession, t: Tables, out_dir: str, workers: int = 4) -> None:
@@ -73,14 +86,7 @@ def write_group_tables(spark: SparkSession, t: Tables, out_dir: str, workers: in
     All four read the written account table and are independent, so they run as concurrent
     Spark jobs.
     """
-    accounts = read_accounts(spark, out_dir)
-    writes = [
-        lambda: write_csv(groups.group_statistics(accounts, t.group_members), f"{out_dir}/GroupNetWorth", files=10, key="groupid"),
-        lambda: write_csv(groups.users_number_of_groups(accounts, t.group_members), f"{out_dir}/UsersNumberOfGroups", files=10, key="steamid"),
-        lambda: write_parquet(groups.groups_players(accounts, t.group_members), f"{out_dir}/GroupsPlayers", files=10, key="groupid"),
-        lambda: write_parquet(groups.players_groups(accounts, t.group_members), f"{out_dir}/PlayersGroups", files=10, key="steamid"),
-    ]
-    run_concurrently(writes, workers)
+    run_concurrently([lambda name=name: write_group_table(spark, t, out_dir, name) for name in GROUP_TABLES], workers)
 
 
 def run_concurrently(tasks: list, workers: int) -> list:
@@ -101,7 +107,7 @@ def read_derived(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
         "GroupNetWorth": schemas.GROUP_STATS,
         "UsersNumberOfGroups": schemas.USER_GROUPS,
     }[name]
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return read_csv(spark, path, schema)
 
 
 def full_refresh(
@@ -152,27 +158,20 @@ ALL_CLUSTER_KEYS = {
     "Games_Publishers": "appid", "Achievement_Percentages": "appid",
 }
 
-# Files per exported table, sized by relative table volume: Friends 36, Player_Summaries 10,
-# Games 5, Groups 4, every other table 1.
-EXPORT_FILES = {"Friends": 36, "Player_Summaries": 10, "Games": 5, "Groups": 4}
-
 
 def convert_dump(
-    spark: SparkSession, lines: DataFrame, out_dir: str, files: int | dict[str, int] | None = None,
+    spark: SparkSession, lines: DataFrame, out_dir: str, files: int | None = None,
     fmt: str = "parquet", tables: list[str] | None = None,
 ) -> dict[str, str]:
     """Convert dump lines into typed tables plus the quarantine.
 
-    Decoded tuples are written once and every typed table reads them back, so the text is
-    parsed a single time.  Each typed table is clustered by its key: rows of one key in one
-    file, files in key order, rows sorted by the key as a number.  ``files`` is one count for
-    every table or a count per dump table name (``EXPORT_FILES`` when writing CSV);
-    ``fmt="csv"`` writes CSV with a header.  ``tables`` chooses the dump tables to convert
+    Decoded tuples are written once and every typed table reads them back; the rejects need a
+    second pass over the text.  Each typed table is clustered by its key: rows of one key in one
+    file, files in key order, rows sorted by the key as a number.  ``files`` fixes their number,
+    which otherwise follows the data; ``fmt="csv"`` writes CSV with a header.  ``tables`` chooses the dump tables to convert
     (by default Games, Groups, Friends and App_ID_Info; any of ``schemas.DUMP_TABLES``);
     tuples of other tables go to the quarantine.  Returns the written paths by table.
     """
-    if files is None:
-        files = EXPORT_FILES if fmt == "csv" else spark.sparkContext.defaultParallelism
     names = tables or list(schemas.CONVERTED_DUMP_TABLES)
     counts = {name: schemas.ALL_DUMP_FIELD_COUNTS[name] for name in names}
     tuples_path = f"{out_dir}/_tuples"
@@ -182,8 +181,7 @@ def convert_dump(
     for name in names:
         key = ALL_CLUSTER_KEYS[name]
         path = f"{out_dir}/{schemas.DUMP_TABLES[name]}"
-        count = files.get(name, 1) if isinstance(files, dict) else files
-        write_clustered(dump.typed_table(tuples, name), path, key, count, fmt)
+        write_clustered(dump.typed_table(tuples, name), path, key, files, fmt)
         written[name] = path
     write_parquet(dump.dump_rejects(lines, counts), f"{out_dir}/_rejects")
     written["rejects"] = f"{out_dir}/_rejects"

@@ -187,6 +187,22 @@ def one_sided_friendships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- groups ------------------------------------------------------------------------------
 
+def group_value_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of all group-member value held by the top 1% and 10% of groups."""
+    return concentration.group_value_concentration(_group_stats(Tables(spark, tables_dir)))
+
+
+def value_inequality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gini coefficient of library value, overall and within each country."""
+    t = Tables(spark, tables_dir)
+    return concentration.value_inequality(_accounts(t), quality.player_profile_current(t.player_summaries))
+
+
+def table_preview(spark: SparkSession, tables_dir: str, name: str = "owned_games", rows: int = 10) -> DataFrame:
+    """The first rows of a raw table, to check that it was read properly."""
+    return quality.preview(Tables(spark, tables_dir).table(name), rows)
+
+
 def group_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group: members with an account row and the mean and total of their value, games, play time."""
     return _group_stats(Tables(spark, tables_dir))

@@ -34,8 +34,11 @@ from spendscope.schemas import DUMP_FIELD_COUNTS, DUMP_TABLES, RAW_TABLES
 _QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 STATEMENT_PREFIX = r"^INSERT INTO `([^`]*+)` VALUES (?=\()"
 BALANCED = r"^(?:[^']++|" + _QUOTED + r")*+$"
-TUPLE = r"\(((?:[^'()]++|" + _QUOTED + r")*+)\)"
-FIELD = r"(?:^|,)((?:" + _QUOTED + r"|[^,']++)*+)"
+# A tuple ends at a bracket before ",(" or at the statement's end, and may hold other brackets.
+TUPLE = r"\(((?:[^')]++|" + _QUOTED + r"|\)(?!,\(|;$))*+)\)"
+# Every field follows a comma once one is put before the tuple.
+FIELD = r",((?:" + _QUOTED + r"|[^,']++)*+)"
+SPACE = " \t\n\r\x0b\x0c"
 ESCAPE_TOKEN = r"\\.|''|[^\\']++|'"
 
 # MySQL escape sequences inside quoted strings and the characters they stand for.
@@ -90,7 +93,7 @@ def decode_field(f: Column) -> Column:
 
 def statement_lines(lines: DataFrame) -> DataFrame:
     """Classify lines: ``table_name`` for INSERT lines, ``terminated``, and the tuple ``body``."""
-    trimmed = F.trim(F.col("line"))
+    trimmed = F.btrim("line", F.lit(SPACE))
     name = F.regexp_extract(trimmed, STATEMENT_PREFIX, 1)
     prefix_len = F.length(F.regexp_extract(trimmed, STATEMENT_PREFIX, 0))
     body = F.substring(trimmed, prefix_len + 1, F.length(trimmed))
@@ -112,7 +115,7 @@ def all_tuples(lines: DataFrame, field_counts: dict[str, int] = DUMP_FIELD_COUNT
         F.posexplode(F.regexp_extract_all(F.col("body"), F.lit(TUPLE), 1)).alias("pos", "tuple"),
     )
     expected = F.create_map(*[x for k, v in field_counts.items() for x in (F.lit(k), F.lit(v))])
-    raw = F.regexp_extract_all(F.col("tuple"), F.lit(FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), "tuple"), F.lit(FIELD), 1)
     return tuples.select(
         "file", "line_no", (F.col("pos") + 1).cast("int").alias("tuple_no"), "table_name",
         raw.alias("raw_fields"),

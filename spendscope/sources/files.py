@@ -10,9 +10,33 @@ aggregation upstream down to ``files`` tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Standard quoting, with white space and line breaks inside texts kept.
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def _marked(df: DataFrame) -> DataFrame:
+    """Texts as CSV holds them: an empty field is null, so empty text is written as a backslash.
+
+    A text that starts with a backslash gets another one before it.
+    """
+    def mark(name: str) -> Column:
+        text = F.col(f"`{name}`")
+        return F.when((text == "") | text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text).alias(name)
+
+    return df.select(*(mark(name) if kind == "string" else F.col(f"`{name}`") for name, kind in df.dtypes))
+
+
+def _unmarked(df: DataFrame) -> DataFrame:
+    return df.select(*(
+        F.regexp_replace(f"`{name}`", r"^\\", "").alias(name) if kind == "string" else F.col(f"`{name}`") for name, kind in df.dtypes
+    ))
+
 
 def _capped(df: DataFrame, files: int | None, key: str | None) -> DataFrame:
     if not files:
@@ -24,12 +48,12 @@ def _capped(df: DataFrame, files: int | None, key: str | None) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, files: int | None = None, key: str | None = None) -> None:
     """Write a flat table as CSV with a header, replacing earlier output."""
-    _capped(df, files, key).write.mode("overwrite").option("header", True).csv(path)
+    _marked(_capped(df, files, key)).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV table written by ``write_csv`` with its declared schema (no inference)."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return _unmarked(spark.read.options(**CSV_OPTIONS).schema(schema).csv(path))
 
 
 def read_legacy_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -50,15 +74,16 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None, key: str |
     _capped(df, files, key).write.mode("overwrite").parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, key: str, files: int, fmt: str = "parquet") -> None:
+def write_clustered(df: DataFrame, path: str, key: str, files: int | None = None, fmt: str = "parquet") -> None:
     """Write with all rows of one key in one file, files in key order, rows sorted by key.
 
     Range partitioning on the typed key (so 10 sorts after 9) gives each file a disjoint key
-    range, which lets later scans skip files and row groups on key predicates.
+    range, which lets later scans skip files and row groups on key predicates.  Without a
+    number of ``files``, adaptive execution sizes them by their data.
     """
-    clustered = df.repartitionByRange(files, key).sortWithinPartitions(key)
-    writer = clustered.write.mode("overwrite")
+    ranged = df.repartitionByRange(files, key) if files else df.repartitionByRange(key)
+    clustered = ranged.sortWithinPartitions(key)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        _marked(clustered).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     else:
-        writer.parquet(path)
+        clustered.write.mode("overwrite").parquet(path)

@@ -301,3 +301,10 @@ def test_rows_to_dump_to_rows_is_the_identity(spark, statements):
     }
     assert got == expected
     assert dump.dump_rejects(df, {"T": 3}).count() == 0
+
+
+def test_tabs_empty_fields_and_inner_brackets(spark):
+    lines = ["\tINSERT INTO `Groups` VALUES (,2,NULL),(1,(2),NULL),(3,'a),(b',4);\t\r", "INSERT INTO `Groups` VALUES (5,6,7)); "]
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file string, line_no bigint, line string")
+    found = [r.fields for r in dump.dump_tuples(df).orderBy("line_no", "tuple_no").collect()]
+    assert found == [["", "2", None], ["1", "(2)", None], ["3", "a),(b", "4"], ["5", "6", "7)"]]

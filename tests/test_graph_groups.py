@@ -145,7 +145,7 @@ def test_chunked_member_lists_concatenate_to_the_full_list(spark):
     members = read_table(spark, folder, "group_members")
     full = {r.groupid: (r.Members, r.NumberOfMembers) for r in groups.groups_players(accounts, members).collect()}
     chunks = defaultdict(list)
-    for r in groups.groups_players_chunked(accounts, members, chunk_size=7, partitions=5).collect():
+    for r in groups.groups_players_chunked(accounts, members, chunk_size=7).collect():
         assert len(r.Members) <= 7
         chunks[r.groupid].append((r.chunk_no, r.Members, r.NumberOfMembers))
     assert set(chunks) == set(full)

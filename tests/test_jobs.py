@@ -146,8 +146,6 @@ def test_spend_model_round_trip(spark, out_dir):
 def test_dump_export_as_clustered_csv(spark, out_dir):
     t = Tables(spark, data_dir("sf0.01"))
     written = jobs.convert_dump(spark, t.dump_lines, out_dir, fmt="csv")
-    files = glob.glob(f"{written['Games']}/*.csv")
-    assert 1 <= len(files) <= jobs.EXPORT_FILES["Games"]
     schema = "file string, line_no bigint, tuple_no int, steamid bigint, appid bigint, playtime_2weeks bigint, playtime_forever bigint, dateretrieved timestamp_ntz"
     back = spark.read.option("header", True).schema(schema).csv(written["Games"])
     assert same_rows(rows_of(back), rows_of(q.dump_games_to_table(spark, data_dir("sf0.01"))))
@@ -207,3 +205,12 @@ def test_genres_without_owned_copies_keep_a_row(spark):
     owned = spark.createDataFrame([(1, 10, 3, None)], "steamid long, appid long, playtime_forever long, playtime_2weeks long")
     got = {r.genre: tuple(r)[1:] for r in catalog.genre_value_totals(owned, apps, genres).collect()}
     assert got == {"Action": (1, 1, Decimal("5.00"), 3, None), "Racing": (0, 0, None, None, None)}
+
+
+def test_csv_keeps_any_text(spark, out_dir):
+    from spendscope.sources.files import read_csv, write_csv
+
+    texts = [None, "", "NULL", "  D ", 'a "quoted" \\ one', "line\nbreak\r\nand\ttab", ",", "\\", '\\"', "\n", '"', "漢字 😀"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, title string")
+    write_csv(df, f"{out_dir}/texts")
+    assert {r.id: r.title for r in read_csv(spark, f"{out_dir}/texts", df.schema).collect()} == dict(enumerate(texts))

@@ -160,3 +160,11 @@ def test_random_split_is_a_partition_of_the_rows(spark):
     a, b = {r.steamid for r in train.collect()}, {r.steamid for r in test.collect()}
     assert not (a & b) and len(a) + len(b) == ug.count()
     assert 0.6 < len(a) / (len(a) + len(b)) < 0.8
+
+
+def test_concentration_of_equal_values_with_nulls(spark):
+    from spendscope.operators import concentration
+
+    accounts = spark.createDataFrame([(i, Decimal(10) if i < 4 else None) for i in range(7)], "steamid bigint, NetWorth decimal(12,2)")
+    assert {r.NumberOfUsers for r in concentration.concentration_tails(accounts).collect()} == {0}
+    assert [r.NumberOfUsers for r in concentration.concentration_deciles(accounts).collect() if r.NumberOfUsers] == [4]

@@ -12,6 +12,8 @@ from spendscope.plans import queries as q
 from tests.conftest import data_dir, rows_of, same_rows
 
 CASES = {
+    "group_value_concentration": (q.group_value_concentration, concentration.GROUP_VALUE_CONCENTRATION_SQL),
+    "value_inequality": (q.value_inequality, concentration.VALUE_INEQUALITY_SQL),
     "library_value": (q.library_value, valuation.LIBRARY_VALUE_SQL),
     "library_value_summary": (q.library_value_summary, q.LIBRARY_VALUE_SUMMARY_SQL),
     "catalog_price_summary": (q.catalog_price_summary, q.CATALOG_PRICE_SUMMARY_SQL),

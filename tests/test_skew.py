@@ -74,7 +74,7 @@ def test_group_statistics_with_a_hot_group(spark, skewed):
     assert got[HOT_GROUP].TotalNumberOfGames == sum(games[p] for p in hot)
     assert got[HOT_GROUP].NetWorthOfGroup == sum(value[p] for p in hot if value[p] is not None)
     assert got[HOT_GROUP].TotalPlayTime == sum(play[p] for p in hot if play[p] is not None)
-    chunks = groups.groups_players_chunked(accounts, dfs["members"], chunk_size=500, partitions=6).where(
+    chunks = groups.groups_players_chunked(accounts, dfs["members"], chunk_size=500).where(
         f"groupid = {HOT_GROUP}"
     ).collect()
     listed = [m for c in sorted(chunks, key=lambda c: c.chunk_no) for m in c.Members]
