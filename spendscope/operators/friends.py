@@ -10,7 +10,7 @@ written table, so that adaptive execution can split such a player's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.operators.graph import both_directions, component_stars
@@ -61,6 +61,31 @@ def friend_value_mean(friends: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def friend_value_correlations(friends: DataFrame, accounts: DataFrame) -> DataFrame:
+    """How alike friends are in value, games and play time: ``metric, correlation, friendships``.
+
+    Every friendship counts in both orders, so neither side is special.
+    """
+    metrics = ["NetWorth", "NumberOfGamesOwned", "TotalPlayTime"]
+    values = materialise(accounts.select("steamid", F.struct(*(F.col(m).cast("double").alias(m) for m in metrics)).alias("of")), "friend-values")
+    pairs = friendships(friends)
+    for side in ("a", "b"):
+        pairs = pairs.join(values.select(F.col("steamid").alias(side), F.col("of").alias(f"of_{side}")), side)
+    ordered = pairs.select(F.inline(F.array(
+        F.struct(F.col("of_a").alias("x"), F.col("of_b").alias("y")), F.struct(F.col("of_b").alias("x"), F.col("of_a").alias("y")),
+    )))
+
+    def row(metric: str) -> Column:
+        known = F.col(f"x.{metric}").isNotNull() & F.col(f"y.{metric}").isNotNull()
+        x, y = (F.when(known, F.col(f"{side}.{metric}")) for side in "xy")
+        return F.struct(
+            F.lit(metric).alias("metric"), F.when(F.min(x) < F.max(x), F.corr(x, y)).alias("correlation"),
+            F.floor(F.count(x) / 2).alias("friendships"),
+        )
+
+    return ordered.agg(F.array(*map(row, metrics)).alias("rows")).select(F.inline("rows"))
+
+
 def friend_components(friends: DataFrame) -> DataFrame:
     """Per player in some friendship: the smallest id of its community and the community size.
 
@@ -113,3 +138,16 @@ SELECT d.steamid, count(*)::BIGINT AS friends_with_account,
        sum(acc.networth)::DOUBLE / count(acc.networth) AS mean_friend_networth
 FROM d JOIN acc ON acc.steamid = d.friend GROUP BY d.steamid
 """
+
+FRIEND_VALUE_CORRELATIONS_SQL = "WITH " + _FRIENDSHIPS_SQL + """,
+t AS (SELECT o.steamid, sum(a.price)::DOUBLE AS NetWorth, count(*)::DOUBLE AS NumberOfGamesOwned,
+             sum(o.playtime_forever)::DOUBLE AS TotalPlayTime
+      FROM owned_games o JOIN apps a ON o.appid = a.appid GROUP BY o.steamid),
+acc AS (SELECT t.* FROM t WHERE t.steamid IN (SELECT steamid FROM player_summaries)),
+p AS (SELECT x, y FROM d JOIN acc x ON x.steamid = d.steamid JOIN acc y ON y.steamid = d.friend)
+""" + " UNION ALL ".join(
+    f"""
+SELECT '{m}' AS metric, covar_pop(x.{m}, y.{m}) / nullif(stddev_pop(x.{m}) * stddev_pop(y.{m}), 0) AS correlation,
+       count(*) // 2 AS friendships FROM p WHERE x.{m} IS NOT NULL AND y.{m} IS NOT NULL"""
+    for m in ("NetWorth", "NumberOfGamesOwned", "TotalPlayTime")
+)

@@ -25,12 +25,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope import schemas
 from spendscope.functions import stats
 from spendscope.operators import groups, valuation
 from spendscope.operators.quality import nulls_low, owned_order
-from spendscope.session import fresh_dir
+from spendscope.session import fresh_dir, materialise
 from spendscope.sources import dump
 from spendscope.sources.files import read_csv, write_clustered, write_csv, write_parquet
 from spendscope.sources.tables import Tables
@@ -110,39 +111,74 @@ def read_derived(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return read_csv(spark, path, schema)
 
 
-def full_refresh(
-    spark: SparkSession, tables_dir: str, out_dir: str, workers: int = 4, paths: dict[str, str] | None = None
-) -> DataFrame:
-    """Rebuild the eight derived tables in ``out_dir`` and return their row counts.
+def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str, workers: int = 4) -> DataFrame:
+    """Rebuild the eight derived tables in ``out_dir`` from a folder of tables and return their row counts."""
+    write_derived_tables(spark, Tables(spark, tables_dir), out_dir, workers)
+    counts = run_concurrently(
+        [lambda name=name: (name, read_derived(spark, out_dir, name).count()) for name in DERIVED_TABLES], workers
+    )
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def write_derived_tables(spark: SparkSession, t: Tables, out_dir: str, workers: int = 4) -> None:
+    """Write the eight derived tables.
 
     Stages: valuation, account table and genre profile (independent, run concurrently),
-    then the group tables, which read the written account table.  Row counts are read back
-    from the written tables.  Every sink replaces its output, so rerunning after a failure
-    rebuilds the same tables.
+    then the group tables, which read the written account table.  Every sink replaces its
+    output, so rerunning after a failure rebuilds the same tables.
     """
-    t = Tables(spark, tables_dir, paths)
     run_concurrently([
         lambda: write_library_valuation(spark, t, out_dir),
         lambda: write_account_table(spark, t, out_dir),
         lambda: write_genre_profile(spark, t, out_dir),
     ], workers)
     write_group_tables(spark, t, out_dir, workers)
-    counts = run_concurrently(
-        [lambda name=name: (name, read_derived(spark, out_dir, name).count()) for name in DERIVED_TABLES], workers
+
+
+#: The ids without which a dumped row means nothing.
+REQUIRED_IDS = {
+    "owned_games": ["steamid", "appid"], "player_summaries": ["steamid"], "group_members": ["steamid", "groupid"],
+    "app_genres": ["appid"],
+}
+#: The column that holds value in the derived tables that have one.
+VALUE_COLUMNS = {
+    "PlayerNetWorth": "NetWorth", "PlayerAccountData": "NetWorth", "UsersNumberOfGroups": "NetWorth",
+    "GroupNetWorth": "NetWorthOfGroup",
+}
+
+
+def latest_dumped_apps(spark: SparkSession, apps_path: str) -> DataFrame:
+    """The catalog of a dump converted to CSV: per app, its last row in the dump."""
+    columns = [f.name for f in schemas.RAW_TABLES["apps"].fields]
+    position = T.StructType.fromDDL("file string, line_no bigint, tuple_no int")
+    rows = read_csv(spark, apps_path, T.StructType([*position.fields, *schemas.RAW_TABLES["apps"].fields]))
+    latest = rows.where("appid IS NOT NULL").groupBy("appid").agg(
+        F.max_by(F.struct(*columns), F.struct(*position.names)).alias("row")
     )
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return latest.select("row.*")
 
 
-def refresh_from_dump(spark: SparkSession, lines: DataFrame, tables_dir: str, out_dir: str) -> DataFrame:
-    """From dump text to the eight derived tables in one run.
+def refresh_from_dump(spark: SparkSession, lines: DataFrame, out_dir: str, workers: int = 4) -> DataFrame:
+    """From the text of a full dump to the eight derived tables in one run.
 
-    The dump's Games, Groups, Friends and App_ID_Info tuples are converted into typed tables
-    under ``<out_dir>/converted``; profiles and genres, which the dumps do not carry, come
-    from ``tables_dir``.  Returns the row counts of ``full_refresh``.
+    All dumped tables are converted to CSV under ``<out_dir>/converted``, beside the quarantine,
+    and the tables under ``<out_dir>/derived`` are built from those alone.  Rows without an id are
+    ignored, and an app dumped twice counts as in its last row.  Returns each derived table's
+    ``row_count`` and the sum of its value column as ``networth``.
     """
-    written = convert_dump(spark, lines, f"{out_dir}/converted")
-    paths = {schemas.DUMP_TABLES[name]: written[name] for name in CLUSTER_KEYS}
-    return full_refresh(spark, tables_dir, f"{out_dir}/derived", paths=paths)
+    converted, derived = f"{out_dir}/converted", f"{out_dir}/derived"
+    written = convert_dump(spark, lines, converted, fmt="csv", tables=list(schemas.DUMP_TABLES), workers=workers)
+    stored = Tables(spark, converted)
+    frames = {name: stored.table(name).dropna(subset=ids) for name, ids in REQUIRED_IDS.items()}
+    frames["apps"] = latest_dumped_apps(spark, written["App_ID_Info"])
+    write_derived_tables(spark, Tables(spark, converted, frames), derived, workers)
+
+    def totals(name: str) -> tuple:
+        value = F.sum(VALUE_COLUMNS[name]) if name in VALUE_COLUMNS else F.lit(None)
+        return (name, *read_derived(spark, derived, name).agg(F.count(F.lit(1)), value.cast("decimal(38,2)")).first())
+
+    rows = run_concurrently([lambda name=name: totals(name) for name in DERIVED_TABLES], workers)
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, networth decimal(38,2)")
 
 
 def full_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +197,7 @@ ALL_CLUSTER_KEYS = {
 
 def convert_dump(
     spark: SparkSession, lines: DataFrame, out_dir: str, files: int | None = None,
-    fmt: str = "parquet", tables: list[str] | None = None,
+    fmt: str = "parquet", tables: list[str] | None = None, workers: int = 4,
 ) -> dict[str, str]:
     """Convert dump lines into typed tables plus the quarantine.
 
@@ -170,22 +206,44 @@ def convert_dump(
     file, files in key order, rows sorted by the key as a number.  ``files`` fixes their number,
     which otherwise follows the data; ``fmt="csv"`` writes CSV with a header.  ``tables`` chooses the dump tables to convert
     (by default Games, Groups, Friends and App_ID_Info; any of ``schemas.DUMP_TABLES``);
-    tuples of other tables go to the quarantine.  Returns the written paths by table.
+    tuples of other tables go to the quarantine.  Returns the written paths by table; the folder
+    can be read as a folder of raw tables.
     """
     names = tables or list(schemas.CONVERTED_DUMP_TABLES)
     counts = {name: schemas.ALL_DUMP_FIELD_COUNTS[name] for name in names}
     tuples_path = f"{out_dir}/_tuples"
     write_parquet(dump.dump_tuples(lines, counts), tuples_path)
     tuples = spark.read.parquet(tuples_path)
-    written = {"tuples": tuples_path}
-    for name in names:
-        key = ALL_CLUSTER_KEYS[name]
-        path = f"{out_dir}/{schemas.DUMP_TABLES[name]}"
-        write_clustered(dump.typed_table(tuples, name), path, key, files, fmt)
-        written[name] = path
-    write_parquet(dump.dump_rejects(lines, counts), f"{out_dir}/_rejects")
-    written["rejects"] = f"{out_dir}/_rejects"
-    return written
+    paths = {name: f"{out_dir}/{schemas.DUMP_TABLES[name]}.{fmt}" for name in names}
+    run_concurrently([
+        *(lambda name=name: write_clustered(dump.typed_table(tuples, name), paths[name], ALL_CLUSTER_KEYS[name], files, fmt)
+          for name in names),
+        lambda: write_parquet(dump.dump_rejects(lines, counts), f"{out_dir}/_rejects"),
+    ], workers)
+    return {"tuples": tuples_path, **paths, "rejects": f"{out_dir}/_rejects"}
+
+
+def dump_to_csv(spark: SparkSession, lines: DataFrame, out_dir: str, workers: int = 4) -> dict[str, str]:
+    """Write the decoded texts of all dumped tables as CSV, one folder for each, without loss.
+
+    Unlike ``convert_dump``, nothing is typed: what the dump says stays as it is.  Records with
+    the same first field share a file.  Rejects go to ``_rejects``.  Returns the written paths by
+    dump table.
+    """
+    counts = schemas.ALL_DUMP_FIELD_COUNTS
+    tuples = materialise(dump.dump_tuples(lines, counts), "dump-tuples")
+
+    def write(name: str, path: str) -> None:
+        columns = schemas.RAW_TABLES[schemas.DUMP_TABLES[name]].names
+        texts = tuples.where(F.col("table_name") == name).select(*(F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)))
+        write_clustered(texts, path, columns[0], fmt="csv")
+
+    paths = {name: f"{out_dir}/{table}.csv" for name, table in schemas.DUMP_TABLES.items()}
+    run_concurrently([
+        *(lambda name=name, path=path: write(name, path) for name, path in paths.items()),
+        lambda: write_parquet(dump.dump_rejects(lines, counts), f"{out_dir}/_rejects"),
+    ], workers)
+    return paths
 
 
 def merge_latest(current: DataFrame, new_rows: DataFrame, keys: list[str], order: Column) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.functions import stats
-from spendscope.operators import catalog, concentration, friends, groups, models, profiles, quality, valuation
+from spendscope.operators import catalog, concentration, friends, groups, models, profiles, quality, segments, valuation
+from spendscope.session import fresh_dir, materialise
 from spendscope.sources import dump
 from spendscope.sources.tables import Tables
 
@@ -28,6 +29,11 @@ def _user_groups(t: Tables) -> DataFrame:
     return groups.users_number_of_groups(_accounts(t), t.group_members)
 
 
+def _written_user_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Written once, as a model is fitted on them in several passes and then scores them."""
+    return materialise(_user_groups(Tables(spark, tables_dir)), "user-groups")
+
+
 # -- valuation ---------------------------------------------------------------------------
 
 def library_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,6 +180,17 @@ def friend_value_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return friends.friend_value_mean(t.friends, _accounts(t))
 
 
+def friend_value_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How alike friends are in library value, games owned and play time."""
+    t = Tables(spark, tables_dir)
+    return friends.friend_value_correlations(t.friends, _accounts(t))
+
+
+def player_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's segment, from small spenders to big ones."""
+    return segments.player_segments(_accounts(Tables(spark, tables_dir)))
+
+
 def friend_community_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account value gathered in each friendship community."""
     t = Tables(spark, tables_dir)
@@ -417,13 +434,14 @@ def spend_model_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spend_model_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercept and coefficients of the least-squares spend model, fitted on the training part."""
-    model = models.fit_spend_model(_user_groups(Tables(spark, tables_dir)))
-    return models.model_terms(model, spark)
+    path = fresh_dir(spark, "spend-model")
+    models.save_spend_model(models.fit_spend_model(_written_user_groups(spark, tables_dir)), path)
+    return models.model_terms(models.load_spend_model(path), spark)
 
 
 def spend_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete test rows with actual and predicted library value."""
-    user_groups = _user_groups(Tables(spark, tables_dir))
+    user_groups = _written_user_groups(spark, tables_dir)
     return models.spend_model_holdout(user_groups, models.fit_spend_model(user_groups))
 
 

@@ -6,11 +6,14 @@ folder, and returns the table as read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.plans import jobs
 from spendscope.session import fresh_dir
+from spendscope.sources.files import read_csv_texts
 from spendscope.sources.tables import Tables
 
 
@@ -97,6 +100,36 @@ def dump_apps_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _converted(spark, tables_dir, "App_ID_Info")
 
 
+def dump_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of a full dump as read back from its CSV tables: ``table_name, fields``."""
+    written = jobs.dump_to_csv(spark, Tables(spark, tables_dir).full_dump_lines, fresh_dir(spark, "dump-csv"))
+
+    def records(name: str, path: str) -> DataFrame:
+        texts = read_csv_texts(spark, path)
+        return texts.select(F.lit(name).alias("table_name"), F.array(*texts.columns).alias("fields"))
+
+    return reduce(DataFrame.unionByName, [records(name, path) for name, path in written.items()])
+
+
+def refresh_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts and value of the derived tables built from the text of a full dump alone."""
+    return jobs.refresh_from_dump(spark, Tables(spark, tables_dir).full_dump_lines, fresh_dir(spark, "from-dump"))
+
+
+def owned_games_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-library table after an upsert of all crawled rows."""
+    current_dir = fresh_dir(spark, "owned-current")
+    jobs.upsert_owned_current(spark, current_dir, Tables(spark, tables_dir).owned_games)
+    return jobs.read_version(spark, current_dir)
+
+
+def player_profile_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-profile table after an upsert of all snapshots."""
+    current_dir = fresh_dir(spark, "profile-current")
+    jobs.upsert_profile_current(spark, current_dir, Tables(spark, tables_dir).player_summaries)
+    return jobs.read_version(spark, current_dir)
+
+
 def lookup(table: DataFrame, steamid: int) -> DataFrame:
     """The rows of a written table for one player; ids compare as 64-bit integers."""
     return table.where(F.col("steamid") == F.lit(steamid).cast("long"))

@@ -44,6 +44,7 @@ RAW_TABLES: dict[str, T.StructType] = {
         ("dateretrieved", TS), ("lcctag", STR),
     ),
     "dump_lines": _schema(("file", STR), ("line_no", LONG), ("line", STR)),
+    "full_dump_lines": _schema(("file", STR), ("line_no", LONG), ("line", STR)),
 }
 
 # Dump tables: the name used in ``INSERT INTO `X` `` and the typed table each becomes, with

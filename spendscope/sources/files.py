@@ -56,6 +56,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return _unmarked(spark.read.options(**CSV_OPTIONS).schema(schema).csv(path))
 
 
+def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV table written by ``write_csv`` as texts, its columns named by the header."""
+    return _unmarked(spark.read.options(**CSV_OPTIONS).csv(path))
+
+
 def read_legacy_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV whose rows are SQL tuples copied verbatim: single quotes, backslash escapes
     and bare ``NULL`` for null, with a header line.

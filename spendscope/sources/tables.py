@@ -1,6 +1,7 @@
-"""Load the raw tables of a crawl from a folder of Parquet files.
+"""Load the raw tables of a crawl from a folder of Parquet or CSV tables.
 
-A folder holds one ``<name>.parquet`` per table.  Reads project to the declared columns and
+A folder holds one ``<name>.parquet`` per table, or ``<name>.csv`` as ``sources.files`` writes
+it with a header.  Reads project to the declared columns and
 cast to the declared types, so later selections prune the scan and type drift in a source
 file surfaces as nulls in one place rather than as errors deep in a job.
 """
@@ -9,15 +10,29 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.schemas import RAW_TABLES
+from spendscope.sources.files import read_csv_texts
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, path: str | None = None) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` (or ``path``) with its declared columns and types."""
-    df = spark.read.parquet(path or f"{tables_dir.rstrip('/')}/{name}.parquet")
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.parquet(f"{path}.parquet")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        try:
+            return read_csv_texts(spark, f"{path}.csv")
+        except AnalysisException:
+            raise missing
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one table of a folder with its declared columns and types."""
+    df = _stored(spark, f"{tables_dir.rstrip('/')}/{name}")
     schema = RAW_TABLES.get(name)
     if schema is None:
         return df
@@ -37,17 +52,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, path: str | None
 class Tables:
     """Lazy accessors for the raw tables of one folder.
 
-    ``paths`` replaces the location of individual tables, e.g. with tables converted from
-    dump text, while the others still come from ``tables_dir``.
+    ``frames`` replaces individual tables, while the others still come from ``tables_dir``.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, paths: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.paths = dict(paths or {})
+        self.frames = dict(frames or {})
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name, self.paths.get(name))
+        return self.frames[name] if name in self.frames else read_table(self.spark, self.tables_dir, name)
 
     @cached_property
     def apps(self) -> DataFrame:
@@ -88,3 +102,7 @@ class Tables:
     @cached_property
     def dump_lines(self) -> DataFrame:
         return self.table("dump_lines")
+
+    @cached_property
+    def full_dump_lines(self) -> DataFrame:
+        return self.table("full_dump_lines")

@@ -34,7 +34,7 @@ def test_convert_dump_command_reads_sql_files(spark, tmp_path, capsys):
     out = str(tmp_path / "converted")
     assert cli.main(["convert-dump", "--input", str(sql), "--out", out], spark=spark) == 0
     assert "Games" in capsys.readouterr().out
-    games = spark.read.parquet(os.path.join(out, "owned_games"))
+    games = spark.read.parquet(os.path.join(out, "owned_games.parquet"))
     assert same_rows(rows_of(games), rows_of(q.dump_games_to_table(spark, data_dir("odd"))))
 
 

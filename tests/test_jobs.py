@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from spendscope import schemas
 from spendscope.operators import valuation
-from spendscope.plans import jobs
+from spendscope.plans import jobs, written
 from spendscope.plans import queries as q
+from spendscope.sources import dump
 from spendscope.sources.files import read_csv, write_csv
 from spendscope.sources.tables import Tables
 from tests.conftest import data_dir, rows_of, same_rows
@@ -73,11 +75,11 @@ def test_genre_profile_zero_fills_and_counts_once(spark):
 
 def test_dump_conversion_clusters_by_key(spark, out_dir):
     t = Tables(spark, data_dir("sf0.01"))
-    written = jobs.convert_dump(spark, t.dump_lines, out_dir, files=3)
-    games = spark.read.parquet(written["Games"])
+    paths = jobs.convert_dump(spark, t.dump_lines, out_dir, files=3)
+    games = spark.read.parquet(paths["Games"])
     assert same_rows(rows_of(games), rows_of(q.dump_games_to_table(spark, data_dir("sf0.01"))))
     ranges = []
-    for path in sorted(glob.glob(f"{written['Games']}/*.parquet")):
+    for path in sorted(glob.glob(f"{paths['Games']}/*.parquet")):
         ids = pq.read_table(path, columns=["steamid"]).column("steamid").to_pylist()
         if ids:
             assert ids == sorted(ids, key=lambda v: (v is None, v or 0))
@@ -85,7 +87,7 @@ def test_dump_conversion_clusters_by_key(spark, out_dir):
     keyed = [r for r in ranges if r[0] is not None]
     for (_, hi), (lo, _) in zip(keyed, keyed[1:]):
         assert hi is None or lo is None or hi < lo
-    rejects = spark.read.parquet(written["rejects"])
+    rejects = spark.read.parquet(paths["rejects"])
     assert rejects.count() == q.dump_rejects(spark, data_dir("sf0.01")).count()
 
 
@@ -145,9 +147,9 @@ def test_spend_model_round_trip(spark, out_dir):
 
 def test_dump_export_as_clustered_csv(spark, out_dir):
     t = Tables(spark, data_dir("sf0.01"))
-    written = jobs.convert_dump(spark, t.dump_lines, out_dir, fmt="csv")
+    paths = jobs.convert_dump(spark, t.dump_lines, out_dir, fmt="csv")
     schema = "file string, line_no bigint, tuple_no int, steamid bigint, appid bigint, playtime_2weeks bigint, playtime_forever bigint, dateretrieved timestamp_ntz"
-    back = spark.read.option("header", True).schema(schema).csv(written["Games"])
+    back = spark.read.option("header", True).schema(schema).csv(paths["Games"])
     assert same_rows(rows_of(back), rows_of(q.dump_games_to_table(spark, data_dir("sf0.01"))))
 
 
@@ -160,16 +162,44 @@ def test_preview_is_a_deterministic_top_k(spark):
     assert a == b == sorted(rows_of(accounts))[:10]
 
 
-def test_refresh_from_dump_uses_the_converted_tables(spark, out_dir):
-    folder = data_dir("odd")
-    t = Tables(spark, folder)
-    counts = dict(rows_of(jobs.refresh_from_dump(spark, t.dump_lines, folder, out_dir)))
-    games = q.dump_games_to_table(spark, folder)
-    apps = q.dump_apps_to_table(spark, folder)
-    expected = valuation.library_value(games, apps).count()
-    assert counts["PlayerNetWorth"] == expected
-    back = spark.read.option("header", True).schema(schemas.LIBRARY_VALUE).csv(f"{out_dir}/derived/PlayerNetWorth")
-    assert same_rows(rows_of(back), rows_of(valuation.library_value(games, apps)))
+def _dumped(spark, folder, name):
+    tuples = dump.dump_tuples(Tables(spark, data_dir(folder)).full_dump_lines, schemas.ALL_DUMP_FIELD_COUNTS)
+    return dump.typed_table(tuples, name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_from_dump_needs_nothing_but_the_dump(spark, out_dir, folder):
+    got = {r.table_name: r for r in jobs.refresh_from_dump(spark, Tables(spark, data_dir(folder)).full_dump_lines, out_dir).collect()}
+    assert list(got) == jobs.DERIVED_TABLES
+    last = {}
+    for row in sorted(_dumped(spark, folder, "App_ID_Info").collect(), key=lambda r: (r.file, r.line_no, r.tuple_no)):
+        if row.appid is not None:
+            last[row.appid] = row.price
+    libraries = {}
+    for row in _dumped(spark, folder, "Games").collect():
+        if row.steamid is not None and row.appid in last:
+            libraries.setdefault(row.steamid, []).append(last[row.appid])
+    assert got["PlayerNetWorth"].row_count == got["PlayerGamesAndGenres"].row_count == len(libraries)
+    assert got["PlayerNetWorth"].networth == sum(price for prices in libraries.values() for price in prices if price is not None)
+    profiles = {r.steamid for r in _dumped(spark, folder, "Player_Summaries").collect()}
+    assert got["PlayerAccountData"].row_count == len(profiles & set(libraries))
+    assert got["PlayerNetWorthSum"].networth is None and got["GroupNetWorth"].networth is not None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dump_to_csv_loses_nothing(spark, folder):
+    tuples = dump.dump_tuples(Tables(spark, data_dir(folder)).full_dump_lines, schemas.ALL_DUMP_FIELD_COUNTS)
+    back = Counter((r.table_name, tuple(r.fields)) for r in written.dump_to_csv(spark, data_dir(folder)).collect())
+    assert back == Counter((r.table_name, tuple(r.fields)) for r in tuples.collect())
+    assert len({name for name, _ in back}) == 9
+
+
+def test_queries_read_csv_tables(spark, out_dir):
+    t = Tables(spark, data_dir("odd"))
+    for name in ("owned_games", "apps", "player_summaries"):
+        write_csv(t.table(name), f"{out_dir}/{name}.csv")
+    assert same_rows(rows_of(q.account_table(spark, out_dir)), rows_of(q.account_table(spark, data_dir("odd"))))
+    assert same_rows(rows_of(Tables(spark, out_dir).apps), rows_of(t.apps))
 
 
 def test_dump_conversion_of_every_crawler_table(spark, out_dir):
@@ -182,15 +212,15 @@ def test_dump_conversion_of_every_crawler_table(spark, out_dir):
         ("g.sql", 1, "INSERT INTO `Games_Genres` VALUES (10,'Action'),(10,'Free to Play'),(20,NULL);"),
         ("a.sql", 1, "INSERT INTO `Achievement_Percentages` VALUES (10,'ACH_WIN_1',12.5),(10,'ACH_WIN_2',NULL);"),
     ], "file string, line_no long, line string")
-    written = jobs.convert_dump(spark, lines, out_dir, tables=list(schemas.DUMP_TABLES))
-    people = spark.read.parquet(written["Player_Summaries"]).collect()
+    paths = jobs.convert_dump(spark, lines, out_dir, tables=list(schemas.DUMP_TABLES))
+    people = spark.read.parquet(paths["Player_Summaries"]).collect()
     assert len(people) == 1 and people[0].steamid == 76561190000000001 and people[0].loccountrycode == "DE"
     assert people[0].primaryclanid == 103582790000000001 and people[0].realname is None
-    genres = sorted(rows_of(spark.read.parquet(written["Games_Genres"]).select("appid", "genre")), key=str)
+    genres = sorted(rows_of(spark.read.parquet(paths["Games_Genres"]).select("appid", "genre")), key=str)
     assert genres == sorted([(10, "Action"), (10, "Free to Play"), (20, None)], key=str)
-    ach = sorted(rows_of(spark.read.parquet(written["Achievement_Percentages"]).select("name", "percentage")))
+    ach = sorted(rows_of(spark.read.parquet(paths["Achievement_Percentages"]).select("name", "percentage")))
     assert ach == [("ACH_WIN_1", 12.5), ("ACH_WIN_2", None)]
-    assert spark.read.parquet(written["rejects"]).count() == 0
+    assert spark.read.parquet(paths["rejects"]).count() == 0
     # by default only the four ownership, membership, friend and catalog tables convert
     default = jobs.convert_dump(spark, lines, os.path.join(out_dir, "default"))
     assert spark.read.parquet(default["rejects"]).count() == 6

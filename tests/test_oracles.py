@@ -30,6 +30,7 @@ CASES = {
     "account_age_cohorts": (q.account_age_cohorts, profiles.ACCOUNT_AGE_COHORTS_SQL),
     "friend_counts": (q.friend_counts, friends.FRIEND_COUNTS_SQL),
     "friend_value_mean": (q.friend_value_mean, friends.FRIEND_VALUE_MEAN_SQL),
+    "friend_value_correlations": (q.friend_value_correlations, friends.FRIEND_VALUE_CORRELATIONS_SQL),
     "one_sided_friendships": (q.one_sided_friendships, friends.ONE_SIDED_FRIENDSHIPS_SQL),
     "group_statistics": (q.group_statistics, groups.GROUP_STATISTICS_SQL),
     "users_number_of_groups": (q.users_number_of_groups, groups.USERS_NUMBER_OF_GROUPS_SQL),
