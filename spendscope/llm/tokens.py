@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -59,8 +58,8 @@ class Encoder:
         stops = {word for word in new if word[-1:] in self.stops and word[-2:-1].isalpha()}
         whole = []
         for word in (new - stops) | {word[:-1] for word in stops}.difference(self.cache):
-            start = word[1:2] if word[:1] == "\n" else word[:1]
-            if start and not start.isspace() and not word[-1].isspace():
+            stem = word[1:] if word[:1] == "\n" else word
+            if stem and stem == stem.strip():
                 whole.append(word)
             else:
                 self.cache[word] = None
@@ -68,7 +67,7 @@ class Encoder:
             words = whole[at:at + _CHUNK]
             chunk = [x if x[0] == "\n" else " " + x for x in words]
             ids = self._ids("".join(chunk))
-            ends = np.cumsum([len(x.encode()) for x in chunk])
+            ends = np.cumsum(list(map(len, map(str.encode, chunk))))
             cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
             data, width, start = ids.tobytes(), self.dtype.itemsize, 0
             for word, cut in zip(words, (cuts * width).tolist()):
@@ -82,7 +81,7 @@ class Encoder:
         """The ids of each text; none for null."""
         split = [x.replace("\n", " \n").split(" ") if x else [""] for x in texts]
         firsts = [words.pop(0) for words in split]
-        self._learn(set(chain.from_iterable(split)).difference(self.cache))
+        self._learn(set().union(*split).difference(self.cache))
         out = []
         for text, first, words in zip(texts, firsts, split):
             found = list(map(self.cache.get, words))
