@@ -112,6 +112,23 @@ def test_cutoffs_need_evidence_and_spare_good_documents(spark):
     assert quality.good_documents(docs.where("doc_id < 0"), labels).count() == 0
 
 
+def test_small_languages_get_a_cutoff(spark):
+    good, noise = " ".join(varied(1, 40)), " ".join(x + "###" for x in varied(2, 40))
+    sizes = {"en": 900, "de": 480, "fr": 470, "es": 310}
+    rare = {f"x{i}": 30 for i in range(12)}
+
+    def rejected(sizes):
+        good_ids = [(1000 * n + i, lang) for n, (lang, size) in enumerate(sizes.items()) for i in range(size)]
+        rows = [(i, good, lang) for i, lang in good_ids] + [(-n, noise, lang) for n, lang in enumerate([*sizes, "unlabelled"], 1)]
+        labels = spark.createDataFrame([(i, 1) for i, _ in good_ids], "doc_id long, quality int")
+        verdicts = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).where("NOT kept")
+        return {r.row.lang for r in verdicts.collect()}
+
+    assert rejected(sizes) == {*sizes, "unlabelled"}
+    assert rejected({"en": 900, **rare}) == {"en", *rare, "unlabelled"}
+    assert rejected({"en": 900, "de": 100}) == {"en"}
+
+
 def test_shards_are_even_and_slots_gapless(spark, no_docs):
     sizes = random.Random(3)
     rows = [(i, None if i % 50 == 0 else "copy" if i % 3 == 0 else "x" * sizes.randrange(200) + str(i)) for i in range(3000)]
