@@ -40,6 +40,11 @@ ASIDE_WORDS = set("""
     pagination popup promo promoted recommended related replies reply respond search share sharing sidebar signup social
     sponsor sponsored subscribe subscription teaser toolbar widget
 """.split())
+#: Those of ``ASIDE_WORDS`` that name texts which are often articles themselves.
+OTHERS_WORDS = set("""
+    ad ads adv advert advertisement adverts comment comments discussion disqus promo promoted recommended related replies
+    reply respond sponsor sponsored teaser
+""".split())
 MAIN_WORDS = set("article body content entry main post story text".split())
 
 #: Labelled blocks of twelve made-up pages: what its element says (m main text, a surroundings, - nothing), words,
@@ -66,24 +71,38 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, int, int, str]] = []
-        self.open: list[tuple[str, int]] = []  # block elements and what they say of their text
+        self.open: list[tuple[str, int, bool]] = []  # block elements, what they say of their text, and if articles start afresh
+        self.seen_main = False
         self.parts: list[str] = []
         self.linked = self.links = 0
         self.hidden = ""
 
-    def _hint(self, tag: str, attributes: list[tuple[str, str | None]]) -> int:
-        """1 for main text, -1 for surroundings; those within an element stay so."""
-        outer = self.open[-1][1] if self.open else 0
+    def _hint(self, tag: str, attributes: list[tuple[str, str | None]]) -> tuple[int, bool]:
+        """1 for main text, -1 for surroundings, and whether an article inside may still be main text.
+
+        Those within an element stay so.  But a form or a class such as ``has-sidebar`` may also wrap
+        the whole page, so <main> and <article> start afresh there.  A form that opens the page says nothing.
+        """
+        _, outer, afresh = self.open[-1] if self.open else ("", 0, True)
         names = " ".join(value for name, value in attributes if name in ("class", "id", "role") and value)
         named = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())) if names else set()
+        if tag in ("body", "html"):
+            return 0, True
+        if afresh and (tag == "main" or ("role", "main") in attributes or tag == "article" and not named & OTHERS_WORDS):
+            return 1, True
+        if tag == "form" and not self.blocks and outer == 0 and not named & ASIDE_WORDS - {"form"}:
+            return 0, True
         if outer < 0 or tag in ASIDE_TAGS and not (tag == "header" and outer > 0) or named & ASIDE_WORDS:
-            return -1 if tag not in ("body", "html") else 0
-        return 1 if outer > 0 or tag in MAIN_TAGS or named & MAIN_WORDS else 0
+            firm = tag in ASIDE_TAGS - {"form"} or self.seen_main and named & OTHERS_WORDS
+            return -1, afresh and not firm
+        return 1 if outer > 0 or named & MAIN_WORDS else 0, True
 
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            self.blocks.append((self.open[-1][1] if self.open else 0, len(words), min(self.linked, len(words)), " ".join(words)))
+            hint = self.open[-1][1] if self.open else 0
+            self.seen_main |= hint > 0
+            self.blocks.append((hint, len(words), min(self.linked, len(words)), " ".join(words)))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -99,7 +118,7 @@ class _Blocks(HTMLParser):
             self.end_block()
             self.links = 0
             if tag not in VOID and tag not in ("p", "li"):  # these may lack an end tag
-                self.open.append((tag, self._hint(tag, attributes)))
+                self.open.append((tag, *self._hint(tag, attributes)))
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)

@@ -22,6 +22,15 @@ def test_main_text_leaves_surroundings_out():
     assert extraction.main_text(PAGE) == f"A & B {SENTENCE}. More text here. Short."
 
 
+def test_wrappers_around_the_page_keep_its_main_text():
+    around = f"<nav><a>Home</a></nav>{{}}<div class='related'><article>{SENTENCE}</article></div><footer>{SENTENCE}</footer>"
+    for start, end in (("<form id='aspnetForm'>", "</form>"), ("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='has-sidebar'>", "</div>")):
+        for tag in ("main", "article"):
+            inner = around.format(f"<{tag}><p>{SENTENCE} and so on</p></{tag}>")
+            assert extraction.main_text(f"<body>{start}{inner}{end}</body>") == f"{SENTENCE} and so on"
+    assert extraction.main_text(f"<body><form id='aspnetForm'><nav><a>Home</a></nav><div><p>{SENTENCE} {SENTENCE}</p></div></form>") == f"{SENTENCE} {SENTENCE}"
+
+
 def test_main_text_of_plain_pages():
     links = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(8))
     plain = f"<ul>{links}</ul><p>{SENTENCE} {SENTENCE}</p><p>{SENTENCE} {SENTENCE} and so on</p><ul>{links}</ul>"
