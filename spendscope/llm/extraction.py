@@ -10,6 +10,7 @@ decision tree, trained on the labelled blocks below, decides which blocks are ma
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -31,6 +32,13 @@ INLINE = {
 #: Elements that have no end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
+#: Elements whose end tag is often left out: the table or list they belong to, and which open ones in it they end.
+_CELLS, _GROUPS = ("td", "th"), ("thead", "tbody", "tfoot", "caption", "colgroup")
+ENDS = {
+    **dict.fromkeys(_CELLS, ("table", _CELLS)), "tr": ("table", ("tr", *_CELLS)),
+    **dict.fromkeys(_GROUPS, ("table", (*_GROUPS, "tr", *_CELLS))), **dict.fromkeys(("dt", "dd"), ("dl", ("dt", "dd"))),
+}
+
 #: Elements, and words in a class, id or role, that name surroundings or main text.
 ASIDE_TAGS = {"nav", "aside", "footer", "form", "header", "menu", "button", "dialog", "label"}
 MAIN_TAGS = {"article", "main"}
@@ -72,6 +80,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, int, int, str]] = []
         self.open: list[tuple[str, int, bool]] = []  # block elements, what they say of their text, and if articles start afresh
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` the elements of a name are
         self.seen_main = False
         self.parts: list[str] = []
         self.linked = self.links = 0
@@ -97,6 +106,18 @@ class _Blocks(HTMLParser):
             return -1, afresh and not firm
         return 1 if outer > 0 or named & MAIN_WORDS else 0, True
 
+    def _close(self, at: int) -> None:
+        """Close the open element at a place and all within it."""
+        while len(self.open) > at:
+            self.places[self.open.pop()[0]].pop()
+
+    def _end_earlier(self, owner: str, tags: tuple[str, ...]) -> None:
+        """Close the open elements of these names that are in the innermost ``owner``."""
+        start = self.places[owner][-1] if self.places[owner] else -1
+        ended = [self.places[tag][-1] for tag in tags if self.places[tag] and self.places[tag][-1] > start]
+        if ended:
+            self._close(min(ended))
+
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
@@ -118,7 +139,11 @@ class _Blocks(HTMLParser):
             self.end_block()
             self.links = 0
             if tag not in VOID and tag not in ("p", "li"):  # these may lack an end tag
-                self.open.append((tag, *self._hint(tag, attributes)))
+                if tag in ENDS:
+                    self._end_earlier(*ENDS[tag])
+                hint = self._hint(tag, attributes)
+                self.places[tag].append(len(self.open))
+                self.open.append((tag, *hint))
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
@@ -132,10 +157,8 @@ class _Blocks(HTMLParser):
             self.links = max(0, self.links - 1)
         elif tag not in INLINE:
             self.end_block()
-            for at in range(len(self.open) - 1, max(-1, len(self.open) - 64), -1):
-                if self.open[at][0] == tag:
-                    del self.open[at:]
-                    break
+            if self.places[tag]:
+                self._close(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:

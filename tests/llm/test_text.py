@@ -31,6 +31,16 @@ def test_wrappers_around_the_page_keep_its_main_text():
     assert extraction.main_text(f"<body><form id='aspnetForm'><nav><a>Home</a></nav><div><p>{SENTENCE} {SENTENCE}</p></div></form>") == f"{SENTENCE} {SENTENCE}"
 
 
+def test_surroundings_end_after_many_open_elements():
+    article = f"<article><p>{SENTENCE}</p></article>"
+    cells, terms = "<tr><td>Cell<td>Cell" * 50, "<dt>Term<dd>Text" * 50
+    for inside in (f"<table>{cells}</table>", f"<dl>{terms}</dl>", "<div>" * 100 + "Menu"):
+        assert extraction.main_text(f"<nav>{inside}</nav>{article}") == SENTENCE
+    parser = extraction._Blocks()
+    parser.feed(f"<table><tr><td><table>{cells}</table><dl>{terms}")
+    assert [x[0] for x in parser.open] == ["table", "tr", "td", "dl", "dd"]
+
+
 def test_main_text_of_plain_pages():
     links = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(8))
     plain = f"<ul>{links}</ul><p>{SENTENCE} {SENTENCE}</p><p>{SENTENCE} {SENTENCE} and so on</p><ul>{links}</ul>"
