@@ -1,17 +1,19 @@
 """Licence notices and licence texts inside documents, by likeness to templates.
 
-Texts are reduced to lower-case words.  A stretch of lines is compared with a template by the
-Dice coefficient of their sets of word pairs.  Two sets can only be alike if their sizes are,
-so a template is skipped unless its size lies within the bounds that the threshold sets.
+Texts are reduced to lower-case words.  A passage is compared with a template by the Dice
+coefficient of their sets of word pairs.  A passage alike enough must share so many pairs that at
+least one of the template's few rarest is among them, so most documents are passed over quickly.
 
-Stretches are found by their words: successive lines in which at least half of the word pairs
-occur in some template.  Copyright lines and lines of one word don't end a stretch.  A line is
-also compared on its own, for notices next to each other.
+In the others, a passage of up to a template's size is fitted wherever the shared pairs are dense
+enough, across line breaks.  Of passages that overlap, the one that explains most words counts.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -114,39 +116,98 @@ def dice(a: set, b: set) -> float:
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+class Template:
+    """A named text as its set of word pairs."""
+
+    def __init__(self, name: str, text: str, threshold: float):
+        self.name, self.threshold = name, threshold
+        ordered = word_pairs(text)
+        self.first, self.last, self.length, self.pairs = ordered[0], ordered[-1], len(ordered), set(ordered)
+        #: Fewest pairs that a passage alike enough shares, and most that it has.
+        self.least = math.ceil(threshold / (2 - threshold) * len(self.pairs) - 1e-9)
+        self.longest = math.floor((2 - threshold) / threshold * len(ordered) + 1e-9)
+
+    def _fit(self, pairs: list[tuple[str, str]], start: int) -> tuple[float, int, int]:
+        """Similarity, negative start and end of the most similar passage from ``start`` on."""
+        seen, shared, best = set(), 0, (0.0, -start, start)
+        for at in range(start, min(start + self.longest, len(pairs))):
+            if pairs[at] not in seen:
+                seen.add(pairs[at])
+                if pairs[at] in self.pairs:
+                    shared += 1
+                    similarity = 2 * shared / (len(self.pairs) + len(seen))
+                    if similarity > best[0]:
+                        best = (similarity, -start, at + 1)
+            elif pairs[at] == self.last and at - start < self.length and best[0] == 2 * shared / (len(self.pairs) + len(seen)):
+                best = (best[0], -start, at + 1)  # the text ends with words that it had before
+        return best
+
+    def passages(self, pairs: list[tuple[str, str]], places: dict[tuple[str, str], list[int]]) -> Iterator[tuple[float, int, int]]:
+        """``similarity, start, end`` of passages alike enough that don't overlap, for the places of each pair."""
+        hits = sorted(at for pair in self.pairs & places.keys() for at in places[pair])
+        dense = [
+            at for i, at in enumerate(hits[:max(0, len(hits) - self.least + 1)])
+            if hits[i + self.least - 1] - at < self.longest and (i == 0 or hits[i - 1] < at - 1 or pairs[at] == self.first)
+        ]
+        slack, i = self.longest - self.least, 0
+        while i < len(dense):
+            best, tried, last = (0.0, -dense[i], 0), i, bisect_right(dense, dense[i] + slack)
+            while tried < last:  # a better start may be followed by one that is better still
+                best = max(best, *(self._fit(pairs, at) for at in dense[tried:last]))
+                tried, last = last, max(last, bisect_right(dense, slack - best[1]))
+            similarity, start, end = best
+            if similarity >= self.threshold:
+                yield similarity, -start, end
+                last = bisect_left(dense, end)
+            i = last
+
+
 class Templates:
-    """Named templates as sets of word pairs, smallest first."""
+    """Named templates, found by the rarest of their word pairs."""
 
     def __init__(self, templates: list[tuple[str, str]], threshold: float = THRESHOLD):
         self.threshold = threshold
-        self.sets = sorted(((set(word_pairs(text)), name) for name, text in templates), key=lambda x: (len(x[0]), x[1]))
-        self.known = set().union(*(pairs for pairs, _ in self.sets))
-
-    def best(self, pairs: set) -> tuple[float, str] | None:
-        """The most similar template, or None if none is similar enough."""
-        low, high = (self.threshold / (2 - self.threshold) * len(pairs), (2 - self.threshold) / self.threshold * len(pairs))
-        near = [(dice(pairs, template), name) for template, name in self.sets if pairs and low <= len(template) <= high]
-        found = max(near, default=None)
-        return found if found and found[0] >= self.threshold else None
+        self.all = [Template(name, text, threshold) for name, text in templates]
+        uses = Counter(pair for template in self.all for pair in template.pairs)
+        self.by_rare_pair: dict[tuple[str, str], list[Template]] = defaultdict(list)
+        for template in self.all:
+            # long words are rarer in other texts
+            rarest = sorted(template.pairs, key=lambda pair: (-min(map(len, pair)), uses[pair], pair))
+            for pair in rarest[:len(rarest) - template.least + 1]:
+                self.by_rare_pair[pair].append(template)
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """``licence, similarity, first_line, n_lines`` of each licence in a text, lines numbered from 0."""
-        found, stretch = [], []  # of (line number, pairs)
-        for number, line in enumerate([*(text or "").split("\n"), None]):
-            pairs = word_pairs(line) if line is not None else []
-            if pairs and 2 * sum(map(self.known.__contains__, pairs)) >= len(pairs):
-                stretch.append((number, line))
-            elif stretch and (line is None or pairs and not line.lower().lstrip().startswith("copyright")):
-                found += self._of_stretch(stretch)
-                stretch = []
-        return found
-
-    def _of_stretch(self, lines: list[tuple[int, str]]) -> list[tuple[str, float, int, int]]:
-        whole = self.best(set(word_pairs(" ".join(line for _, line in lines))))
-        if whole:
-            return [(whole[1], whole[0], lines[0][0], lines[-1][0] - lines[0][0] + 1)]
-        single = ((number, self.best(set(word_pairs(line)))) for number, line in lines)
-        return [(best[1], best[0], number, 1) for number, best in single if best]
+        words = _WORD.findall((text or "").lower())
+        if self.by_rare_pair.keys().isdisjoint(zip(words, words[1:])):
+            return []
+        words, lines = self._words(text)
+        pairs, places = list(zip(words, words[1:])), defaultdict(list)
+        for at, pair in enumerate(pairs):
+            places[pair].append(at)
+        near = {id(x): x for pair in self.by_rare_pair.keys() & places.keys() for x in self.by_rare_pair[pair]}
+        passages = []
+        for template in near.values():
+            for similarity, start, end in template.passages(pairs, places):
+                # pairs in both, less those in only one of the two
+                size = len(template.pairs) + len(set(pairs[start:end]))
+                passages.append((round((1.5 * similarity - 1) * size, 6), similarity, template.name, start, end))
+        found, taken = [], bytearray(len(pairs))
+        for _, similarity, name, start, end in sorted(passages, reverse=True):
+            if not any(taken[start:end]):
+                taken[start:end] = b"\1" * (end - start)
+                found.append((start, name, similarity, lines[start], lines[end] - lines[start] + 1))
+        return [x[1:] for x in sorted(found)]
+
+    def _words(self, text: str) -> tuple[list[str], list[int]]:
+        """The words of a text and their line numbers, without copyright lines that name no licence."""
+        words, lines = [], []
+        for number, line in enumerate(text.split("\n")):
+            some = _WORD.findall(line.lower())
+            if some[:1] != ["copyright"] or not self.by_rare_pair.keys().isdisjoint(zip(some, some[1:])):
+                words += some
+                lines += [number] * len(some)
+        return words, lines
 
 
 @cache

@@ -77,8 +77,19 @@ def test_size_bounds_skip_no_match():
     templates = licences.standard_templates()
     for text in [*licences.TEXTS.values(), "Licensed under the MIT License", SENTENCE]:
         pairs = set(licences.word_pairs(text))
-        everything = max((licences.dice(pairs, x), name) for x, name in templates.sets)
-        assert templates.best(pairs) == (everything if everything[0] >= licences.THRESHOLD else None)
+        everything = max((licences.dice(pairs, x.pairs), x.name) for x in templates.all)
+        found = [(similarity, name) for name, similarity, *_ in templates.scan(text)]
+        assert found == ([everything] if everything[0] >= licences.THRESHOLD else [])
+
+
+def test_licences_that_follow_each_other():
+    wrap = lambda name: "\n".join(re.findall(r".{1,70}(?:\s|$)", re.sub(r"\s+", " ", licences.TEXTS[name]).strip()))
+    scan = licences.standard_templates().scan
+    for names in (["MIT", "Apache-2.0"], ["MIT", "ISC"], ["MIT", "MIT"], ["BSD-3-Clause", "MIT", "BSD-2-Clause", "ISC"]):
+        for between in ("\n", "\n\nCopyright (c) 2020 A. Person\n\n"):
+            assert [x[0] for x in scan(between.join(map(wrap, names)))] == names
+    line = "/*! jQuery v3.5.1 | (c) JS Foundation and other contributors | Released under the MIT License. */"
+    assert scan(f"{SENTENCE}\n{line}\n{SENTENCE}") == [("MIT", 1.0, 1, 1)]
 
 
 def test_leaks_survive_changed_words(spark, odd_docs, no_docs):
