@@ -16,6 +16,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
+from importlib import resources
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,6 +40,8 @@ NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
 }
 
 NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}"]
@@ -93,16 +96,37 @@ TEXTS = {
         WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
         governing permissions and limitations under the License.
     """,
-    "GPL-3.0": """
-        This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-        License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
-        version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
-        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
-        details. You should have received a copy of the GNU General Public License along with this program. If not, see
-        https://www.gnu.org/licenses/.
+    "MPL-2.0": """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
     """,
 }
 
+#: The notice of the GNU licences, their names and versions in it, and its usual endings.
+_GNU = """
+    This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the
+    Free Software Foundation, either version {version} of the License, or (at your option) any later version. This {what} is
+    distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details. You should have received a copy of
+    the GNU {name} along with this {what}{ending}
+"""
+GNU_NAMES = {
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+GNU_ENDINGS = [
+    ". If not, see https://www.gnu.org/licenses/.",
+    "; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+]
+GNU_NOTICES = [
+    (licence, _GNU.format(what=what, name=name, version=version, ending=ending))
+    for licence, (name, version) in GNU_NAMES.items() for what in ("program", "library") for ending in GNU_ENDINGS
+]
+
 _WORD = re.compile(r"\w+")
 
 
@@ -210,6 +234,12 @@ class Templates:
         return words, lines
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Name and text of the long licences, from the folder ``licence_texts``."""
+    files = sorted((resources.files(__package__) / "licence_texts").iterdir(), key=lambda file: file.name)
+    return [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files if file.name.endswith(".txt")]
+
+
 @cache
 def standard_templates() -> Templates:
     """Notices in their usual wordings, and the licence texts."""
@@ -217,7 +247,7 @@ def standard_templates() -> Templates:
         (licence, form.format(article + name))
         for licence, names in NAMES.items() for name in names for form in NOTICES for article in ("", "the ")
     ]
-    return Templates([*notices, *TEXTS.items()])
+    return Templates([*notices, *TEXTS.items(), *GNU_NOTICES, *full_texts()])
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

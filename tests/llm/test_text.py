@@ -92,6 +92,15 @@ def test_licences_that_follow_each_other():
     assert scan(f"{SENTENCE}\n{line}\n{SENTENCE}") == [("MIT", 1.0, 1, 1)]
 
 
+def test_most_similar_licence_wins():
+    scan = licences.standard_templates().scan
+    for name, text in [*licences.GNU_NOTICES, *licences.full_texts()]:
+        assert [(x[0], x[1] > 0.99) for x in scan(text)] == [(name, True)]
+    for name, text in licences.GNU_NOTICES:
+        older = text.replace("software:", "software;").replace("https://www.gnu.org", "<http://www.gnu.org").replace("51 Franklin Street, Fifth Floor", "59 Temple Place")
+        assert [x[0] for x in scan(f"{SENTENCE}\n{older}\n{SENTENCE}")] == [name]
+
+
 def test_leaks_survive_changed_words(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, " ".join(varied(20, 30))), (2, None), (3, ""), (4, "the lazy dog"), (5, " ".join(varied(21, 8)))], "item_id long, text string")
     changed, broken = varied(20, 30), varied(20, 30)
