@@ -28,23 +28,30 @@ BATCHES = 8
 #: Two hashes of a line, 96 bits together.
 KEY = ["h1", "h2"]
 
+#: What tells texts apart, also where several have one id.
+TEXT_KEY = ["doc_id", "text_hash"]
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
+
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
 def line_keys(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``doc_id, line_no, h1, h2`` of the lines long enough to count, numbered from 0.
+    """``doc_id, text_hash, line_no, h1, h2`` of the lines long enough to count, numbered from 0.
 
     Lines are equal if they are so after stripping white space at both ends and lower-casing A-Z.
     """
     capitals = "".join(map(chr, range(65, 91)))
-    lines = docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
+    lines = docs.select("doc_id", _text_hash(), F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
     keyed = lines.select(
-        "doc_id", "line_no", F.translate(F.btrim("line", F.lit(SPACE)), capitals, capitals.lower()).alias("key")
+        *TEXT_KEY, "line_no", F.translate(F.btrim("line", F.lit(SPACE)), capitals, capitals.lower()).alias("key")
     )
     return keyed.where(F.length("key") >= min_chars).select(
-        "doc_id", "line_no", F.xxhash64("key").alias("h1"), F.hash("key").alias("h2")
+        *TEXT_KEY, "line_no", F.xxhash64("key").alias("h1"), F.hash("key").alias("h2")
     )
 
 
@@ -98,13 +105,13 @@ def _id_batches(keys: DataFrame, batches: int) -> list[DataFrame]:
 
 
 def shared_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """``doc_id`` and the sorted numbers ``dropped`` of the lines it loses; only documents that lose some."""
+    """``doc_id, text_hash`` and the numbers ``dropped`` of the lines that text loses; only texts that lose some."""
     keys = materialise(line_keys(docs.where("doc_id IS NOT NULL")), "line-keys")
     runs = LineRuns()
     for batch in _id_batches(keys, batches):
         runs.add(batch)
     shared = materialise(runs.shared().select(*KEY, "last_doc"), "shared-lines")
-    return keys.join(shared, KEY).where("doc_id != last_doc").groupBy("doc_id").agg(
+    return keys.join(shared, KEY).where("doc_id != last_doc").groupBy(*TEXT_KEY).agg(
         F.collect_set("line_no").alias("dropped")
     )
 
@@ -115,13 +122,13 @@ def deduplicated_lines(docs: DataFrame, keep: list[str], batches: int = BATCHES)
     The columns to keep come as the struct ``row``.  A line of at least 20 characters found in 3
     documents or more stays only in the largest ``doc_id`` that holds it, there with all its
     repeats.  A null text counts as one empty line and becomes empty.  Documents with a null
-    ``doc_id`` stay whole and don't count.  Rows repeated under one ``doc_id`` count as one
-    document.  An empty table gives no rows.
+    ``doc_id`` stay whole and don't count.  Rows under one ``doc_id`` count as one
+    document, but each text loses only its own shared lines.  An empty table gives no rows.
     """
     docs = docs.select(
         F.struct(*keep).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     )
-    joined = docs.join(shared_lines(docs, batches), "doc_id", "left")
+    joined = docs.withColumn("text_hash", _text_hash()).join(shared_lines(docs, batches), TEXT_KEY, "left")
     rest = F.transform(F.array(_lines(F.col("text"))), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped")), lambda at: F.get(lines, at)
     ), "\n"))[0]

@@ -40,6 +40,13 @@ def test_line_dedup_keeps_columns_and_rows_without_id(spark, odd_docs, no_docs):
     assert line_dedup.without_shared_lines(no_docs).count() == 0
 
 
+def test_texts_under_one_id_lose_only_their_own_lines(spark):
+    shared, own = "This line of text is shared by many documents.", "This line of text is in one document alone."
+    rows = [(1, f"{shared}\nfirst"), (1, f"{own}\n{shared}"), (2, shared), (3, shared)]
+    out = line_dedup.without_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in out.collect()) == [(1, own), (1, "first"), (2, ""), (3, shared)]
+
+
 def expected_groups(texts):
     sets = {}
     for doc_id, text in texts:
