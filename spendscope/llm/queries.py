@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import chat, decontamination, extraction, licences, line_dedup, near_duplicates, packing, quality
+from spendscope.llm import chat, decontamination, extraction, licences, line_dedup, mixing, near_duplicates, packing, quality, ranked_search
 from spendscope.llm import sharding, token_shards
 from spendscope.session import fresh_dir
 
@@ -51,6 +51,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(_read(spark, tables_dir, "documents"))
 
 
+def mixed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens go in sequences of 2048 that mirror the sources of all documents."""
+    pieces = mixing.pack_mixture(_read(spark, tables_dir, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality measures and whether it is kept."""
     verdicts = quality.quality_verdicts(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"), keep=["doc_id"])
@@ -64,6 +70,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.benchmark_leaks(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
 
 
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token shards and describe each document as read back from them."""
     path = fresh_dir(spark, "token-shards")

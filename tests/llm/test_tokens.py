@@ -16,7 +16,6 @@ from tests.llm.conftest import odd_texts
 
 def plain_ids(text):
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -24,7 +23,6 @@ def test_cached_encoding_equals_the_tokenizer():
     letters = random.Random(1)
     texts = odd_texts() + ["".join(letters.choices("ab. ,\n\t'!1\r é<|>", k=letters.randrange(15))) for _ in range(500)]
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     wanted = [x.ids for x in tokenizer.encode_batch([x or "" for x in texts], add_special_tokens=False)]
     assert [np.frombuffer(x, "<u2").tolist() for x in encoder(tokenizer_path()).encode(texts)] == wanted
 
