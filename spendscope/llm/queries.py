@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm import chat, decontamination, extraction, licences, line_dedup, mixing, near_duplicates, packing, quality, ranked_search
-from spendscope.llm import sharding, token_shards
+from spendscope.llm import sharding, token_shards, turn_repair
 from spendscope.session import fresh_dir
 
 #: A made-up conversation whose texts imitate a chat template.
@@ -128,3 +128,28 @@ def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda batches: (pd.DataFrame(some) for some in batched(_digests(batches), 1000)),
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )
+
+
+def _repaired_digests(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
+    """The digest of each repaired conversation, whose turns come one after another."""
+    rows = (row for batch in batches for row in zip(batch["conv_id"], batch["role"], batch["text"]))
+    for conv_id, turns in groupby(rows, key=lambda row: row[0]):
+        digest, between = hashlib.sha256(), ""
+        for _, role, text in turns:
+            digest.update(f"{between}{role}:{text}".encode())
+            between = "\n"
+        yield {"conv_id": conv_id, "repaired_sha256": digest.hexdigest()}
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Per conversation its faults, its cheapest repair and a digest of the repaired turns."""
+    report, repaired = turn_repair.repair_conversations(turns)
+    digests = repaired.select("conv_id", "step", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "step").mapInPandas(
+        lambda batches: (pd.DataFrame(some) for some in batched(_repaired_digests(batches), 1000)), "conv_id long, repaired_sha256 string"
+    )
+    numbers = turns.select("conv_id", "turn").distinct().groupBy("conv_id").agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count("turn"), F.lit(0)).alias("gaps")
+    )
+    return report.join(numbers, "conv_id").join(digests, "conv_id", "left").withColumn(
+        "repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256))
+    )
