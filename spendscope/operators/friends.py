@@ -86,6 +86,61 @@ def friend_value_correlations(friends: DataFrame, accounts: DataFrame) -> DataFr
     return ordered.agg(F.array(*map(row, metrics)).alias("rows")).select(F.inline("rows"))
 
 
+#: Share of influence that comes from friends; the rest is the same for everybody.
+FROM_FRIENDS = 0.85
+
+
+def player_influence(friends: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """Per player in some friendship: ``influence``, which friends pass on in equal parts (PageRank).
+
+    All influences add up to 1.  Influence is passed on until no player's changes by more than
+    ``tolerance`` of itself.  As friendship is mutual, Chebyshev's method (Golub and Varga, 1961)
+    needs a third of the rounds of plain repetition.  Each round is written as a table.
+    """
+    pairs = materialise(_both_directions(friendships(friends)), "friend-pairs")
+    counts = pairs.groupBy("steamid").agg(F.count(F.lit(1)).alias("friends"))
+    total = counts.agg(F.count(F.lit(1)).alias("players"), F.sum("friends").alias("listed"))
+    state = materialise(counts.crossJoin(F.broadcast(total)).select(
+        "steamid", "friends", ((1 - FROM_FRIENDS) / F.col("players")).alias("base"),
+        (F.col("friends") / F.col("listed")).alias("influence"), F.lit(0.0).alias("before"),
+    ), "influence")
+    weight, change = 1.0, 1.0
+    while change > tolerance:
+        shares = state.select(F.col("steamid").alias("friend"), (F.col("influence") / F.col("friends")).alias("share"))
+        received = pairs.join(shares, "friend").groupBy("steamid").agg((FROM_FRIENDS * F.sum("share")).alias("received"))
+        renewed = F.col("before") + weight * (F.col("base") + F.col("received") - F.col("before"))
+        state = materialise(state.join(received, "steamid").select(
+            "steamid", "friends", "base", renewed.alias("influence"), F.col("influence").alias("before")
+        ), "influence")
+        change = state.agg(F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()[0] or 0.0
+        weight = 1 / (1 - FROM_FRIENDS**2 * weight / (2 if weight == 1 else 4))
+    return state.select("steamid", "influence")
+
+
+def friend_circle_closeness(friends: DataFrame) -> DataFrame:
+    """Per player: ``friends``, the ``linked_pairs`` of them who are friends too, and their share of all pairs.
+
+    Every friendship is seen from the player with fewer friends, and only their more popular
+    friends are paired.  Nobody has more of these than the square root of twice all
+    friendships, so a player with very many friends does not create all their pairs.
+    """
+    edges = materialise(friendships(friends), "friendships")
+    counts = materialise(_both_directions(edges).groupBy("steamid").agg(F.count(F.lit(1)).alias("friends")), "friend-counts")
+    place = {side: counts.select(F.col("steamid").alias(side), F.struct("friends", "steamid").alias(f"at_{side}")) for side in "ab"}
+    upward = materialise(edges.join(place["a"], "a").join(place["b"], "b").select(
+        F.least("at_a", "at_b").alias("low"), F.greatest("at_a", "at_b").alias("high")
+    ).select(F.col("low.steamid").alias("low"), "high"), "upward-friendships")
+    other = upward.select("low", F.col("high").alias("higher"))
+    paired = upward.join(other, "low").where("high < higher").select("low", F.col("high.steamid").alias("middle"), F.col("higher.steamid").alias("top"))
+    triangles = paired.join(upward.select(F.col("low").alias("middle"), F.col("high.steamid").alias("top")), ["middle", "top"])
+    linked = triangles.select(F.explode(F.array("low", "middle", "top")).alias("steamid")).groupBy("steamid").agg(F.count(F.lit(1)).alias("linked"))
+    pairs = F.col("friends") * (F.col("friends") - 1) / 2
+    return counts.join(linked, "steamid", "left").select(
+        "steamid", "friends", F.coalesce("linked", F.lit(0)).alias("linked_pairs"),
+        F.try_divide(F.coalesce("linked", F.lit(0)), pairs).alias("closeness"),
+    )
+
+
 def friend_components(friends: DataFrame) -> DataFrame:
     """Per player in some friendship: the smallest id of its community and the community size.
 
@@ -123,6 +178,15 @@ FRIEND_COUNTS_SQL = "WITH " + _FRIENDSHIPS_SQL + """
 SELECT steamid, count(*)::BIGINT AS friends FROM d GROUP BY steamid
 """
 
+FRIEND_CIRCLE_CLOSENESS_SQL = "WITH " + _FRIENDSHIPS_SQL + """,
+c AS (SELECT steamid, count(*)::BIGINT AS friends FROM d GROUP BY steamid),
+l AS (SELECT x.steamid, count(*)::BIGINT AS linked_pairs
+      FROM d x JOIN d y ON x.steamid = y.steamid AND x.friend < y.friend JOIN f ON f.a = x.friend AND f.b = y.friend GROUP BY x.steamid)
+SELECT steamid, friends, coalesce(linked_pairs, 0) AS linked_pairs,
+       coalesce(linked_pairs, 0) / nullif(friends * (friends - 1) / 2, 0) AS closeness
+FROM c LEFT JOIN l USING (steamid)
+"""
+
 ONE_SIDED_FRIENDSHIPS_SQL = """
 WITH e AS (SELECT steamid_a, steamid_b, min(dateretrieved) AS first_listed FROM friends
            WHERE relationship = 'friend' AND steamid_a <> steamid_b GROUP BY 1, 2)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.functions import stats
-from spendscope.operators import catalog, concentration, friends, groups, models, profiles, quality, segments, valuation
+from spendscope.operators import catalog, concentration, friends, groups, libraries, models, profiles, quality, recommendations, segments, valuation
 from spendscope.session import fresh_dir, materialise
 from spendscope.sources import dump
 from spendscope.sources.tables import Tables
@@ -186,6 +186,35 @@ def friend_value_correlations(spark: SparkSession, tables_dir: str) -> DataFrame
     return friends.friend_value_correlations(t.friends, _accounts(t))
 
 
+def player_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's influence in the friendship graph."""
+    return friends.player_influence(Tables(spark, tables_dir).friends)
+
+
+def friend_circle_closeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each player's friends are friends with each other."""
+    return friends.friend_circle_closeness(Tables(spark, tables_dir).friends)
+
+
+def game_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten games for each player, learned from 70% of all owned pairs."""
+    t = Tables(spark, tables_dir)
+    pairs = recommendations.learned_from(recommendations.owned_pairs(t.owned_games, t.apps))
+    return recommendations.recommend_games(materialise(pairs, "learned-pairs"))
+
+
+def games_owned_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of paid games that at least 1% of players own together."""
+    t = Tables(spark, tables_dir)
+    return libraries.games_owned_together(t.owned_games, t.apps)
+
+
+def near_equal_libraries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players whose paid games are nearly the same as another player's."""
+    t = Tables(spark, tables_dir)
+    return libraries.near_equal_libraries(t.owned_games, t.apps)
+
+
 def player_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's segment, from small spenders to big ones."""
     return segments.player_segments(_accounts(Tables(spark, tables_dir)))
