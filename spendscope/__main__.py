@@ -55,7 +55,7 @@ def parser() -> argparse.ArgumentParser:
     convert.add_argument("--input", required=True, help="a .sql file or a folder of them")
     convert.add_argument("--out", required=True)
     convert.add_argument("--csv", action="store_true", help="write CSV with a header instead of Parquet")
-    convert.add_argument("--all-tables", action="store_true", help="also convert profile, genre, firm and achievement dumps")
+    convert.add_argument("--only", nargs="+", choices=list(jobs.CLUSTER_KEYS), help="dump tables to convert, by default all")
 
     lookup = sub.add_parser("lookup", help="print the account row of one player")
     lookup.add_argument("--tables", required=True)
@@ -74,9 +74,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "refresh":
         jobs.full_refresh(spark, args.tables, args.out).show(truncate=False)
     elif args.command == "convert-dump":
-        tables = list(jobs.ALL_CLUSTER_KEYS) if args.all_tables else None
         written = jobs.convert_dump(
-            spark, dump.read_dump_files(spark, args.input), args.out, fmt="csv" if args.csv else "parquet", tables=tables
+            spark, dump.read_dump_files(spark, args.input), args.out, fmt="csv" if args.csv else "parquet", tables=args.only
         )
         for name, path in written.items():
             print(f"{name}\t{path}")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -115,6 +116,34 @@ def model_terms(model: LinearRegressionModel, spark) -> DataFrame:
     return spark.createDataFrame(rows, "term string, estimate double")
 
 
+def spend_model_certainty(
+    user_groups: DataFrame, model: LinearRegressionModel, seed: int = 42, train_percent: int = 70
+) -> DataFrame:
+    """How certain each term is: ``term, estimate, standard_error, lower, upper`` with a 95% interval.
+
+    Errors may grow with the library, so the variances are the robust ones of White (1980).  The
+    sums are taken on the executors; the driver solves a 4x4 system.  Where the features don't
+    determine the terms, the last three columns are null.
+    """
+    train = _assemble(_model_frame(user_groups, seed, train_percent).where("is_train"))
+    error = F.col(SPEND_LABEL) - F.col("prediction")
+    values = [F.lit(1.0), *map(F.col, SPEND_FEATURES)]
+    cells = [(i, j) for i in range(len(values)) for j in range(len(values))]
+    sums = model.transform(train).agg(
+        *(F.sum(values[i] * values[j]).alias(f"a{i}{j}") for i, j in cells), *(F.sum(error * error * values[i] * values[j]).alias(f"b{i}{j}") for i, j in cells)
+    ).first()
+    a, b = (np.array([sums[f"{side}{i}{j}"] for i, j in cells], float).reshape(len(values), -1) for side in "ab")
+    terms = [("intercept", float(model.intercept)), *zip(SPEND_FEATURES, map(float, model.coefficients))]
+    scale = np.sqrt(np.diag(a))
+    try:
+        inverse = np.linalg.inv(a / np.outer(scale, scale))
+        errors = (np.sqrt(np.diag(inverse @ (b / np.outer(scale, scale)) @ inverse)) / scale).tolist()
+    except np.linalg.LinAlgError:
+        errors = [None] * len(terms)
+    rows = [(term, value, e, *((None, None) if e is None else (value - 1.96 * e, value + 1.96 * e))) for (term, value), e in zip(terms, errors)]
+    return user_groups.sparkSession.createDataFrame(rows, "term string, estimate double, standard_error double, lower double, upper double")
+
+
 def spend_model_holdout(
     user_groups: DataFrame, model: LinearRegressionModel, seed: int = 42, train_percent: int = 70
 ) -> DataFrame:

@@ -188,9 +188,8 @@ def full_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- dump conversion ---------------------------------------------------------------------
 
-CLUSTER_KEYS = {"Games": "steamid", "Groups": "steamid", "Friends": "steamid_a", "App_ID_Info": "appid"}
-ALL_CLUSTER_KEYS = {
-    **CLUSTER_KEYS, "Player_Summaries": "steamid", "Games_Genres": "appid", "Games_Developers": "appid",
+CLUSTER_KEYS = {
+    "Games": "steamid", "Groups": "steamid", "Friends": "steamid_a", "App_ID_Info": "appid", "Player_Summaries": "steamid", "Games_Genres": "appid", "Games_Developers": "appid",
     "Games_Publishers": "appid", "Achievement_Percentages": "appid",
 }
 
@@ -205,18 +204,17 @@ def convert_dump(
     second pass over the text.  Each typed table is clustered by its key: rows of one key in one
     file, files in key order, rows sorted by the key as a number.  ``files`` fixes their number,
     which otherwise follows the data; ``fmt="csv"`` writes CSV with a header.  ``tables`` chooses the dump tables to convert
-    (by default Games, Groups, Friends and App_ID_Info; any of ``schemas.DUMP_TABLES``);
-    tuples of other tables go to the quarantine.  Returns the written paths by table; the folder
+    among those of ``schemas.DUMP_TABLES``, by default all; tuples of other tables go to the quarantine.  Returns the written paths by table; the folder
     can be read as a folder of raw tables.
     """
-    names = tables or list(schemas.CONVERTED_DUMP_TABLES)
-    counts = {name: schemas.ALL_DUMP_FIELD_COUNTS[name] for name in names}
+    names = tables or list(schemas.DUMP_TABLES)
+    counts = {name: schemas.DUMP_FIELD_COUNTS[name] for name in names}
     tuples_path = f"{out_dir}/_tuples"
     write_parquet(dump.dump_tuples(lines, counts), tuples_path)
     tuples = spark.read.parquet(tuples_path)
     paths = {name: f"{out_dir}/{schemas.DUMP_TABLES[name]}.{fmt}" for name in names}
     run_concurrently([
-        *(lambda name=name: write_clustered(dump.typed_table(tuples, name), paths[name], ALL_CLUSTER_KEYS[name], files, fmt)
+        *(lambda name=name: write_clustered(dump.typed_table(tuples, name), paths[name], CLUSTER_KEYS[name], files, fmt)
           for name in names),
         lambda: write_parquet(dump.dump_rejects(lines, counts), f"{out_dir}/_rejects"),
     ], workers)
@@ -230,7 +228,7 @@ def dump_to_csv(spark: SparkSession, lines: DataFrame, out_dir: str, workers: in
     the same first field share a file.  Rejects go to ``_rejects``.  Returns the written paths by
     dump table.
     """
-    counts = schemas.ALL_DUMP_FIELD_COUNTS
+    counts = schemas.DUMP_FIELD_COUNTS
     tuples = materialise(dump.dump_tuples(lines, counts), "dump-tuples")
 
     def write(name: str, path: str) -> None:

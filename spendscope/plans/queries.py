@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.functions import stats
-from spendscope.operators import catalog, concentration, friends, groups, libraries, models, profiles, quality, recommendations, segments, valuation
+from spendscope.operators import catalog, concentration, firms, friends, groups, libraries, models, periods, profiles, quality
+from spendscope.operators import recommendations, segments, valuation
 from spendscope.session import fresh_dir, materialise
 from spendscope.sources import dump
 from spendscope.sources.tables import Tables
@@ -87,6 +88,19 @@ def genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valuation.genre_profile(t.owned_games, t.apps, t.app_genres)
 
 
+def genre_profile_genre_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The genre profile with each game counted once per genre row of its app."""
+    t = Tables(spark, tables_dir)
+    return valuation.genre_profile(t.owned_games, t.apps, t.app_genres, genre_weighted=True)
+
+
+def value_percentiles_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentiles of library value for each month and all days, from stored daily summaries."""
+    t, path = Tables(spark, tables_dir), fresh_dir(spark, "daily-values")
+    periods.write_daily_summaries(periods.daily_value_summaries(t.owned_games, t.apps), path)
+    return periods.monthly_percentiles(spark, path)
+
+
 def player_top_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's genre with the most owned games."""
     t = Tables(spark, tables_dir)
@@ -125,6 +139,12 @@ def publisher_owned_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.firm_owned_value(t.owned_games, t.apps, t.app_publishers, "publisher")
 
 
+def firm_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of developer and publisher names that probably mean the same firm."""
+    t = Tables(spark, tables_dir)
+    return firms.firm_spellings(t.app_developers, t.app_publishers)
+
+
 def achievement_summary_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app: achievements, rows and mean, lowest and highest share of owners earning them."""
     t = Tables(spark, tables_dir)
@@ -468,6 +488,12 @@ def spend_model_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.model_terms(models.load_spend_model(path), spark)
 
 
+def spend_model_certainty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard errors and 95% intervals of the spend model's terms."""
+    user_groups = _written_user_groups(spark, tables_dir)
+    return models.spend_model_certainty(user_groups, models.fit_spend_model(user_groups))
+
+
 def spend_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete test rows with actual and predicted library value."""
     user_groups = _written_user_groups(spark, tables_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spendscope.plans import jobs
 from spendscope.session import fresh_dir
 from spendscope.sources.files import read_csv_texts
+from spendscope.sources.inference import column_types
 from spendscope.sources.tables import Tables
 
 
@@ -111,6 +112,13 @@ def dump_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [records(name, path) for name, path in written.items()])
 
 
+def csv_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type of every column of a converted dump, found from all values of its CSV tables."""
+    written = jobs.dump_to_csv(spark, Tables(spark, tables_dir).full_dump_lines, fresh_dir(spark, "dump-csv"))
+    found = [column_types(read_csv_texts(spark, path)).select(F.lit(name).alias("table_name"), "*") for name, path in written.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 def refresh_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts and value of the derived tables built from the text of a full dump alone."""
     return jobs.refresh_from_dump(spark, Tables(spark, tables_dir).full_dump_lines, fresh_dir(spark, "from-dump"))

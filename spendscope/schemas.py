@@ -60,12 +60,8 @@ DUMP_TABLES: dict[str, str] = {
     "Games_Publishers": "app_publishers",
     "Achievement_Percentages": "achievement_percentages",
 }
-# Tables the conversion accepts by default; tuples of other tables are set aside.
-CONVERTED_DUMP_TABLES = ["Games", "Groups", "Friends", "App_ID_Info"]
-DUMP_FIELD_COUNTS: dict[str, int] = {name: len(RAW_TABLES[DUMP_TABLES[name]].fields) for name in CONVERTED_DUMP_TABLES}
-# Every table a crawler dump can hold, for converting profile, genre, firm and achievement
-# dumps as well.
-ALL_DUMP_FIELD_COUNTS: dict[str, int] = {name: len(RAW_TABLES[table].fields) for name, table in DUMP_TABLES.items()}
+# How many fields a tuple of each table has; others, and tuples of other tables, are set aside.
+DUMP_FIELD_COUNTS: dict[str, int] = {name: len(RAW_TABLES[table].fields) for name, table in DUMP_TABLES.items()}
 
 # Derived tables written by the jobs, with their file format.
 ACCOUNT = _schema(

@@ -10,14 +10,17 @@ aggregation upstream down to ``files`` tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Standard quoting, with white space and line breaks inside texts kept.
-CSV_OPTIONS = {
-    "header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-}
+# Standard quoting, with white space inside texts kept.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _reader(spark: SparkSession, texts: bool) -> DataFrameReader:
+    """Texts may hold line breaks.  Files without texts are read line by line, so that large ones are split."""
+    return spark.read.options(**CSV_OPTIONS, multiLine=texts)
 
 
 def _marked(df: DataFrame) -> DataFrame:
@@ -51,14 +54,18 @@ def write_csv(df: DataFrame, path: str, files: int | None = None, key: str | Non
     _marked(_capped(df, files, key)).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a CSV table written by ``write_csv`` with its declared schema (no inference)."""
-    return _unmarked(spark.read.options(**CSV_OPTIONS).schema(schema).csv(path))
+    split = _reader(spark, texts=False).schema(schema).csv(path)
+    return _unmarked(_reader(spark, texts=True).schema(schema).csv(path)) if "string" in dict(split.dtypes).values() else split
 
 
-def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV table written by ``write_csv`` as texts, its columns named by the header."""
-    return _unmarked(spark.read.options(**CSV_OPTIONS).csv(path))
+def read_csv_texts(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Read a CSV table written by ``write_csv`` as texts, its columns named by the header.
+
+    Without ``line_breaks`` inside values, large files are split between tasks.
+    """
+    return _unmarked(_reader(spark, line_breaks).csv(path))
 
 
 def read_legacy_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

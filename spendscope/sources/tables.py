@@ -13,27 +13,29 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope.schemas import RAW_TABLES
 from spendscope.sources.files import read_csv_texts
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
     try:
         return spark.read.parquet(f"{path}.parquet")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         try:
-            return read_csv_texts(spark, f"{path}.csv")
+            texts = schema is None or any(isinstance(field.dataType, T.StringType) for field in schema)
+            return read_csv_texts(spark, f"{path}.csv", line_breaks=texts)
         except AnalysisException:
             raise missing
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of a folder with its declared columns and types."""
-    df = _stored(spark, f"{tables_dir.rstrip('/')}/{name}")
     schema = RAW_TABLES.get(name)
+    df = _stored(spark, f"{tables_dir.rstrip('/')}/{name}", schema)
     if schema is None:
         return df
     present = set(df.columns)

@@ -163,7 +163,7 @@ def test_preview_is_a_deterministic_top_k(spark):
 
 
 def _dumped(spark, folder, name):
-    tuples = dump.dump_tuples(Tables(spark, data_dir(folder)).full_dump_lines, schemas.ALL_DUMP_FIELD_COUNTS)
+    tuples = dump.dump_tuples(Tables(spark, data_dir(folder)).full_dump_lines, schemas.DUMP_FIELD_COUNTS)
     return dump.typed_table(tuples, name)
 
 
@@ -188,7 +188,7 @@ def test_refresh_from_dump_needs_nothing_but_the_dump(spark, out_dir, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_dump_to_csv_loses_nothing(spark, folder):
-    tuples = dump.dump_tuples(Tables(spark, data_dir(folder)).full_dump_lines, schemas.ALL_DUMP_FIELD_COUNTS)
+    tuples = dump.dump_tuples(Tables(spark, data_dir(folder)).full_dump_lines, schemas.DUMP_FIELD_COUNTS)
     back = Counter((r.table_name, tuple(r.fields)) for r in written.dump_to_csv(spark, data_dir(folder)).collect())
     assert back == Counter((r.table_name, tuple(r.fields)) for r in tuples.collect())
     assert len({name for name, _ in back}) == 9
@@ -212,7 +212,7 @@ def test_dump_conversion_of_every_crawler_table(spark, out_dir):
         ("g.sql", 1, "INSERT INTO `Games_Genres` VALUES (10,'Action'),(10,'Free to Play'),(20,NULL);"),
         ("a.sql", 1, "INSERT INTO `Achievement_Percentages` VALUES (10,'ACH_WIN_1',12.5),(10,'ACH_WIN_2',NULL);"),
     ], "file string, line_no long, line string")
-    paths = jobs.convert_dump(spark, lines, out_dir, tables=list(schemas.DUMP_TABLES))
+    paths = jobs.convert_dump(spark, lines, out_dir)
     people = spark.read.parquet(paths["Player_Summaries"]).collect()
     assert len(people) == 1 and people[0].steamid == 76561190000000001 and people[0].loccountrycode == "DE"
     assert people[0].primaryclanid == 103582790000000001 and people[0].realname is None
@@ -221,9 +221,8 @@ def test_dump_conversion_of_every_crawler_table(spark, out_dir):
     ach = sorted(rows_of(spark.read.parquet(paths["Achievement_Percentages"]).select("name", "percentage")))
     assert ach == [("ACH_WIN_1", 12.5), ("ACH_WIN_2", None)]
     assert spark.read.parquet(paths["rejects"]).count() == 0
-    # by default only the four ownership, membership, friend and catalog tables convert
-    default = jobs.convert_dump(spark, lines, os.path.join(out_dir, "default"))
-    assert spark.read.parquet(default["rejects"]).count() == 6
+    some = jobs.convert_dump(spark, lines, os.path.join(out_dir, "some"), tables=["Games", "Games_Genres"])
+    assert spark.read.parquet(some["rejects"]).count() == 3
 
 
 def test_genres_without_owned_copies_keep_a_row(spark):
