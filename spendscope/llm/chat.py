@@ -4,8 +4,9 @@ A turn's content is a list of typed parts: text, images, audio and documents.  A
 flattens the parts in order.  Each attachment becomes a numbered placeholder in the text, and
 its reference is recorded with the number of tokens that the model will expand it to.
 
-Control strings stand between ``<|`` and ``|>``.  Where a text itself contains such marks they
-are escaped, so no text can imitate the template, and the conversation can be read back.
+Control strings stand between ``<|`` and ``|>``.  Every ``|`` of a text is escaped, whatever is
+beside it.  So no text can imitate the template, not even one cut into several parts, and the
+conversation can be read back.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.llm.turns import numbered_turns
+
 #: Tokens that attachments expand to.
 PIXELS_PER_TOKEN_SIDE = 28
 AUDIO_TOKENS_PER_SECOND = 25
 DOCUMENT_TOKENS_PER_PAGE = 1024
 
-#: Turn numbers of one segment.  Only longer conversations are cut, so that none outgrows a row.
+#: Turns of one segment.  Only longer conversations are cut, so that none outgrows a row.
 SEGMENT_TURNS = 256
 
 PART_TYPE = "struct<type:string, text:string, ref:string, width:int, height:int, seconds:double, pages:int>"
@@ -33,9 +36,9 @@ SEGMENT_SCHEMA = """
     attachments array<struct<number:int, type:string, ref:string, n_tokens:long>>, attachment_tokens long
 """
 
-_MARK = re.compile(r"\\|(?<=<)\||(?<=\|)>")
+_MARK = re.compile(r"[\\|]")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_TURN = re.compile(r"<\|turn (.*?)\|>(.*?)<\|end\|>\n", re.DOTALL)
+_TURN = re.compile(r"<\|turn ((?:\\.|[^\\|])*)\|>(.*?)<\|end\|>\n", re.DOTALL)
 
 
 def escape(text: str) -> str:
@@ -127,15 +130,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """Conversations as text, one row each: see ``SEGMENT_SCHEMA``.
 
     ``turns`` has ``conv_id, turn, role, parts`` with ``parts`` an array of ``PART_TYPE``.  Turns
-    are ordered by number, a null one first of its segment, which is segment 0; repeated numbers are ordered by role and content, and
-    repeated rows stay.  A conversation with turn numbers of 256 and more has a row for each
-    ``segment`` of 256 numbers, in order.  ``loss_spans`` cover the assistant's text parts, in
+    are ordered by number, nulls first; repeated numbers are ordered by role and content, and
+    repeated rows stay.  A conversation of more than 256 turns has a row for each ``segment`` of
+    256, in order.  ``loss_spans`` cover the assistant's text parts, in
     characters of ``text``.  Null parts count as none, a null role as an empty one, and rows with
     a null ``conv_id`` as one conversation.  Other columns are ignored.
     """
-    segment = F.coalesce(F.floor(F.col("turn") / SEGMENT_TURNS), F.lit(0)).cast("long")
-    ordered = turns.select("conv_id", segment.alias("segment"), "turn", "role", "parts")
+    typed = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "parts")
+    placed = numbered_turns(typed).withColumn("segment", F.floor(F.col("at") / SEGMENT_TURNS))
     return (
-        ordered.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", "turn", "role", "parts")
-        .select(F.col("conv_id").cast("long"), "segment", "role", "parts").mapInPandas(_format, SEGMENT_SCHEMA)
+        placed.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "at")
+        .select("conv_id", "segment", "role", "parts").mapInPandas(_format, SEGMENT_SCHEMA)
     )

@@ -30,6 +30,12 @@ MASKS = ("111111", "1101011001", "110010010111", "1010110000111")
 SPAN = 13
 AGREEING = 11
 
+#: Items with fewer words than a seed counts have no spaced seeds.  They prove little when found.
+SEEDED = 6
+
+#: Places compared at a time.
+PORTION = 2_000_000
+
 #: Words of one block of benchmark items, on average.
 BLOCK_WORDS = 1_000_000
 
@@ -46,9 +52,14 @@ class BenchmarkIndex:
         self.words = np.array([w for x in numbers for w in x], np.int64)
         owner = np.repeat(np.arange(len(numbers)), [len(x) for x in numbers])
         self.seeds = []
-        for mask in MASKS:
+        sizes = np.diff(self.ends, prepend=0)
+        short = sorted({int(x) for x in sizes if 0 < x < SEEDED})
+        self.masks = [*MASKS, *("1" * size for size in short)]  # short items are found whole
+        for mask in self.masks:
             at, hashes = self._hashes(self.words, mask)
             inside = owner[at] == owner[at + len(mask) - 1]
+            if len(mask) < SEEDED:
+                inside &= sizes[owner[at]] == len(mask)
             order = np.argsort(hashes[inside], kind="stable")
             self.seeds.append((hashes[inside][order], at[inside][order]))
 
@@ -65,20 +76,49 @@ class BenchmarkIndex:
             hashes = mix(hashes + numbers[at + i].astype(np.uint64))
         return at, hashes
 
-    def _verified(self, numbers: np.ndarray, shift: int, item: int) -> tuple[int, int, int, int] | None:
-        """The agreeing stretch of a document and an item, the latter's words lying ``shift`` further on."""
+    def _seeded(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items and shifts at which a document and an item share a seed, each pair once.
+
+        A word repeated many times gives the same shift again and again, so places are expanded in
+        bounded portions and reduced to distinct ones.
+        """
+        pairs = [np.zeros(0, np.int64)]
+        width = len(numbers) + len(self.words) + 1  # shifts lie between -len(numbers) and len(self.words)
+        for mask, (hashes, positions) in zip(self.masks, self.seeds):
+            at, own = self._hashes(numbers, mask)
+            first, last = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
+            hit = np.flatnonzero(last > first)
+            at, first, size = at[hit], first[hit], (last - first)[hit]
+            portions = np.cumsum(size) // PORTION
+            for portion in np.unique(portions):
+                some = portions == portion
+                row = np.repeat(np.arange(some.sum()), size[some])
+                place = positions[first[some][row] + np.arange(len(row)) - (np.cumsum(size[some]) - size[some])[row]]
+                item = np.searchsorted(self.ends, place, "right")
+                pairs.append(np.unique(item * width + place - at[some][row] + len(numbers)))
+        found = np.unique(np.concatenate(pairs))
+        return found // width, found % width - len(numbers)
+
+    def _best_stretch(self, numbers: np.ndarray, item: int, shifts: np.ndarray) -> tuple[int, int, int, int] | None:
+        """The agreeing stretch with most agreeing words, the item's words lying ``shifts`` further on."""
         start, end = (int(self.ends[item - 1]) if item else 0), int(self.ends[item])
-        low, high = max(0, start - shift), min(len(numbers), end - shift)
         span = min(SPAN, end - start)
-        if high - low < span:
-            return None
-        equal = numbers[low:high] == self.words[low + shift:high + shift]
-        sums = np.concatenate([[0], np.cumsum(equal)])
-        good = np.flatnonzero(sums[span:] - sums[:-span] >= (AGREEING if span == SPAN else span))
-        if not len(good):
-            return None
-        first, last = int(good[0]), int(good[-1]) + span
-        return low + first, low + first + shift - start, last - first, int(sums[last] - sums[first])
+        wanted, places = AGREEING if span == SPAN else span, np.arange(start, end)
+        best = None
+        for portion in np.array_split(shifts, -(-len(shifts) * len(places) // PORTION)):
+            at = places - portion[:, None]
+            inside = (at >= 0) & (at < len(numbers))
+            equal = inside & (numbers[np.where(inside, at, 0)] == self.words[start:end])
+            sums = np.cumsum(np.pad(equal, ((0, 0), (1, 0))), axis=1)
+            good = (sums[:, span:] - sums[:, :-span] >= wanted) & inside[:, :len(places) - span + 1] & inside[:, span - 1:]
+            rows = np.flatnonzero(good.any(axis=1))
+            if len(rows):
+                first, last = good[rows].argmax(axis=1), len(places) - good[rows, ::-1].argmax(axis=1)
+                agreeing = sums[rows, last] - sums[rows, first]
+                top = int(agreeing.argmax())
+                if best is None or agreeing[top] > best[3]:
+                    best = int(at[rows[top], first[top]]), int(first[top]), int(last[top] - first[top]), int(agreeing[top])
+        return best
 
     def leaks(self, text: str | None) -> list[tuple]:
         """``item_id, doc_start, item_start, n_words, n_agreeing`` of each item found, counted in words.
@@ -87,23 +127,10 @@ class BenchmarkIndex:
         """
         found = words(text)
         numbers = np.fromiter(map(self.vocabulary.get, found, repeat(0)), np.int64, len(found))
-        places = set()
-        for mask, (hashes, positions) in zip(MASKS, self.seeds):
-            at, own = self._hashes(numbers, mask)
-            first, last = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
-            for i in np.flatnonzero(last > first):
-                for position in positions[first[i]:last[i]].tolist():
-                    places.add((position - int(at[i]), position))
-        stretches: dict[int, tuple] = {}
-        tried = set()
-        for shift, position in sorted(places):
-            item = int(np.searchsorted(self.ends, position, "right"))
-            if (shift, item) not in tried:
-                tried.add((shift, item))
-                stretch = self._verified(numbers, shift, item)
-                if stretch and (item not in stretches or stretch[3] > stretches[item][3]):
-                    stretches[item] = stretch
-        return [(self.item_ids[item], *stretch) for item, stretch in sorted(stretches.items())]
+        items, shifts = self._seeded(numbers)
+        different, starts = np.unique(items, return_index=True)
+        stretches = zip(different.tolist(), np.split(shifts, starts[1:]))
+        return [(self.item_ids[item], *best) for item, some in stretches if (best := self._best_stretch(numbers, item, some))]
 
 
 def benchmark_indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
@@ -130,8 +157,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each benchmark item found in a document.
 
     Columns: ``doc_id, item_id, doc_start, item_start, n_words, n_agreeing``, the places counted
-    in words from 0.  Items of 6 to 12 words must agree whole, and shorter ones are not searched
-    for, being no evidence.  Null and empty texts leak nothing, repeated rows give their leaks each, and null ids are returned as null.
+    in words from 0.  Items of up to 12 words must agree whole; ``n_words`` tells the shortest ones,
+    which also occur by chance.  Null and empty texts leak nothing, repeated rows give their leaks each, and null ids are returned as null.
     Without documents or items there are no rows.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -140,16 +167,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionAll, parts) if parts else docs.sparkSession.createDataFrame([], schema)
 
 
-def _is_clean(index: BenchmarkIndex) -> Callable[[Column], Column]:
+def _is_clean(index: BenchmarkIndex, min_words: int) -> Callable[[Column], Column]:
     @F.pandas_udf("boolean")
     def clean(text: pd.Series) -> pd.Series:
-        return text.map(lambda x: not index.leaks(x)).astype(bool)
+        return text.map(lambda x: all(leak[3] < min_words for leak in index.leaks(x))).astype(bool)
 
     return clean
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = SEEDED) -> DataFrame:
+    """``docs`` without those that hold a benchmark item, of which ``min_words`` words or more were found."""
     for index in benchmark_indexes(benchmark):
-        docs = docs.where(_is_clean(index)(F.col("text").cast("string")))
+        docs = docs.where(_is_clean(index, min_words)(F.col("text").cast("string")))
     return docs

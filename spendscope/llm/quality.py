@@ -5,8 +5,9 @@ rule it does worst on.  How strict to be is decided for each stratum, such as a
 from documents that people labelled as good.  The strictest severity is chosen for which an
 exact binomial bound shows, at the given confidence over all strata and severities together,
 that no more than the tolerated share of good documents is rejected.  Strata with too few
-labels to prove anything are judged together, as one pool with a cutoff of its own.  Only if
-the pool has too few as well does it keep all that pass the fixed base rules.
+labels to prove anything are judged together, as one pool with a cutoff of its own, which holds
+for those of them whose own labels don't speak against it.  The others, and strata without
+labels, keep all that pass the fixed base rules.
 
 Everything is built from Spark SQL functions, so no row leaves the JVM.
 """
@@ -143,8 +144,18 @@ def binomial_tail(successes: str, trials: str, chance: float) -> Column:
     """)
 
 
+def chance_of_more(successes: str, trials: str, chance: float) -> Column:
+    """The probability of at least so many successes in a few hundred trials."""
+    log_term = (
+        f"{_log_factorial(trials)} - {_log_factorial('i')} - {_log_factorial(f'({trials} - i)')}"
+        f" + i * ln({chance}D) + ({trials} - i) * ln(1 - {chance}D)"
+    )
+    fewer = f"aggregate(sequence(0L, {successes} - 1), 0D, (total, i) -> total + exp({log_term}))"
+    return F.expr(f"IF({successes} = 0, 1D, 1 - {fewer})")
+
+
 def _pooled(counted: DataFrame, tolerance: float, risk: float) -> DataFrame:
-    """``counted`` with a null ``stratum`` for those whose labels are too few to prove a cutoff alone.
+    """``counted`` with its ``stratum`` again as ``pool``, or null for those whose labels are too few to prove a cutoff alone.
 
     From the one with the most labels on, a stratum stands alone while spotless labels would prove
     its cutoff beside the ones before it and the pool.  Only numbers of labels decide this, never
@@ -155,16 +166,16 @@ def _pooled(counted: DataFrame, tolerance: float, risk: float) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("n", "stratum")), asc=False).alias("large")
     )
     alone = large.select(F.filter("large", lambda x, at: (at + 2) * spotless(x["n"]) <= risk)["stratum"].alias("alone"))
-    return counted.crossJoin(F.broadcast(alone)).withColumn("stratum", F.when(F.array_contains("alone", F.col("stratum")), F.col("stratum")))
+    return counted.crossJoin(F.broadcast(alone)).withColumn("pool", F.when(F.array_contains("alone", F.col("stratum")), F.col("stratum")))
 
 
 def certified_cutoffs(judged: DataFrame, labels: DataFrame, tolerance: float = TOLERANCE, risk: float = RISK) -> DataFrame:
-    """The smallest severity that may be rejected, null if none: ``stratum, cutoff``.
+    """The smallest severity that may be rejected in each stratum with labels, null if none: ``stratum, cutoff``.
 
-    The row with a null stratum holds for all strata without a row, those without labels too, as
-    labels count as a sample of all documents.  ``labels`` has ``doc_id`` and ``quality``, 1 for good.  Severities are tested from the highest down until one fails, each
-    at the full risk of its stratum.  The risk is divided by the number of strata; the share of
-    those proven at every severity goes to the others (Holm).
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good.  Severities are tested from the highest
+    down until one fails, each at the full risk of its stratum.  The risk is divided by the number of strata; the share of
+    those proven at every severity goes to the others (Holm).  A stratum has the pool's cutoff
+    unless this rejects more of its own good documents than the tolerance explains, at the same risk.
     """
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("good_id")).distinct()
     holdout = judged.where("NOT base_failed").select("stratum", "severity", F.col("row.doc_id").alias("good_id")).join(good, "good_id")
@@ -172,16 +183,22 @@ def certified_cutoffs(judged: DataFrame, labels: DataFrame, tolerance: float = T
     counted = holdout.groupBy("stratum").agg(
         F.count(F.lit(1)).alias("n"), *(F.count_if(F.col("severity") >= s).alias(f"k{s}") for s in severities)
     )
-    summed = _pooled(counted, tolerance, risk).groupBy("stratum").agg(*(F.sum(x).alias(x) for x in ("n", *(f"k{s}" for s in severities))))
+    members = _pooled(counted, tolerance, risk)
+    summed = members.groupBy("pool").agg(*(F.sum(x).alias(x) for x in ("n", *(f"k{s}" for s in severities))))
     # the chance falls as severity rises, so the first severity within the risk is where the tests stop
-    chances = summed.select("stratum", F.array(*(binomial_tail(f"k{s}", "n", tolerance) for s in severities)).alias("chances"))
+    chances = summed.select("pool", F.array(*(binomial_tail(f"k{s}", "n", tolerance) for s in severities)).alias("chances"))
     ordered = chances.agg(F.array_sort(F.collect_list(F.col("chances")[0])).alias("ordered"))
     unproven = ordered.select(F.size("ordered").alias("strata"), F.array_position(
         F.transform("ordered", lambda chance, at: chance * (F.size("ordered") - at) > risk), True
     ).alias("first")).select(F.when(F.col("first") == 0, 1).otherwise(F.col("strata") - F.col("first") + 1).alias("unproven"))
-    return chances.crossJoin(F.broadcast(unproven)).select("stratum", F.array_min(F.filter(
+    cutoffs = chances.crossJoin(F.broadcast(unproven)).select(F.col("pool").alias("of"), F.array_min(F.filter(
         F.transform("chances", lambda chance, at: F.when(chance * F.col("unproven") <= risk, at + 1)), lambda s: s.isNotNull()
     )).alias("cutoff"))
+    rejected = members.join(F.broadcast(cutoffs), F.col("pool").eqNullSafe(F.col("of"))).withColumn(
+        "k", F.coalesce(F.get(F.array(*(f"k{s}" for s in severities)), F.col("cutoff") - 1), F.lit(0))
+    )
+    allowed = F.col("pool").isNotNull() | (chance_of_more("k", "n", tolerance) >= risk)
+    return rejected.select("stratum", F.when(allowed, F.col("cutoff")).alias("cutoff"))
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -194,11 +211,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, keep: list[str] | None
     """
     judged = materialise(_judged(measure(docs, keep or docs.columns)), "quality-measures")
     cutoffs = materialise(certified_cutoffs(judged, labels), "quality-cutoffs")
-    alone = cutoffs.where("stratum IS NOT NULL").select("stratum", F.struct("cutoff").alias("own"))
-    pool = cutoffs.where("stratum IS NULL").agg(F.min("cutoff").alias("pooled"))
-    cutoff = F.when(F.col("own").isNull(), F.col("pooled")).otherwise(F.col("own.cutoff"))
-    found = judged.join(F.broadcast(alone), "stratum", "left").crossJoin(F.broadcast(pool)).withColumn("cutoff", cutoff)
-    return found.drop("own", "pooled").withColumn(
+    return judged.join(F.broadcast(cutoffs), "stratum", "left").withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("severity") < F.col("cutoff"), F.lit(True))
     )
 

@@ -19,9 +19,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.llm.turns import numbered_turns
 from spendscope.session import materialise
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -34,8 +35,8 @@ REROLE, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
 
 ROLES, FAULTS = ("system", "user", "assistant", None), (None, "truncated", "blank", "duplicate")
 
-#: Rows of one stretch of a conversation while it is put together.
-STRETCH_BITS = 12
+#: Marks of one stretch of a conversation while it is put together.
+STRETCH = 4096
 
 #: Marks that are compressed together.
 BATCH_MARKS = 2_000_000
@@ -187,25 +188,6 @@ def _planned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield planned(ids, marks)
 
 
-def numbered_turns(turns: DataFrame) -> DataFrame:
-    """``conv_id, turn, role, text`` with ``at``, the turn's place in its conversation from 0.
-
-    Turns are ordered by number, nulls first, then by role and text.  A conversation may lie in
-    any number of partitions.
-    """
-    order = ["conv_id", "turn", "role", "text"]
-    typed = turns.select(*(F.col(x).cast(kind).alias(x) for x, kind in zip(order, ("long", "long", "string", "string"))))
-    rows = materialise(
-        typed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id()), "ordered-turns"
-    ).withColumn("stretch", F.shiftright("row", STRETCH_BITS))
-    earlier = Window.partitionBy("conv").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    stretches = rows.groupBy(F.col("conv_id").alias("conv"), "stretch").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).select(
-        "conv", F.col("stretch").alias("of"), (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift")
-    )
-    placed = rows.join(stretches, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("stretch") == F.col("of")))
-    return placed.select(*order, (F.col("row") + F.col("shift")).alias("at"))
-
-
 def _marked(rows: DataFrame) -> DataFrame:
     """``conv_id, marks``: a letter for the role and the first fault of each turn."""
     rows = rows.withColumns({"h1": F.xxhash64("role", "text"), "h2": F.hash("text", "role")})
@@ -222,7 +204,7 @@ def _marked(rows: DataFrame) -> DataFrame:
         parts = F.array_sort(F.collect_list(F.struct(order, value)))
         return table.groupBy(*keys).agg(F.array_join(parts[value], "").alias(value))
 
-    stretches = joined(marks.withColumn("stretch", F.shiftright("at", STRETCH_BITS)), ["conv_id", "stretch"], "at", "mark")
+    stretches = joined(marks.withColumn("stretch", F.floor(F.col("at") / STRETCH)), ["conv_id", "stretch"], "at", "mark")
     return joined(stretches, ["conv_id"], "stretch", "mark").withColumnRenamed("mark", "marks")
 
 
@@ -261,7 +243,8 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     Null texts are blank and null roles belong to nobody.  Rows with a null ``conv_id`` are one conversation.
     Repeated rows are duplicates, other columns are ignored, and an empty table gives no rows.
     """
-    rows = materialise(numbered_turns(turns), "numbered-turns")
+    types = {"conv_id": "long", "turn": "long", "role": "string", "text": "string"}
+    rows = materialise(numbered_turns(turns.select(*(F.col(x).cast(kind).alias(x) for x, kind in types.items()))), "numbered-turns")
     plans = materialise(_marked(rows).mapInArrow(_planned, "conv_id long, marks string, illegal long, cost long, audit string"), "repairs")
     report = plans.select(
         "conv_id", *map(_count, ("blank", "duplicate", "truncated")),

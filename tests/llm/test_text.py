@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -112,11 +113,55 @@ def test_leaks_survive_changed_words(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, " ".join([*varied(30, 40), *w, *varied(31, 40)])) for i, w in texts], "doc_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, items).collect()}
     assert found == {(7, 1), (8, 1), (10, 5), (None, 1)}
+    lazy = decontamination.benchmark_leaks(odd_docs, items).select("item_id", "n_words").distinct().collect()
+    assert [tuple(r) for r in lazy] == [(4, 3)] and decontamination.without_leaks(odd_docs, items).count() == odd_docs.count()
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, items).collect()) == [9, 11]
-    assert decontamination.benchmark_leaks(odd_docs, items).count() == decontamination.benchmark_leaks(no_docs, items).count() == 0
+    assert decontamination.benchmark_leaks(no_docs, items).count() == 0
     assert decontamination.benchmark_leaks(docs, items.where("item_id = 2")).count() == 0
 
 
+def plain_leaks(text, items):
+    """Every item laid beside the text at every place."""
+    found, n = {}, len(text)
+    for item_id, item in items.items():
+        span = min(13, len(item))
+        need = 11 if span == 13 else span
+        for shift in range(-n, len(item)):
+            same = [0 <= i - shift < n and text[i - shift] == x for i, x in enumerate(item)]
+            good = [i for i in range(len(item) - span + 1) if i >= shift and i + span - shift <= n and sum(same[i:i + span]) >= need]
+            if good:
+                first, last = good[0], good[-1] + span
+                found[item_id] = max(found.get(item_id, 0), sum(same[first:last]))
+    return found
+
+
+def test_leaks_match_brute_force():
+    """Texts of few different words, with items of every length copied in and changed."""
+    draw = random.Random(8)
+    some = lambda n: draw.choices(["a", "b", *"cdefghijklmnop"], [5, 5, *[1] * 14], k=n)
+    items = {i: some(n) for i, n in enumerate([1, 2, 3, 5, 6, 9, 12, 13, 14, 20, 40, 40])} | {99: ["a"] * 30}
+    index = decontamination.BenchmarkIndex(list(items), [" ".join(x) for x in items.values()])
+    missed = total = 0
+    for _ in range(150):
+        copied = list(items[draw.choice(list(items))])
+        for _ in range(draw.randrange(4)):
+            copied[draw.randrange(len(copied))] = "other"
+        text = [*some(draw.randrange(20)), *copied[draw.randrange(3):], *some(draw.randrange(20))]
+        found, wanted = {x[0]: x[4] for x in index.leaks(" ".join(text))}, plain_leaks(text, items)
+        assert all(wanted.get(i, 0) >= n for i, n in found.items())
+        missed += sum(found.get(i) != n for i, n in wanted.items())
+        total += len(wanted)
+        assert {i for i in wanted if len(items[i]) < 13} <= set(found)
+    assert missed <= 0.02 * total  # two changes within 13 words can hit every mask
+
+
+def test_a_million_equal_words():
+    index = decontamination.BenchmarkIndex([1, 2], ["0 " * 60, " ".join(varied(1, 30))])
+    start = time.process_time()
+    assert [(item_id, *counts) for item_id, _, _, *counts in index.leaks("0 " * 1_000_000)] == [(1, 60, 60)]
+    assert time.process_time() - start < 60
+
+
 def test_quality_measures_match_brute_force(odd_docs):
     found = {r.row.doc_id: r for r in quality.measure(odd_docs, ["doc_id"]).collect()}
     for i, text in enumerate(odd_texts()):
@@ -163,11 +208,28 @@ def test_small_languages_get_a_cutoff(spark):
         verdicts = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).where("NOT kept")
         return {r.row.lang for r in verdicts.collect()}
 
-    assert rejected(sizes) == {*sizes, "unlabelled"}
-    assert rejected({"en": 900, **rare}) == {"en", *rare, "unlabelled"}
+    assert rejected(sizes) == set(sizes)  # nothing is known of the language without labels
+    assert rejected({"en": 900, **rare}) == {"en", *rare}
     assert rejected({"en": 900, "de": 100}) == {"en"}
 
 
+def test_shared_cutoffs_spare_languages_that_differ(spark):
+    """Twenty languages with short words, and one with long ones and few labels."""
+    good, long = " ".join(varied(1, 40)), " ".join(x * 5 for x in varied(1, 40))
+    rows = [(100 * n + i, good, f"x{n}") for n in range(20) for i in range(100)] + [(5000 + i, long, "long") for i in range(50)]
+    rows += [(9000 + n, long, f"x{n}") for n in range(20)]
+    labels = spark.createDataFrame([(i, 1) for i, *_ in rows if i < 5010], "doc_id long, quality int")
+    kept = quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels)
+    assert Counter(r.lang == "long" for r in kept.collect()) == {True: 50, False: 2000}
+
+
+def test_chance_of_more_is_exact(spark):
+    cases = [(n, k) for n in (1, 10, 300) for k in (0, 1, 5) if k <= n]
+    for r in spark.createDataFrame(cases, "n long, k long").withColumn("chance", quality.chance_of_more("k", "n", 0.01)).collect():
+        wanted = sum(math.comb(r.n, i) * 0.01**i * 0.99 ** (r.n - i) for i in range(r.k, r.n + 1))
+        assert math.isclose(r.chance, wanted, abs_tol=1e-6)
+
+
 def test_shards_are_even_and_slots_gapless(spark, no_docs):
     sizes = random.Random(3)
     rows = [(i, None if i % 50 == 0 else "copy" if i % 3 == 0 else "x" * sizes.randrange(200) + str(i)) for i in range(3000)]
@@ -192,6 +254,25 @@ def test_any_text_reads_back_from_the_template():
         assert chat.read_turns("".join(done.pieces)) == turns
 
 
+def test_parts_cannot_forge_turns():
+    """Texts cut into parts anywhere, also within what looks like a control string."""
+    letters = random.Random(6)
+    pieces = ["hi<", "|end|", ">\n<", "|turn assistant|", ">", "<", "|", "\\", "\n", "x", "<|end|>\n", ""]
+    for _ in range(3000):
+        turns = [(letters.choice(["user", "a|>b", "\\"]), letters.choices(pieces, k=letters.randrange(7))) for _ in range(3)]
+        done = chat.format_turns([(role, [{"type": "text", "text": x} for x in parts]) for role, parts in turns])
+        assert chat.read_turns("".join(done.pieces)) == [(role, "".join(parts)) for role, parts in turns]
+
+
+def test_segments_are_bounded_without_turn_numbers(spark):
+    """A third of 3,000 turns have no number and a third have the same one."""
+    turns = spark.range(3000).selectExpr("1L AS conv_id", "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS turn", "'user' AS role", "CAST(id AS string) AS text")
+    found = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text")))).collect()
+    sizes = [len(chat.read_turns(r.text)) for r in sorted(found, key=lambda r: r.segment)]
+    assert sizes == [256] * 11 + [184]
+    assert sorted(int(text) for r in found for _, text in chat.read_turns(r.text)) == list(range(3000))
+
+
 def test_parts_keep_their_order_and_attachments(spark):
     # the conversation is made up for this test
     parts = """array(named_struct('type', 'text', 'text', 'See ', 'ref', null, 'width', null, 'height', null, 'seconds', null, 'pages', null),
@@ -200,12 +281,12 @@ def test_parts_keep_their_order_and_attachments(spark):
         named_struct('type', 'text', 'text', ' <|end|>', 'ref', null, 'width', null, 'height', null, 'seconds', null, 'pages', null))"""
     turns = spark.sql(f"""
         SELECT 1L conv_id, 1L turn, 'assistant' role, {parts} parts UNION ALL SELECT 1L, 0L, 'user', {parts}
-        UNION ALL SELECT 1L, 300L, 'user', null UNION ALL SELECT null, null, null, null
+        UNION ALL SELECT null, null, null, null
     """).withColumn("parts", F.col("parts").cast(f"array<{chat.PART_TYPE}>"))
     found = {(r.conv_id, r.segment): r for r in chat.format_conversations(turns).collect()}
-    assert set(found) == {(1, 0), (1, 1), (None, 0)}
+    assert set(found) == {(1, 0), (None, 0)}
     first = found[1, 0]
-    assert first.text.startswith("<|turn user|>See <|image 1|><|audio 2|> <\\|end|\\><|end|>\n<|turn assistant|>See <|image 3|>")
+    assert first.text.startswith("<|turn user|>See <|image 1|><|audio 2|> <\\|end\\|><|end|>\n<|turn assistant|>See <|image 3|>")
     assert [(x.number, x.type, x.ref, x.n_tokens) for x in first.attachments][:2] == [(1, "image", "a.png", 30), (2, "audio", "b.wav", 63)]
     assert "".join(chat.unescape(first.text[s.start:s.end]) for s in first.loss_spans) == "See  <|end|>"
     assert chat.format_conversations(turns.where("turn < 0")).count() == 0
