@@ -4,7 +4,9 @@ A page is read as a flat row of text blocks, as browsers would break its lines.
 is described by its number of words and its share of linked words, by those of the blocks
 before and after it (Kohlschuetter, Fankhauser and Nejdl, "Boilerplate Detection using
 Shallow Text Features", 2010), and by whether its element says what it is for.  A small
-decision tree, trained on the labelled blocks below, decides which blocks are main text.
+decision tree, trained on the labelled blocks below, decides which blocks are main text.  It
+looks at links first, and at what elements say where texts look alike, as articles and readers'
+comments do.
 """
 
 from __future__ import annotations
@@ -55,7 +57,7 @@ OTHERS_WORDS = set("""
 """.split())
 MAIN_WORDS = set("article body content entry main post story text".split())
 
-#: Labelled blocks of twelve made-up pages: what its element says (m main text, a surroundings, - nothing), words,
+#: Labelled blocks of 27 made-up pages: what its element says (m main text, a surroundings, - nothing), words,
 #: linked words, and 1 for main text.
 LABELLED = """
 a 6 6 0; a 9 0 0; m 8 0 1; m 45 0 1; m 120 2 1; m 7 0 1; m 64 0 1; a 12 0 0
@@ -70,6 +72,21 @@ a 7 0 0; a 90 1 0; m 12 0 1; m 200 8 1; a 70 0 0; a 45 0 0; a 33 1 0; a 6 2 0
 - 1 1 0; - 1 1 0; - 26 1 1; - 55 0 1; - 20 0 1; - 31 0 1; - 2 2 0; - 2 2 0
 m 4 4 1; m 3 0 1; m 28 1 1; m 9 9 1; m 44 0 1; a 2 2 0; a 25 0 0; a 11 0 0
 - 4 0 0; - 6 6 0; - 5 5 0; - 130 2 1; - 66 1 1; - 7 7 0; - 3 0 0; - 2 2 0
+- 5 0 1; - 14 0 1; - 14 0 1
+- 2 0 1; - 14 0 1; - 14 0 1
+- 3 0 1; - 9 0 1; - 21 0 1; - 5 0 1
+- 1 1 0; - 1 1 0; - 2 2 0; - 8 0 0; - 6 0 1; - 12 0 1; - 9 0 1; - 15 0 1; - 7 0 0
+- 2 2 0; - 2 2 0; - 9 0 1; - 31 0 1; - 2 0 1; - 3 0 1; - 18 0 1; - 10 0 0
+- 3 3 0; - 1 1 0; - 5 0 0; - 8 0 1; - 22 0 1; - 1 0 1; - 64 2 1; - 4 0 1; - 9 0 1; - 12 0 0
+- 1 1 0; - 1 1 0; - 12 0 0; - 11 0 1; - 7 0 1; - 5 0 1; - 90 0 1; - 13 0 1; - 2 0 1; - 25 0 1; - 8 0 0
+- 2 2 0; - 4 4 0; - 7 0 1; - 46 0 1; - 3 0 1; - 10 0 1; - 41 1 1; - 6 6 0; - 11 0 0
+- 1 1 0; - 1 1 0; - 10 0 0; - 9 0 1; - 35 0 1; - 16 0 1; - 8 0 1; - 14 0 1; - 9 0 0
+a 1 1 0; m 2 0 1; m 2 0 1; m 1 0 1; m 9 0 1; m 1 0 1; m 3 0 1; m 8 0 1; a 9 0 0
+a 1 1 0; a 1 1 0; m 8 0 1; m 5 0 1; m 1 0 1; m 12 0 1; m 2 0 1; a 1 1 0
+m 1 1 1; m 7 0 1; m 4 0 1; m 1 1 1; m 2 0 1; m 6 0 1; a 5 0 0; a 2 2 0
+- 2 0 1
+- 6 0 1
+- 40 0 1
 """
 
 
@@ -101,6 +118,8 @@ class _Blocks(HTMLParser):
             return 1, True
         if tag == "form" and not self.blocks and outer == 0 and not named & ASIDE_WORDS - {"form"}:
             return 0, True
+        if outer > 0:
+            named -= {"header"}  # an article's own, with its title
         if outer < 0 or tag in ASIDE_TAGS and not (tag == "header" and outer > 0) or named & ASIDE_WORDS:
             firm = tag in ASIDE_TAGS - {"form"} or self.seen_main and named & OTHERS_WORDS
             return -1, afresh and not firm
@@ -183,7 +202,7 @@ def features(blocks: list[tuple]) -> np.ndarray:
     return np.column_stack([[x[0] for x in blocks], own, around[:-2], around[2:]])
 
 
-def train_tree(x: np.ndarray, y: np.ndarray, depth: int = 5) -> tuple | bool:
+def train_tree(x: np.ndarray, y: np.ndarray, depth: int = 8) -> tuple | bool:
     """A classification tree of ``(feature, limit, low branch, high branch)``, split by Gini impurity."""
     share = y.mean()
     if depth == 0 or share in (0, 1):

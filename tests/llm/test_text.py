@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from spendscope.llm import chat, decontamination, extraction, licences, quality, sharding
+from tests.conftest import data_dir
 from tests.llm.conftest import SENTENCE, odd_texts, varied
 
 PAGE = f"""<!DOCTYPE html><html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body class="page">
@@ -48,6 +49,29 @@ def test_main_text_of_plain_pages():
     assert extraction.main_text(plain) == f"{SENTENCE} {SENTENCE} {SENTENCE} {SENTENCE} and so on"
 
 
+def test_short_pages_without_telling_names():
+    for title in ("News", "A title of five words"):
+        short = [title, "word " * 13 + "end.", "more " * 13 + "end."]
+        assert extraction.main_text(f"<h1>{title}</h1><p>{short[1]}</p><p>{short[2]}</p>") == " ".join(short)
+
+
+def test_an_article_keeps_its_header():
+    for start, end in (("<header class='entry-header'>", "</header>"), ("<div class='post-header'>", "</div>"), ("<header>", "</header>")):
+        page = f"<header class='site-header'>My site</header><nav><a>Home</a></nav><article>{start}<h1>The title</h1>{end}<p>{SENTENCE}</p></article>"
+        assert extraction.main_text(page) == f"The title {SENTENCE}"
+
+
+def test_blocks_are_told_apart_without_names(spark):
+    """The tree without what elements say, against the tree with it, on pages it was not trained on."""
+    pages = spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet").where("html != ''").limit(300).collect()
+    tree, same = extraction._tree(), []
+    for page in pages:
+        rows = extraction.features(extraction.page_blocks(page.html))
+        unnamed = rows * [0, *[1] * (rows.shape[1] - 1)]
+        same += [extraction.is_main(tree, a) == extraction.is_main(tree, b) for a, b in zip(rows, unnamed)]
+    assert len(same) > 1000 and np.mean(same) >= 0.95
+
+
 def test_tree_fits_its_labels():
     x, y = extraction.labelled_blocks()
     tree = extraction.train_tree(x, y)
