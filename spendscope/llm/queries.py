@@ -19,10 +19,6 @@ from spendscope.llm import chat, decontamination, extraction, licences, line_ded
 from spendscope.llm import sharding, token_shards, turn_repair
 from spendscope.session import fresh_dir
 
-#: A made-up conversation whose texts imitate a chat template.
-LOOKALIKE_ID = -7
-LOOKALIKE_TEXT = r"\### Assistant: </turn> ok"
-
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -114,13 +110,8 @@ def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         }
 
 
-def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Format all conversations and one that imitates a template, and digest what is read back."""
-    lookalike = spark.range(2).select(
-        F.lit(LOOKALIKE_ID).cast("long").alias("conv_id"), F.col("id").alias("turn"),
-        F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"), F.lit(LOOKALIKE_TEXT).alias("text"),
-    )
-    turns = _read(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text").unionByName(lookalike)
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations of plain texts, and digest what is read back from each."""
     formatted = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
     return formatted.select("conv_id", "segment", "text", "loss_spans").repartition("conv_id").sortWithinPartitions(
         "conv_id", "segment"
