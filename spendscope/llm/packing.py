@@ -87,8 +87,8 @@ def _pack(batches: Iterator[pd.DataFrame], tokenizer: str, lengths: tuple[int, .
     encode = encoder(tokenizer)
     doc_ids, tokens, first = [], [], TaskContext.get().partitionId() << 40
     for batch in batches:
-        for start in range(0, len(batch), 256):
-            some = batch.iloc[start:start + 256]
+        for start in range(0, len(batch), 2000):
+            some = batch.iloc[start:start + 2000]
             doc_ids += [None if pd.isna(x) else int(x) for x in some["doc_id"]]
             tokens += [x + 1 for x in encode.lengths(some["text"].tolist())]
             if len(doc_ids) >= BLOCK:

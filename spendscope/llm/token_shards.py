@@ -55,20 +55,20 @@ class WaveletMatrix:
             blocks = np.add.reduceat(np.bitwise_count(plane), steps, dtype="<u4") if len(plane) else steps
             planes.append(plane.tobytes())
             ranks.append(np.concatenate([[0], np.cumsum(blocks)]).astype("<u4").tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids.take(np.flatnonzero(x)) for x in (~ones, ones)])  # faster than masks
         return cls(len(ids), planes, ranks)
 
     def ids(self) -> np.ndarray:
         """The whole sequence, by undoing the planes' sorts from the last to the first."""
-        ids = np.zeros(self.size, "<u4")
+        ids = np.zeros(self.size, "<u2" if len(self.planes) <= 16 else "<u4")
         for bit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane, count=self.size).astype(bool)
             n_zeros = self.zeros[len(self.planes) - 1 - bit]
             before = np.empty_like(ids)
-            before[~ones] = ids[:n_zeros]
-            before[ones] = ids[n_zeros:] | np.uint32(1 << bit)
+            before[np.flatnonzero(~ones)] = ids[:n_zeros]
+            before[np.flatnonzero(ones)] = ids[n_zeros:] | ids.dtype.type(1 << bit)
             ids = before
-        return ids
+        return ids.astype("<u4")
 
     def _ones(self, level: int, end: int) -> int:
         """Ones in the first ``end`` bits of a plane."""
@@ -136,8 +136,8 @@ def _build_shards(batches: Iterator[pd.DataFrame], tokenizer: str, end_id: int,
         return pd.DataFrame([row], columns=["part", "shard", "n_tokens", "doc_ids", "doc_tokens", "planes", "ranks"])
 
     for batch in batches:
-        for start in range(0, len(batch), 256):
-            some = batch.iloc[start:start + 256]
+        for start in range(0, len(batch), 2000):
+            some = batch.iloc[start:start + 2000]
             for doc_id, ids in zip(some["doc_id"], encode.encode(some["text"].tolist())):
                 docs.append(None if pd.isna(doc_id) else int(doc_id))
                 texts.append(ids + end)
