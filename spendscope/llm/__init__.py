@@ -11,6 +11,10 @@ Each module is one operator on Spark DataFrames:
 * ``token_shards``     token ids in compressed, searchable files
 * ``line_dedup``       lines that many documents share
 * ``near_duplicates``  groups of near-equal documents
+* ``mixing``           windows that each hold the same mixture of sources
+* ``ranked_search``    the best documents for each of many queries
+* ``turns``            the order of turns in conversations of any length
+* ``turn_repair``      cheapest repairs of broken conversations
 * ``chat``             conversations as training text with a loss mask
 
 ``queries`` applies them to a folder of tables.
