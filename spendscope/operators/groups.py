@@ -161,7 +161,8 @@ def group_overlap_top_pairs(group_members: DataFrame, limit: int = 30, seed_grou
     overlaps of step 1 reach the driver.
     """
     members = group_members.select("steamid", "groupid").distinct()
-    sizes = members.groupBy("groupid").agg(F.count(F.lit(1)).alias("size"))
+    # written, so that the join by groupid shuffles both sides and a very large group's rows can be split
+    sizes = materialise(members.groupBy("groupid").agg(F.count(F.lit(1)).alias("size")), "group-sizes")
     seeds = sizes.orderBy(F.desc("size"), F.asc("groupid")).limit(seed_groups).select("groupid")
     seed_pairs = _pair_counts(members.join(F.broadcast(seeds), "groupid"))
     found = [r[0] for r in seed_pairs.orderBy(F.desc("shared_members")).limit(limit).select("shared_members").collect()]

@@ -46,6 +46,11 @@ PLAYER_NET_WORTH_SUM = "summary string, NumberOfGames double, NetWorth double"
 def write_library_valuation(spark: SparkSession, t: Tables, out_dir: str) -> None:
     """``PlayerNetWorth`` and its summary, each as one CSV file."""
     write_csv(valuation.library_value(t.owned_games, t.apps), f"{out_dir}/PlayerNetWorth", files=1, key="steamid")
+    write_valuation_summary(spark, out_dir)
+
+
+def write_valuation_summary(spark: SparkSession, out_dir: str) -> None:
+    """``PlayerNetWorthSum``, from the written ``PlayerNetWorth``."""
     written = read_csv(spark, f"{out_dir}/PlayerNetWorth", schemas.LIBRARY_VALUE)
     summary = stats.summary(written, ["NumberOfGames", "NetWorth"], stats.EXTENDED_STATS)
     write_csv(summary, f"{out_dir}/PlayerNetWorthSum", files=1)

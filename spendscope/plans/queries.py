@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.functions import stats
 from spendscope.operators import catalog, concentration, firms, friends, groups, libraries, models, periods, profiles, quality
-from spendscope.operators import recommendations, segments, valuation
+from spendscope.operators import recommendations, segments, signatures, valuation
 from spendscope.session import fresh_dir, materialise
 from spendscope.sources import dump
 from spendscope.sources.tables import Tables
@@ -515,6 +515,20 @@ def spend_curve_whatif(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.spend_curve_whatif(_user_groups(Tables(spark, tables_dir)))
 
 
+# -- what sets players apart -------------------------------------------------------------
+
+def group_signature_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, the ten games its members own more often than players in general."""
+    t = Tables(spark, tables_dir)
+    return signatures.group_signature_games(t.owned_games, t.apps, t.group_members)
+
+
+def big_spender_traits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the top 1% of spenders differ from all other players, trait by trait."""
+    t = Tables(spark, tables_dir)
+    return signatures.big_spender_traits(t.owned_games, t.apps, t.player_summaries, t.app_genres, t.group_members, t.friends)
+
+
 # -- statements of the results in SQL (DuckDB, over views named after the raw tables) ------
 
 def _summary_sql(source: str, columns: list[str], stat_names: list[str]) -> str:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.plans import jobs
+from spendscope.plans import jobs, refresh
 from spendscope.session import fresh_dir
 from spendscope.sources.files import read_csv_texts
 from spendscope.sources.inference import column_types
@@ -124,6 +124,22 @@ def refresh_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.refresh_from_dump(spark, Tables(spark, tables_dir).full_dump_lines, fresh_dir(spark, "from-dump"))
 
 
+def refresh_after_crawl(spark: SparkSession, tables_dir: str, since: str = "2019-08-01") -> DataFrame:
+    """What the rows crawled from ``since`` on added and changed in each derived table.
+
+    The tables are first written from the earlier rows alone and then updated with the newer ones.
+    """
+    t = Tables(spark, tables_dir)
+    before = F.coalesce(F.col("dateretrieved") < F.lit(since).cast("timestamp_ntz"), F.lit(False))
+    crawled = {name: t.table(name) for name in refresh.CRAWLED_TABLES}
+    earlier = Tables(spark, tables_dir, {name: rows.where(before) for name, rows in crawled.items()})
+    newer = Tables(spark, tables_dir, {name: rows.where(~before) for name, rows in crawled.items()})
+    earlier_dir, out_dir = fresh_dir(spark, "before-crawl"), fresh_dir(spark, "after-crawl")
+    jobs.write_derived_tables(spark, earlier, earlier_dir)
+    refresh.update_derived_tables(spark, t, newer, earlier_dir, out_dir)
+    return refresh.change_report(spark, earlier_dir, out_dir)
+
+
 def owned_games_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-library table after an upsert of all crawled rows."""
     current_dir = fresh_dir(spark, "owned-current")

@@ -1,5 +1,5 @@
-"""Streaming jobs: account totals, group sizes, daily crawl volume, current libraries and
-profiles, and dump ingest.
+"""Streaming jobs: account totals, group sizes, daily crawl volume, crawls of libraries, current
+libraries and profiles, and dump ingest.
 
 Every job takes a source folder, an output folder and a checkpoint folder, and returns the
 started ``StreamingQuery`` (or queries).  ``trigger`` defaults to ``availableNow``: process
@@ -11,7 +11,7 @@ days x players), which the state store partitions by key across executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -115,6 +115,44 @@ def read_daily_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     return pairs.groupBy("day").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("players"))
 
 
+# -- crawls of libraries -----------------------------------------------------------------
+
+def start_library_crawls(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+    trigger: dict | None = None, max_files: int | None = None,
+) -> StreamingQuery:
+    """Ownership rows per (player, half hour, app), the pieces that crawls are made of.
+
+    Rows of one player in one half hour always belong to the same crawl, so a piece never has to
+    be split however late further rows arrive; ``read_library_crawls`` joins the pieces.  Rows
+    without a crawl time belong to no crawl.
+    """
+    owned = _source(spark, "owned_games", source_dir, max_files)
+    pieces = owned.groupBy("steamid", F.window("dateretrieved", "30 minutes").alias("w"), "appid").agg(
+        F.min("dateretrieved").alias("first_row"), F.max("dateretrieved").alias("last_row"), F.count(F.lit(1)).alias("rows")
+    ).select("steamid", F.col("w.start").alias("half_hour"), "appid", "first_row", "last_row", "rows")
+    return _start(pieces, "library_crawls", checkpoint, upsert_writer(out_dir, ["steamid", "half_hour", "appid"]), trigger)
+
+
+def read_library_crawls(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per crawl of a library: ``steamid, crawl_start, crawl_end, rows, apps``.
+
+    A new crawl begins where more than 30 minutes lie between a player's row and the one before.
+    A player has at most one piece per half hour here, each with at most the catalog's apps.
+    """
+    pieces = read_current(spark, out_dir, ["steamid", "half_hour", "appid"]).groupBy("steamid", "half_hour").agg(
+        F.min("first_row").alias("first_row"), F.max("last_row").alias("last_row"),
+        F.sum("rows").alias("rows"), F.collect_set("appid").alias("appids"),
+    )
+    in_time = Window.partitionBy("steamid").orderBy("half_hour")
+    continues = F.col("first_row") <= F.lag("last_row").over(in_time) + F.expr("INTERVAL 30 MINUTES")
+    numbered = pieces.withColumn("begins", F.when(continues, 0).otherwise(1)).withColumn("crawl", F.sum("begins").over(in_time))
+    return numbered.groupBy("steamid", "crawl").agg(
+        F.min("first_row").alias("crawl_start"), F.max("last_row").alias("crawl_end"), F.sum("rows").alias("rows"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("appids")))).cast("long").alias("apps"),
+    ).drop("crawl")
+
+
 # -- current libraries and profiles ------------------------------------------------------
 
 def start_owned_current(

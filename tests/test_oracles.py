@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from spendscope.operators import catalog, concentration, friends, groups, models, profiles, quality, valuation
+from spendscope.operators import catalog, concentration, friends, groups, models, profiles, quality, signatures, valuation
 from spendscope.plans import queries as q
 from tests.conftest import data_dir, rows_of, same_rows
 
@@ -37,6 +37,8 @@ CASES = {
     "group_leaderboards": (q.group_leaderboards, groups.GROUP_LEADERBOARDS_SQL),
     "group_metric_summary": (q.group_metric_summary, q.GROUP_METRIC_SUMMARY_SQL),
     "group_stats_extended_summary": (q.group_stats_extended_summary, q.GROUP_STATS_EXTENDED_SUMMARY_SQL),
+    "group_signature_games": (q.group_signature_games, signatures.GROUP_SIGNATURE_GAMES_SQL),
+    "big_spender_traits": (q.big_spender_traits, signatures.BIG_SPENDER_TRAITS_SQL),
     "group_overlap_top_pairs": (q.group_overlap_top_pairs, groups.GROUP_OVERLAP_TOP_PAIRS_SQL),
     "load_audit": (q.load_audit, quality.LOAD_AUDIT_SQL),
     "table_null_profile": (q.table_null_profile, quality.TABLE_NULL_PROFILE_SQL),

@@ -53,6 +53,30 @@ def test_daily_volume_counts_late_rows_in_their_own_day(spark, tmp_path):
     }
 
 
+def test_late_rows_join_two_crawls_into_one(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def at(hour, minute, second=0):
+        return datetime.datetime(2019, 3, 1, hour, minute, second)
+
+    # made-up rows: exactly 30 minutes apart is one crawl, a second more is two
+    land(src, "a.parquet", "owned_games", [
+        (1, 10, None, 5, at(9, 0)), (1, 20, None, 5, at(9, 30)), (1, 10, None, 5, at(10, 20)),
+        (2, 10, None, 5, at(9, 0)), (2, 10, None, 5, at(9, 30, 1)), (2, 10, None, 5, at(9, 30, 1)),
+    ])
+    run(S.start_library_crawls(spark, src, out, ckpt))
+    before = sorted(rows_of(S.read_library_crawls(spark, out)))
+    assert before == [
+        (1, at(9, 0), at(9, 30), 2, 2), (1, at(10, 20), at(10, 20), 1, 1),
+        (2, at(9, 0), at(9, 0), 1, 1), (2, at(9, 30, 1), at(9, 30, 1), 2, 1),
+    ]
+    # a late row closes the gap of player 1; a restart without new files changes nothing
+    land(src, "b.parquet", "owned_games", [(1, 30, None, 5, at(9, 55))])
+    run(S.start_library_crawls(spark, src, out, ckpt))
+    run(S.start_library_crawls(spark, src, out, ckpt))
+    assert sorted(rows_of(S.read_library_crawls(spark, out))) == [(1, at(9, 0), at(10, 20), 4, 3), *before[2:]]
+
+
 def test_account_totals_restart_without_double_counting(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     apps = spark.createDataFrame(
