@@ -6,6 +6,8 @@ tie everybody to everybody.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from spendscope.session import materialise
 #: Two libraries are nearly equal if they share 4 of 5 of the games in either.
 SHARED, OF = 4, 5
 
+#: Libraries of up to ``FEW`` games are compared if they share ``TOGETHER`` of their rarest games, larger ones if one.
+FEW, TOGETHER = 24, 3
+
 
 def paid_libraries(owned_games: DataFrame, apps: DataFrame) -> DataFrame:
     """``steamid, games`` of every player with paid games: their distinct appids, ascending."""
@@ -43,24 +48,48 @@ def games_owned_together(owned_games: DataFrame, apps: DataFrame, percent: int =
     ).select("appids", "owners", (F.col("owners") / players).alias("share"), (F.col("owners") / players / F.col("chance")).alias("lift"), "price")
 
 
+def _shared(size: int, other: int) -> int:
+    """Games that libraries of these sizes have in common at least if they are nearly equal."""
+    return -(-SHARED * (size + other) // (SHARED + OF))
+
+
+def _meeting_keys(games: list[int]) -> tuple[list[int], list[int]]:
+    """Keys of a library, its rarest game first: those for larger partners, and those for smaller ones.
+
+    Of two nearly equal libraries, the smaller one's first keys and the larger one's second keys have one in
+    common.  A key is a hash of some games and of the smaller one's size (0 if above ``FEW``).  Two libraries
+    that miss ``m`` games of each other at most share their ``k`` rarest common games among the first ``m + k``.
+    """
+    size = len(games)
+
+    def keys(least: int, common: int) -> list[int]:
+        together = TOGETHER if least else 1
+        return [hash((least, *chosen)) for chosen in combinations(games[:size - common + together], together)]
+
+    smallest = -(-size * SHARED // OF)
+    for_smaller = [key for least in range(smallest, min(size, FEW) + 1) if _shared(least, size) < size for key in keys(least, _shared(least, size))]
+    if size > FEW:
+        for_smaller += keys(0, _shared(max(smallest, FEW + 1), size))
+    return keys(size if size <= FEW else 0, _shared(size, size)), for_smaller
+
+
 def _similar_sets(sets: DataFrame) -> DataFrame:
     """Ordered pairs of different near-equal sets: ``set_id, other_id, similarity``.
 
-    ``sets`` has ``set_id, games``.  Each set's games are put in order from the rarest on.  Sets that share
-    enough have one in common among their first few, so only those are joined.
+    ``sets`` has ``set_id, games``.  Only sets with a key in common are compared.  A key of several games
+    keeps sets apart that share one popular game and little else.
     """
-    items = sets.select("set_id", F.size("games").alias("size"), F.explode("games").alias("appid"))
+    large = sets.where(F.size("games") >= SHARED)  # smaller ones are only near themselves
+    items = large.select("set_id", F.explode("games").alias("appid"))
     rarity = items.groupBy("appid").agg(F.count(F.lit(1)).alias("held"))
-    order = Window.partitionBy("set_id").orderBy("held", "appid")
-    first = F.col("size") - F.ceil(F.col("size") * SHARED / OF) + 1
-    keys = materialise(
-        items.join(rarity, "appid").withColumn("place", F.row_number().over(order)).where(F.col("place") <= first)
-        .select("appid", "set_id", "size", "place"), "rarest-games",
-    )
-    a, b = (keys.select("appid", *(F.col(x).alias(f"{x}_{side}") for x in ("set_id", "size", "place"))) for side in "ab")
-    # a pair that shares several of its first games is formed once for each, and then made distinct
-    near = a.join(b, "appid").where(
-        (F.col("set_id_a") < F.col("set_id_b")) & (F.least("size_a", "size_b") * OF >= F.greatest("size_a", "size_b") * SHARED)
+    ordered = items.join(rarity, "appid").groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("held", "appid"))).getField("appid").alias("games"))
+    meeting = F.udf(_meeting_keys, "struct<a:array<bigint>,b:array<bigint>>", useArrow=True)
+    keys = materialise(ordered.select("set_id", F.size("games").alias("size"), meeting("games").alias("keys")), "library-keys")
+    a, b = (keys.select(F.explode(f"keys.{side}").alias("key"), F.col("set_id").alias(f"set_id_{side}"), F.col("size").alias(f"size_{side}")) for side in "ab")
+    # a pair with several keys in common is formed once for each, and then made distinct
+    near = a.join(b, "key").where(
+        ((F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("set_id_a") < F.col("set_id_b"))))
+        & (F.col("size_a") * OF >= F.col("size_b") * SHARED)
     ).select("set_id_a", "set_id_b").distinct()
     for side in "ab":
         near = near.join(sets.select(F.col("set_id").alias(f"set_id_{side}"), F.col("games").alias(f"games_{side}")), f"set_id_{side}")

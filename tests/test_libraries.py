@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
-from spendscope.operators.libraries import near_equal_libraries
+from spendscope.operators.libraries import _meeting_keys, near_equal_libraries
 from spendscope.operators.recommendations import recommend_games
 from spendscope.plans import queries as q
 from tests.conftest import data_dir
@@ -113,3 +114,20 @@ def test_larger_libraries_that_differ_a_little(spark):
     games = spark.createDataFrame([(s, a) for s, found in owned.items() for a in found], "steamid long, appid long")
     apps = spark.range(2000).selectExpr("id AS appid", "CAST(5 AS decimal(12,2)) AS price")
     assert {r.steamid: tuple(r)[1:] for r in near_equal_libraries(games, apps).collect()} == plain_matches(owned)
+
+
+def test_only_libraries_that_share_several_games_meet():
+    """Near-equal libraries always have a key in common; one popular game in common is not enough for small ones."""
+    draw = random.Random(5)
+    near = 0
+    for _ in range(5000):
+        one = set(draw.sample(range(1000), draw.choice([draw.randint(4, 12), draw.randint(20, 34), draw.randint(4, 90)])))
+        other = set(draw.sample(sorted(one), len(one) - draw.randint(0, len(one) // 6))) | set(draw.sample(range(1000), draw.randint(0, len(one) // 6 + 1)))
+        small, large = sorted((one, other), key=len)
+        if one != other and 5 * len(one & other) >= 4 * len(one | other):
+            near += 1
+            assert set(_meeting_keys(sorted(small))[0]) & set(_meeting_keys(sorted(large))[1])
+    assert near > 1000
+    strangers = [[5000, *range(n * 10 + 10_000, n * 10 + 10_007)] for n in range(500)]
+    met = Counter(key for games in strangers for side in _meeting_keys(games) for key in set(side))
+    assert max(met.values()) <= 2
