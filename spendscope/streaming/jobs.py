@@ -121,17 +121,19 @@ def start_library_crawls(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
     trigger: dict | None = None, max_files: int | None = None,
 ) -> StreamingQuery:
-    """Ownership rows per (player, half hour, app), the pieces that crawls are made of.
+    """Ownership rows and apps per (player, half hour), the pieces that crawls are made of.
 
     Rows of one player in one half hour always belong to the same crawl, so a piece never has to
-    be split however late further rows arrive; ``read_library_crawls`` joins the pieces.  Rows
-    without a crawl time belong to no crawl.
+    be split however late further rows arrive; ``read_library_crawls`` joins the pieces.  A library
+    is mostly read at once, so there are far fewer pieces than rows.  Rows without a crawl time
+    belong to no crawl.
     """
     owned = _source(spark, "owned_games", source_dir, max_files)
-    pieces = owned.groupBy("steamid", F.window("dateretrieved", "30 minutes").alias("w"), "appid").agg(
-        F.min("dateretrieved").alias("first_row"), F.max("dateretrieved").alias("last_row"), F.count(F.lit(1)).alias("rows")
-    ).select("steamid", F.col("w.start").alias("half_hour"), "appid", "first_row", "last_row", "rows")
-    return _start(pieces, "library_crawls", checkpoint, upsert_writer(out_dir, ["steamid", "half_hour", "appid"]), trigger)
+    pieces = owned.groupBy("steamid", F.window("dateretrieved", "30 minutes").alias("w")).agg(
+        F.min("dateretrieved").alias("first_row"), F.max("dateretrieved").alias("last_row"),
+        F.count(F.lit(1)).alias("rows"), F.collect_set("appid").alias("appids"),
+    ).select("steamid", F.col("w.start").alias("half_hour"), "first_row", "last_row", "rows", "appids")
+    return _start(pieces, "library_crawls", checkpoint, upsert_writer(out_dir, ["steamid", "half_hour"]), trigger)
 
 
 def read_library_crawls(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -140,10 +142,7 @@ def read_library_crawls(spark: SparkSession, out_dir: str) -> DataFrame:
     A new crawl begins where more than 30 minutes lie between a player's row and the one before.
     A player has at most one piece per half hour here, each with at most the catalog's apps.
     """
-    pieces = read_current(spark, out_dir, ["steamid", "half_hour", "appid"]).groupBy("steamid", "half_hour").agg(
-        F.min("first_row").alias("first_row"), F.max("last_row").alias("last_row"),
-        F.sum("rows").alias("rows"), F.collect_set("appid").alias("appids"),
-    )
+    pieces = read_current(spark, out_dir, ["steamid", "half_hour"])
     in_time = Window.partitionBy("steamid").orderBy("half_hour")
     continues = F.col("first_row") <= F.lag("last_row").over(in_time) + F.expr("INTERVAL 30 MINUTES")
     numbered = pieces.withColumn("begins", F.when(continues, 0).otherwise(1)).withColumn("crawl", F.sum("begins").over(in_time))

@@ -77,6 +77,15 @@ def test_late_rows_join_two_crawls_into_one(spark, tmp_path):
     assert sorted(rows_of(S.read_library_crawls(spark, out))) == [(1, at(9, 0), at(10, 20), 4, 3), *before[2:]]
 
 
+def test_a_library_read_at_once_is_one_piece_of_a_crawl(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # made-up rows: 50 games of one player, all read in the same minute
+    land(src, "a.parquet", "owned_games", [(1, appid, None, 5, day(1)) for appid in range(50)])
+    run(S.start_library_crawls(spark, src, out, ckpt))
+    assert spark.read.parquet(out).count() == 1
+    assert rows_of(S.read_library_crawls(spark, out)) == [(1, day(1), day(1), 50, 50)]
+
+
 def test_account_totals_restart_without_double_counting(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     apps = spark.createDataFrame(
