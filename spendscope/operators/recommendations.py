@@ -67,15 +67,21 @@ def recommend_games(pairs: DataFrame, top: int = TOP, neighbours: int = NEIGHBOU
         .select("appid", "owners", (F.col("owners") / F.col("players")).alias("share")), "game-owners",
     )
     near = materialise(game_neighbours(libraries, owners, neighbours), "game-neighbours")
-    popular = owners.agg(F.array_sort(F.collect_list(F.struct((-F.col("owners")).alias("order"), "appid"))).getField("appid").alias("popular"))
-    suggested = libraries.select("steamid", "games", F.explode("games").alias("appid")).join(near, "appid").select(
-        "steamid", F.col("other").alias("appid"), (F.col("gain") / F.size("games")).alias("gain")
-    )
-    usual = libraries.crossJoin(F.broadcast(popular)).select(
-        "steamid", F.explode(F.slice("popular", F.lit(1), F.size("games") + top)).alias("appid"), F.lit(0.0).alias("gain")
-    )
-    gained = suggested.unionByName(usual).groupBy("steamid", "appid").agg(F.sum("gain").alias("gain"))
-    scored = gained.join(pairs, ["steamid", "appid"], "left_anti").join(owners, "appid").select(
-        "steamid", "appid", (F.col("share") + F.col("gain")).alias("score")
-    )
+    shares = owners.select(F.col("appid").alias("other"), "share")
+    found = near.join(shares, "other").groupBy("appid").agg(F.collect_list(F.struct(F.col("other").alias("appid"), "share", "gain")).alias("found"))
+    popular = owners.agg(F.array_sort(F.collect_list(F.struct((-F.col("owners")).alias("order"), "appid", "share"))).alias("popular"))
+    sized = libraries.withColumn("size", F.size("games"))
+    suggested = sized.select("steamid", "size", F.explode("games").alias("appid")).join(found, "appid").select("steamid", "size", "found")
+    usual = sized.crossJoin(F.broadcast(popular)).select("steamid", "size", F.transform(
+        F.slice("popular", F.lit(1), F.col("size") + top), lambda g: F.struct(g.appid.alias("appid"), g.share.alias("share"), F.lit(0.0).alias("gain"))
+    ).alias("found"))
+    # owned games have no share, which marks them
+    owned = sized.select("steamid", "size", F.transform(
+        "games", lambda g: F.struct(g.alias("appid"), F.lit(None).cast("double").alias("share"), F.lit(0.0).alias("gain"))
+    ).alias("found"))
+    # lists travel whole and only once: those of one game are equal and compress well, their single rows don't
+    lists = suggested.unionByName(usual).unionByName(owned).repartition("steamid")
+    scored = lists.select("steamid", "size", F.inline("found")).groupBy("steamid", "appid").agg(
+        (F.max("share") + F.sum(F.col("gain") / F.col("size"))).alias("score"), F.bool_or(F.col("share").isNull()).alias("owned")
+    ).where("NOT owned")
     return _ranked_by_player(scored, top).select("steamid", "rank", "appid", "score")

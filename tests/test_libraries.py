@@ -61,6 +61,19 @@ def test_recommendations_follow_taste(spark):
     assert len(found) == 400 and all(r.appid // 100 == r.steamid % 2 and (r.steamid, r.appid) not in owned for r in found)
 
 
+def test_suggestions_are_shuffled_once(spark):
+    """Every suggested game of every player is far more than the input, so it must not be dealt out again."""
+    pairs = spark.createDataFrame([(s, g) for s in range(30) for g in range(20) if (s + g) % 3], "steamid long, appid long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = recommend_games(pairs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    before_lists_open = plan[:plan.index("Generate inline")]
+    assert "Window" in before_lists_open and "Exchange" not in before_lists_open
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_games_owned_together(spark, duck, folder):
     owned = libraries(duck, folder, paid=True)
