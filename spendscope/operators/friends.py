@@ -5,7 +5,8 @@ A *friendship* is an unordered pair of distinct players listed with relationship
 friendship.  It is stored once as ``(a, b)`` with ``a < b``.
 
 A few players are friends of very many.  Joins keyed by player read their second side from a
-written table, so that adaptive execution can split such a player's partition.
+written table, so that adaptive execution can split such a player's partition; only
+``player_influence``, which joins again and again, keeps each player's friends in one place.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.operators.graph import both_directions, component_stars
-from spendscope.session import materialise
+from spendscope.session import materialise, materialise_by
 
 
 def friendships(friends: DataFrame) -> DataFrame:
@@ -95,23 +96,27 @@ def player_influence(friends: DataFrame, tolerance: float = 1e-4) -> DataFrame:
 
     All influences add up to 1.  Influence is passed on until no player's changes by more than
     ``tolerance`` of itself.  As friendship is mutual, Chebyshev's method (Golub and Varga, 1961)
-    needs a third of the rounds of plain repetition.  Each round is written as a table.
+    needs a third of the rounds of plain repetition.  Friendships and influences are written as
+    tables dealt out by player, so a round shuffles nothing but the shares that friends receive.
     """
-    pairs = materialise(_both_directions(friendships(friends)), "friend-pairs")
+    pairs = materialise_by(_both_directions(friendships(friends)).repartition("steamid"), "steamid", "friend-pairs")
     counts = pairs.groupBy("steamid").agg(F.count(F.lit(1)).alias("friends"))
     total = counts.agg(F.count(F.lit(1)).alias("players"), F.sum("friends").alias("listed"))
-    state = materialise(counts.crossJoin(F.broadcast(total)).select(
+    state = materialise_by(counts.crossJoin(F.broadcast(total)).select(
         "steamid", "friends", ((1 - FROM_FRIENDS) / F.col("players")).alias("base"),
         (F.col("friends") / F.col("listed")).alias("influence"), F.lit(0.0).alias("before"),
-    ), "influence")
+    ), "steamid", "influence")
     weight, change = 1.0, 1.0
     while change > tolerance:
-        shares = state.select(F.col("steamid").alias("friend"), (F.col("influence") / F.col("friends")).alias("share"))
-        received = pairs.join(shares, "friend").groupBy("steamid").agg((FROM_FRIENDS * F.sum("share")).alias("received"))
+        # a share's seven digits are far finer than the tolerance, and half as many bytes to shuffle
+        shares = state.select("steamid", (F.col("influence") / F.col("friends")).cast("float").alias("share"))
+        received = pairs.join(shares.hint("shuffle_hash"), "steamid").groupBy(F.col("friend").alias("steamid")).agg(
+            (FROM_FRIENDS * F.sum("share")).alias("received")
+        )
         renewed = F.col("before") + weight * (F.col("base") + F.col("received") - F.col("before"))
-        state = materialise(state.join(received, "steamid").select(
+        state = materialise_by(state.join(received.hint("shuffle_hash"), "steamid").select(
             "steamid", "friends", "base", renewed.alias("influence"), F.col("influence").alias("before")
-        ), "influence")
+        ), "steamid", "influence")
         change = state.agg(F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()[0] or 0.0
         weight = 1 / (1 - FROM_FRIENDS**2 * weight / (2 if weight == 1 else 4))
     return state.select("steamid", "influence")

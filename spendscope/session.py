@@ -88,6 +88,23 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialise_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``materialise`` as a bucketed table: joins and groups on ``key`` then read it without a shuffle.
+
+    It has as many buckets as the session has shuffle partitions.  A frame that isn't dealt out by
+    ``key`` yet should be repartitioned first, or each of its tasks writes a file for every bucket.
+    Only writing needs the catalog, so the table's entry there is dropped; its files stay.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).format("parquet").option("path", path).saveAsTable(table)
+    written = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return written
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local folders can be listed with ``os``."""
     if path.startswith("file:"):

@@ -48,6 +48,21 @@ def test_influence_of_chains_and_stars(spark):
     assert friends.player_influence(listed(spark, pairs).limit(0)).count() == 0
 
 
+def test_a_round_of_influence_shuffles_only_the_shares(spark, monkeypatch):
+    """Friendships and influences stay where they are; without broadcasts, as for very many players."""
+    rounds, write = [], friends.materialise_by
+
+    def written(df, key, name):
+        rounds.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return write(df, key, name)
+
+    monkeypatch.setattr(friends, "materialise_by", written)
+    tables = spark.catalog.listTables()
+    friends.player_influence(listed(spark, [(i, i + 1) for i in range(60)]))
+    assert len(rounds) > 3 and set(rounds[2:]) == {1}
+    assert spark.catalog.listTables() == tables
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_closeness_matches_sql(spark, duck, folder):
     assert same_rows(rows_of(q.friend_circle_closeness(spark, data_dir(folder))), duck(folder).sql(friends.FRIEND_CIRCLE_CLOSENESS_SQL).fetchall())
