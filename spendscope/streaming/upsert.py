@@ -22,9 +22,7 @@ def upsert_writer(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int],
     keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(path)
+        batch.write.mode("append").parquet(f"{path}/batch_id={int(batch_id)}")
 
     return write
 
