@@ -108,8 +108,7 @@ def player_influence(friends: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     ), "steamid", "influence")
     weight, change = 1.0, 1.0
     while change > tolerance:
-        # a share's seven digits are far finer than the tolerance, and half as many bytes to shuffle
-        shares = state.select("steamid", (F.col("influence") / F.col("friends")).cast("float").alias("share"))
+        shares = state.select("steamid", (F.col("influence") / F.col("friends")).alias("share"))
         received = pairs.join(shares.hint("shuffle_hash"), "steamid").groupBy(F.col("friend").alias("steamid")).agg(
             (FROM_FRIENDS * F.sum("share")).alias("received")
         )
